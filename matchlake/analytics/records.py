@@ -97,18 +97,17 @@ def form(matches: DataFrame, team_stats: DataFrame, last: int = 5) -> DataFrame:
 def streaks(matches: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs of dated results, and its current one."""
     sides = result_sides(matches.where("kickoff IS NOT NULL")).selectExpr(
-        "team_id", *_PLAYING_ORDER, "outcome", "int(outcome = 'L') AS defeat"
+        "team_id", *_PLAYING_ORDER, "outcome", "outcome = 'L' AS beaten"
     )
-    # The results of one unbeaten run all have the same number of defeats before them.
     runs = (
         in_order(sides, ["team_id"], _PLAYING_ORDER)
         .run_number("run", ["outcome"])
-        .running_total("defeats", "defeat")
+        .run_number("spell", ["beaten"])
         .rows()
-        .groupBy("team_id", "defeats", "run", "outcome")
+        .groupBy("team_id", "spell", "run", "outcome")
         .agg(F.expr("count(*) AS length"))
     )
-    between_defeats = runs.groupBy("team_id", "defeats").agg(
+    spells = runs.groupBy("team_id", "spell").agg(
         *exprs(
             "max(if(outcome = 'W', length, 0)) AS winning",
             "sum(if(outcome = 'L', 0, length)) AS unbeaten",
@@ -116,7 +115,7 @@ def streaks(matches: DataFrame) -> DataFrame:
             "max(struct(run, outcome, length)) AS latest",
         )
     )
-    return between_defeats.groupBy("team_id").agg(
+    return spells.groupBy("team_id").agg(
         *exprs(
             "max(winning) AS longest_winning",
             "max(unbeaten) AS longest_unbeaten",

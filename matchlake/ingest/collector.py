@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs
 from matchlake.functions.values import cleaned_number
-from matchlake.ingest.flat import UNUSABLE_RESPONSES, records_of, unusable_responses
+from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report_responses
 from matchlake.ingest.handoff import fixture_documents, stats_documents
 from matchlake.ingest.responses import flatten_listings, flatten_statistics
+from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.keyed import first_per_key, union_all, with_keys_of
 from matchlake.schemas import FINISHED, METRIC_NAMES
 from matchlake.sources.handoff_folder import FIXTURES, STATS, HandoffFolder
@@ -101,12 +102,12 @@ class Collection:
             f"* EXCEPT ({', '.join(METRIC_NAMES)})",
             *(f"{_without_percent_sign(name)} AS {name}" for name in METRIC_NAMES),
         )
-        folder.write(
-            {
-                FIXTURES: fixture_documents(self.fixtures, LANDING_ORDER, self.batches),
-                STATS: stats_documents(team_records, LANDING_ORDER, self.batches),
-            }
+        fixtures, stats = side_by_side(
+            self.batches.sparkSession,
+            lambda: fixture_documents(self.fixtures, LANDING_ORDER, self.batches),
+            lambda: stats_documents(team_records, LANDING_ORDER, self.batches),
         )
+        folder.write({FIXTURES: fixtures, STATS: stats})
 
 
 def collect_runs(
@@ -116,14 +117,15 @@ def collect_runs(
 
     A batch holds all that the run listed, and its first statistics for each pending fixture.
     """
-    listings = materialize(flatten_listings(responses))
-    statistics = materialize(flatten_statistics(responses))
-    reports.add(UNUSABLE_RESPONSES, union_all(map(unusable_responses, (listings, statistics))), tag)
-
-    fixtures = records_of(listings).withColumnRenamed("run_id", "batch_id")
-    offered = records_of(statistics).withColumnRenamed("run_id", "batch_id")
+    listed, answered = side_by_side(
+        responses.sparkSession,
+        lambda: report_responses(flatten_listings(responses), reports, UNUSABLE_LISTINGS, tag),
+        lambda: report_responses(flatten_statistics(responses), reports, UNUSABLE_STATISTICS, tag),
+    )
+    fixtures = listed.withColumnRenamed("run_id", "batch_id")
+    offered = answered.withColumnRenamed("run_id", "batch_id")
     completed = completed_fixtures(matches)
-    pending = (
+    pending = materialize(
         listed_as_finished(fixtures)
         .selectExpr("batch_id", "fixture_id")
         .join(completed, "fixture_id", "left_anti")

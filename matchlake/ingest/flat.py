@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from matchlake.sources.reports import Reports
 from matchlake.sources.scratch import materialize
 
-UNUSABLE_RESPONSES = "unusable_responses"
+UNUSABLE_LISTINGS = "unusable_listings"
+UNUSABLE_STATISTICS = "unusable_statistics"
 MALFORMED_DOCUMENTS = "malformed_documents"
 
 
@@ -19,21 +20,21 @@ def records_of(flat: DataFrame) -> DataFrame:
     return flat.where("pos IS NOT NULL").drop("error_code")
 
 
-def unusable_responses(flat: DataFrame) -> DataFrame:
-    """The failed calls and malformed bodies among flattened responses."""
-    return flat.where("error_code IS NOT NULL").selectExpr("response_id", "run_id", "error_code")
+def report_responses(
+    flat: DataFrame, reports: Reports, name: str, tag: str | None = None
+) -> DataFrame:
+    """Report failed calls and malformed bodies under ``name``, and return the others' records."""
+    return _report_faults(flat, ["response_id", "run_id"], reports, name, tag)
 
 
-def report_responses(flat: DataFrame, reports: Reports, tag: str | None = None) -> DataFrame:
-    """Report the unusable ones among flattened responses, and return the records of the rest."""
-    parsed = materialize(flat)
-    reports.add(UNUSABLE_RESPONSES, unusable_responses(parsed), tag)
-    return records_of(parsed)
+def report_documents(flat: DataFrame, reports: Reports) -> DataFrame:
+    """Report the malformed ones among flattened documents, and return the others' records."""
+    return _report_faults(flat, ["batch_id", "volume"], reports, MALFORMED_DOCUMENTS, None)
 
 
-def report_documents(flat: DataFrame, reports: Reports) -> DataFrame:
-    """Report the malformed ones among flattened documents, and return the records of the rest."""
+def _report_faults(
+    flat: DataFrame, source: list[str], reports: Reports, name: str, tag: str | None
+) -> DataFrame:
     parsed = materialize(flat)
-    malformed = parsed.where("error_code IS NOT NULL").selectExpr("batch_id", "volume", "error_code")
-    reports.add(MALFORMED_DOCUMENTS, malformed)
+    reports.add(name, parsed.where("error_code IS NOT NULL").selectExpr(*source, "error_code"), tag)
     return records_of(parsed)

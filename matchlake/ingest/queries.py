@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.functions.values import match_date, typed_kickoff
 from matchlake.ingest import collector, handoff, responses
 from matchlake.ingest.compaction import without_repeats
-from matchlake.ingest.flat import records_of, report_documents, report_responses
+from matchlake.ingest.flat import (
+    UNUSABLE_LISTINGS,
+    UNUSABLE_STATISTICS,
+    records_of,
+    report_documents,
+    report_responses,
+)
 from matchlake.operators.conform import conform_metrics
 from matchlake.schemas import FIXTURE_NAMES, METRIC_NAMES
 from matchlake.sources.dataset import Dataset
@@ -37,7 +43,7 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_fixture_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all listings into one record per listed fixture, and report unusable responses."""
     flat = responses.flatten_listings(Dataset(spark, data_dir).responses)
-    return report_responses(flat, Reports.in_scratch(spark)).selectExpr(
+    return report_responses(flat, Reports.in_scratch(spark), UNUSABLE_LISTINGS).selectExpr(
         "response_id",
         "pos",
         *FIXTURE_NAMES,
@@ -66,8 +72,8 @@ def explode_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each team's labelled values into the 12 typed metrics, and report unusable responses."""
     flat = responses.flatten_statistics(Dataset(spark, data_dir).responses)
-    typed = report_responses(responses.conform_json_metrics(flat), Reports.in_scratch(spark))
-    return typed.selectExpr(
+    typed = responses.conform_json_metrics(flat)
+    return report_responses(typed, Reports.in_scratch(spark), UNUSABLE_STATISTICS).selectExpr(
         "response_id", "pos AS team_pos", "fixture_id", *_TEAM_RECORD, "has_unfit"
     )
 

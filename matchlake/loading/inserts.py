@@ -74,17 +74,16 @@ def with_new_stat_ids(store: Store, rows: DataFrame, order: Sequence[str]) -> Da
     return numbered.withColumn("stat_id", last_id + numbered["position"]).drop("position")
 
 
-def flag_matches(store: Store, with_stats: DataFrame, tag: str | None = None) -> DataFrame:
-    """Set ``has_stats`` for the given fixtures, one row each. Return those that were not set yet."""
-    unflagged = store.matches.read().where("NOT has_stats")
-    flagged = unflagged.join(with_stats, "fixture_id").withColumn("has_stats", F.lit(True))
-    return store.matches.merge(flagged, tag)
+def newly_flagged(matches: DataFrame, with_stats: DataFrame) -> DataFrame:
+    """Of the fixtures in ``with_stats``, one row each, the unflagged matches with their flag set."""
+    unflagged = matches.where("NOT has_stats").join(with_stats, "fixture_id")
+    return unflagged.withColumn("has_stats", F.lit(True))
 
 
 def catch_up_flags(store: Store, stat_records: DataFrame) -> DataFrame:
     """Flag each match that has any stored or offered statistics, whatever their team or values."""
     ids = union_all(rows.select("fixture_id") for rows in (store.team_stats.read(), stat_records))
-    return flag_matches(store, ids.distinct())
+    return store.matches.merge(newly_flagged(store.matches.read(), ids.distinct()))
 
 
 def load_team_offers(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from matchlake.marts.matches import RESULTS_SCHEMA, details_mart, results_mart
 from matchlake.marts.staging import stage_matches, stage_team_stats, stage_teams
 from matchlake.marts.summary import summary_mart
+from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.keyed import union_all
 from matchlake.sources.store import Store
 from matchlake.sources.tables import Table
@@ -25,30 +26,30 @@ def mart_table(store: Store, name: str) -> Table:
     return store.mart(name)
 
 
-def staging_views(store: Store) -> Models:
+def staging_views(teams: DataFrame, matches: DataFrame, team_stats: DataFrame) -> Models:
     return {
-        "stg_teams": stage_teams(store.teams.read()),
-        "stg_matches": stage_matches(store.matches.read()),
-        "stg_team_stats": stage_team_stats(store.team_stats.read()),
+        "stg_teams": stage_teams(teams),
+        "stg_matches": stage_matches(matches),
+        "stg_team_stats": stage_team_stats(team_stats),
     }
 
 
 def published_models(store: Store) -> Models:
     """The staging views and the marts as they were last built."""
-    return {**staging_views(store), **{name: mart_table(store, name).read() for name in MARTS}}
+    views = staging_views(*(table.read() for table in store.tables))
+    return {**views, **{name: mart_table(store, name).read() for name in MARTS}}
 
 
 def build_models(store: Store) -> Models:
     """Replace the three marts, and make all six models available to ``spark.sql`` by name."""
     teams, matches, team_stats = (table.read() for table in store.tables)
-    marts = {
-        MATCH_RESULTS: results_mart(teams, matches),
-        MATCH_DETAILS: details_mart(teams, matches, team_stats),
-        TEAM_SUMMARY: summary_mart(teams, team_stats),
-    }
-    models = staging_views(store)
-    for name, rows in marts.items():
-        models[name] = mart_table(store, name).replace(rows)
+    written = side_by_side(
+        store.spark,
+        lambda: mart_table(store, MATCH_RESULTS).replace(results_mart(teams, matches)),
+        lambda: mart_table(store, MATCH_DETAILS).replace(details_mart(teams, matches, team_stats)),
+        lambda: mart_table(store, TEAM_SUMMARY).replace(summary_mart(teams, team_stats)),
+    )
+    models = {**staging_views(teams, matches, team_stats), **dict(zip(MARTS, written))}
     for name, model in models.items():
         model.createOrReplaceTempView(name)
     return models

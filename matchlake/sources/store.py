@@ -13,6 +13,9 @@ from matchlake.sources.reports import Reports
 from matchlake.sources.scratch import scratch_folder
 from matchlake.sources.tables import Table
 
+# The files in a load's folder that mark it as decided and as fully written.
+LOAD_OPENED, LOAD_CLOSED = "_opened", "_closed"
+
 
 class Store:
     """Everything that jobs keep between starts, under one folder. A missing store is empty."""
@@ -20,9 +23,10 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.teams = Table(self.folder / "teams", schemas.TEAMS, ["team_id"])
-        self.matches = Table(self.folder / "matches", schemas.MATCHES, ["fixture_id"])
-        self.team_stats = Table(self.folder / "team_stats", schemas.TEAM_STATS, ["stat_id"])
+        self.loads = self.folder / "loads"
+        self.teams = self._facts("teams", schemas.TEAMS, "team_id")
+        self.matches = self._facts("matches", schemas.MATCHES, "fixture_id")
+        self.team_stats = self._facts("team_stats", schemas.TEAM_STATS, "stat_id")
         self.reports = Reports(self.folder / "reports")
 
     @classmethod
@@ -55,3 +59,11 @@ class Store:
     def state(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
         """A table in which a job remembers what it needs at its next start."""
         return Table(self.folder / "state" / name, schema, key)
+
+    def _facts(self, name: str, schema: str, key: str) -> Table:
+        return Table(self.folder / name, schema, [key], self._belongs_to_open_load)
+
+    def _belongs_to_open_load(self, tag: str) -> bool:
+        """A load tags its writes ``<load>.<step>``. They all show at once, when it is closed."""
+        load = self.loads / tag.rpartition(".")[0]
+        return (load / LOAD_OPENED).exists() and not (load / LOAD_CLOSED).exists()

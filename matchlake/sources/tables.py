@@ -7,7 +7,7 @@ the rows of the first one. One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from matchlake.sources.folders import FINISHED_MARKER, Folder
 
 _ORIGIN, _REPLACE, _APPEND, _MERGE = "origin", "replace", "append", "merge"
 _ORIGIN_FILE = "_origin"
-_TAG = re.compile(r"[\w-]+", re.ASCII)
+_TAG = re.compile(r"[\w.-]+", re.ASCII)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -36,12 +36,23 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A table in a folder. Columns that are written beside the declared ones stay hidden."""
-
-    def __init__(self, folder: Folder, schema: str | None = None, key: Sequence[str] = ()):
+    """A table in a folder. Columns that are written beside the declared ones stay hidden.
+
+    ``is_held_back`` tells the tags of writes that wait for others in other tables. Readers do not
+    see such a write yet, and no unrelated one may follow it.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str | None = None,
+        key: Sequence[str] = (),
+        is_held_back: Callable[[str], bool] | None = None,
+    ):
         self.folder = folder
         self.schema = schema
         self.key = tuple(key)
+        self._is_held_back = is_held_back
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -57,10 +68,9 @@ class Table:
         kept = without_keys_of(rows, changes, self.key)
         return kept.unionByName(changes.where("NOT _removed").selectExpr(*rows.columns))
 
-    def written(self, tag: str) -> DataFrame | None:
-        """All columns of the finished write with this tag, if there is one."""
-        write = self._tagged(tag)
-        return self._scan([write], None) if write else None
+    def written(self, tag: str, schema: str | None = None) -> DataFrame:
+        """The finished write with this tag, with all its columns or those of ``schema``."""
+        return self._scan([write for write in self._writes() if write.tag == tag], schema)
 
     def tags(self) -> set[str]:
         """The tags of all finished writes."""
@@ -102,14 +112,18 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for a retention policy to act on."""
         current = self._current_writes()
-        return [(self.folder / write.name).path for write in self._writes() if write not in current]
+        earlier = [write for write in self._writes() if current and write < current[0]]
+        return [(self.folder / write.name).path for write in earlier]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         if tag is not None and not _TAG.fullmatch(tag):
-            raise ValueError(f"a tag may hold letters, digits, '_' and '-', not {tag!r}")
-        write = self._tagged(tag) if tag else None
+            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
+        writes = self._writes()
+        write = next((write for write in writes if write.tag == tag), None)
         if write is None:
             write = _Write(self.folder.next_number(), kind, tag or "")
+            if writes and self._waits(writes[-1]) and not self._waits(write):
+                raise RuntimeError(f"{self.folder.path} has a load that must be finished first")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet((self.folder / write.name).path)
         return self._scan([write], rows.schema)
@@ -117,11 +131,13 @@ class Table:
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 2)) for name in self.folder.children_with(FINISHED_MARKER)]
 
-    def _tagged(self, tag: str) -> _Write | None:
-        return next((write for write in self._writes() if write.tag == tag), None)
+    def _waits(self, write: _Write) -> bool:
+        return bool(write.tag and self._is_held_back and self._is_held_back(write.tag))
 
     def _current_writes(self) -> list[_Write]:
         writes = self._writes()
+        while writes and self._waits(writes[-1]):
+            writes.pop()
         starts = [place for place, write in enumerate(writes) if write.kind in (_ORIGIN, _REPLACE)]
         return writes[max(starts, default=0) :]
 

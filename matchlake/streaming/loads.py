@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from matchlake.ingest.collector import LANDING_ORDER, completed_fixtures, find_pending, first_answers
-from matchlake.ingest.flat import report_responses
+from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report_responses
 from matchlake.ingest.responses import conform_json_metrics, flatten_listings, flatten_statistics
 from matchlake.loading.batches import Batches
 from matchlake.loading.inserts import load_fixture_records, load_stat_records
 from matchlake.loading.loads import load_batches
+from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.keyed import union_all
 from matchlake.schemas import TYPED_METRICS
 from matchlake.sources.store import Store
@@ -32,7 +33,7 @@ def ingest_arriving_matches(store: Store, responses: DataFrame) -> None:
     """Add each newly listed fixture to the matches table. Later listings never change it."""
 
     def handle(arrived: DataFrame, tag: str) -> None:
-        listed = report_responses(flatten_listings(arrived), store.reports, tag)
+        listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
         load_fixture_records(store, listed, LANDING_ORDER, tag)
 
     drain(responses, store, "matches", handle)
@@ -46,22 +47,28 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
     pending = store.state("pending_fixtures", "fixture_id bigint")
     answers = store.state("first_answers", _ANSWERS_SCHEMA)
 
-    def handle(arrived: DataFrame, tag: str) -> None:
-        matches = store.matches.read()
-        listed = report_responses(flatten_listings(arrived), store.reports, f"{tag}_listings")
-        newly_pending = pending.append(
-            find_pending(listed, matches).join(pending.read(), "fixture_id", "left_anti"), tag
-        )
+    def remember_pending(arrived: DataFrame, tag: str) -> DataFrame:
+        listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
+        found = find_pending(listed, store.matches.read())
+        return pending.append(found.join(pending.read(), "fixture_id", "left_anti"), tag)
+
+    def remember_answers(arrived: DataFrame, tag: str) -> DataFrame:
         typed = conform_json_metrics(flatten_statistics(arrived))
         unanswered = (
-            report_responses(typed, store.reports, f"{tag}_statistics")
+            report_responses(typed, store.reports, UNUSABLE_STATISTICS, tag)
             .where("fixture_id IS NOT NULL")
-            .join(completed_fixtures(matches), "fixture_id", "left_anti")
+            .join(completed_fixtures(store.matches.read()), "fixture_id", "left_anti")
             .join(answers.read(), "fixture_id", "left_anti")
         )
-        new_answers = answers.append(first_answers(unanswered, ["fixture_id"]), tag)
+        return answers.append(first_answers(unanswered, ["fixture_id"]), tag)
 
-        touched = union_all(rows.select("fixture_id") for rows in (newly_pending, new_answers))
+    def handle(arrived: DataFrame, tag: str) -> None:
+        news = side_by_side(
+            store.spark,
+            lambda: remember_pending(arrived, tag),
+            lambda: remember_answers(arrived, tag),
+        )
+        touched = union_all(rows.select("fixture_id") for rows in news)
         due = pending.read().join(touched, "fixture_id", "left_semi")
         ready = answers.read().join(due, "fixture_id", "left_semi")
         load_stat_records(store, ready, LANDING_ORDER, tag)
