@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs, metric_rows, quoted, stacked
-from matchlake.operators.keyed import lookup
 from matchlake.schemas import METRIC_NAMES, SIDE_KEY
+from matchlake.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -57,44 +57,62 @@ def season_quantiles(matches: DataFrame, team_stats: DataFrame) -> DataFrame:
 def far_outliers(team_stats: DataFrame) -> DataFrame:
     """The values far outside their team's quartiles for that metric.
 
-    The quartiles are exact. They are read off counts per distinct value, so a team's rows are never
-    sorted, and values are compared as whole hundredths, so none slips over a fence by rounding.
+    Values are compared as whole hundredths, so none slips over a fence by rounding.
     """
-    in_hundredths = stacked(
-        ("metric", "hundredths"),
-        [(quoted(name), f"bigint({name} * 100L)") for name in METRIC_NAMES],
+
+    def is_far_out(hundredths: str, q1: str, q3: str) -> str:
+        return f"greatest({q1} - {hundredths}, {hundredths} - {q3}) > {FAR_OUT} * ({q3} - {q1})"
+
+    known = team_stats.where("team_id IS NOT NULL").selectExpr(
+        "stat_id", *SIDE_KEY, *(f"bigint({name} * 100L) AS {name}" for name in METRIC_NAMES)
+    )
+    compared = [(name, f"q1_{name}", f"q3_{name}") for name in METRIC_NAMES]
+    by_metric = stacked(
+        ("metric", "value", "q1", "q3"), [(quoted(columns[0]), *columns) for columns in compared]
     )
-    known = team_stats.where("team_id IS NOT NULL")
-    of_metric = "PARTITION BY team_id, metric"
+    return (
+        known.join(materialize(_team_quartiles(known)), "team_id")
+        .where(" OR ".join(is_far_out(*columns) for columns in compared))
+        .selectExpr("stat_id", *SIDE_KEY, by_metric)
+        .where(is_far_out("value", "q1", "q3"))
+        .selectExpr(
+            "stat_id", "metric", *SIDE_KEY, *(f"{n} / 100 AS {n}" for n in ("value", "q1", "q3"))
+        )
+    )
+
+
+def _team_quartiles(team_stats: DataFrame) -> DataFrame:
+    """One row per team with ``q1_`` and ``q3_`` of each metric, null where it has no usual range.
+
+    The quartiles are exact. They are read off counts per distinct value, so that however many rows
+    a team has, only its distinct values meet in one task.
+    """
+    of_metric = "PARTITION BY team_id, place"
     quartiles = (
-        known.selectExpr("team_id", in_hundredths)
-        .where("hundredths IS NOT NULL")
-        .groupBy("team_id", "metric", "hundredths")
+        team_stats.selectExpr(
+            "team_id", f"posexplode(array({', '.join(METRIC_NAMES)})) AS (place, value)"
+        )
+        .where("value IS NOT NULL")
+        .groupBy("team_id", "place", "value")
         .count()
         .selectExpr(
             "*",
-            f"sum(count) OVER ({of_metric} ORDER BY hundredths) AS up_to_here",
+            f"sum(count) OVER ({of_metric} ORDER BY value ROWS UNBOUNDED PRECEDING) AS up_to_here",
             f"sum(count) OVER ({of_metric}) AS total",
         )
         .where(f"total >= {LEAST_VALUES}")
-        .groupBy("team_id", "metric")
+        .groupBy("team_id", "place")
         .agg(
             *exprs(
-                "min(hundredths) FILTER (WHERE 4 * up_to_here >= total) AS q1",
-                "min(hundredths) FILTER (WHERE 4 * up_to_here >= 3 * total) AS q3",
+                "min(value) FILTER (WHERE 4 * up_to_here >= total) AS q1",
+                "min(value) FILTER (WHERE 4 * up_to_here >= 3 * total) AS q3",
             )
         )
         .where("q1 < q3")
     )
-    per_team = quartiles.groupBy("team_id").agg(
-        F.expr("map_from_entries(collect_list(struct(metric, struct(q1, q3)))) AS by_metric")
-    )
-    return (
-        lookup(known, per_team, ["team_id"])
-        .selectExpr("stat_id", *SIDE_KEY, "by_metric", in_hundredths)
-        .selectExpr("*", "by_metric[metric].q1 AS q1", "by_metric[metric].q3 AS q3")
-        .where(f"greatest(q1 - hundredths, hundredths - q3) > {FAR_OUT} * (q3 - q1)")
-        .selectExpr(
-            "stat_id", "metric", *SIDE_KEY, "hundredths / 100 AS value", "q1 / 100 AS q1", "q3 / 100 AS q3"
-        )
+    side_by_side = (
+        f"max(if(place = {place}, {quartile}, NULL)) AS {quartile}_{name}"
+        for place, name in enumerate(METRIC_NAMES)
+        for quartile in ("q1", "q3")
     )
+    return quartiles.groupBy("team_id").agg(*exprs(*side_by_side))

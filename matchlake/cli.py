@@ -15,7 +15,7 @@ from matchlake.dashboard import views
 from matchlake.ingest.collector import collect_runs
 from matchlake.loading.admission import validate_batches
 from matchlake.loading.batches import Batches
-from matchlake.loading.loads import finish_open_loads, load_batches
+from matchlake.loading.loads import finish_open_loads, load_batches, opened_loads
 from matchlake.marts import build as marts
 from matchlake.marts.summary import AVERAGES
 from matchlake.plans import daily_runs
@@ -121,6 +121,8 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         table.compact()
         for path in table.superseded():
             print(path)
+    for done in opened_loads(store, but={load.tag for load in daily_runs.unlogged_loads(store)}):
+        print(done.folder.path)
 
 
 def leaderboard(spark: SparkSession, options: Namespace) -> None:

@@ -34,7 +34,7 @@ def variant_text(value: str) -> str:
     """A JSON scalar as text. Numbers come in plain digits, so only real text has an exponent."""
     return (
         f"if(schema_of_variant({value}) = 'DOUBLE', "
-        f"format_string('%.40f', CAST({value} AS double)), CAST({value} AS string))"
+        f"format_string('%.40f', try_cast({value} AS double)), CAST({value} AS string))"
     )
 
 

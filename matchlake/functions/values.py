@@ -31,7 +31,10 @@ def cleaned_number(raw: str) -> str:
     text that is no number gives empty text, which tells it from a missing value.
     """
     bare = f"if(endswith({raw}, '%'), replace({raw}, '%'), {raw})"
-    return f"CASE WHEN {bare} RLIKE {_NUMBER} THEN {bare} WHEN NOT endswith({raw}, '%') THEN '' END"
+    return (
+        f"CASE WHEN trim(LEADING '0123456789' FROM {raw}) = '' THEN {raw} "
+        f"WHEN {bare} RLIKE {_NUMBER} THEN {bare} WHEN NOT endswith({raw}, '%') THEN '' END"
+    )
 
 
 def number_value(cleaned: str) -> str:
@@ -44,11 +47,11 @@ def typed_metric(cleaned: str, sql_type: str) -> str:
 
     Percentages round half away from zero to two decimals. Counters round half to even.
     """
+    plain = f"WHEN {cleaned} <> '' THEN try_cast({cleaned} AS {sql_type})"
     if sql_type == PERCENTAGE:
-        typed = f"try_cast({cleaned} AS {PERCENTAGE})"
-    else:
-        typed = f"try_cast(bround(try_cast({cleaned} AS decimal(38,27))) AS {sql_type})"
-    return f"CASE WHEN {cleaned} <> '' THEN {typed} END"
+        return f"CASE {plain} END"
+    rounded = f"try_cast(bround(try_cast({cleaned} AS decimal(38,27))) AS {sql_type})"
+    return f"CASE WHEN contains({cleaned}, '.') THEN {rounded} {plain} END"
 
 
 def metric_problem(cleaned: str, typed: str) -> str:

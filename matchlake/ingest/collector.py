@@ -17,7 +17,7 @@ from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report
 from matchlake.ingest.handoff import fixture_documents, stats_documents
 from matchlake.ingest.responses import flatten_listings, flatten_statistics
 from matchlake.operators.concurrency import side_by_side
-from matchlake.operators.keyed import first_per_key, union_all, with_keys_of
+from matchlake.operators.keyed import concerned_by, first_per_key, union_all, with_keys_of
 from matchlake.schemas import FINISHED, METRIC_NAMES
 from matchlake.sources.handoff_folder import FIXTURES, STATS, HandoffFolder
 from matchlake.sources.reports import Reports
@@ -125,11 +125,11 @@ def collect_runs(
     fixtures = listed.withColumnRenamed("run_id", "batch_id")
     offered = answered.withColumnRenamed("run_id", "batch_id")
     completed = completed_fixtures(matches)
+    finished = listed_as_finished(fixtures)
     pending = materialize(
-        listed_as_finished(fixtures)
-        .selectExpr("batch_id", "fixture_id")
-        .join(completed, "fixture_id", "left_anti")
+        finished.selectExpr("batch_id", "fixture_id")
         .distinct()
+        .join(concerned_by(completed, finished, ["fixture_id"]), "fixture_id", "left_anti")
     )
     return Collection(
         batches=responses.selectExpr("run_id AS batch_id").distinct(),

@@ -72,7 +72,7 @@ def explode_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each team's labelled values into the 12 typed metrics, and report unusable responses."""
     flat = responses.flatten_statistics(Dataset(spark, data_dir).responses)
-    typed = responses.conform_json_metrics(flat)
+    typed = conform_metrics(flat)
     return report_responses(typed, Reports.in_scratch(spark), UNUSABLE_STATISTICS).selectExpr(
         "response_id", "pos AS team_pos", "fixture_id", *_TEAM_RECORD, "has_unfit"
     )
@@ -93,7 +93,7 @@ def pending_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_pending_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first statistics that landed for each pending fixture, in whichever run."""
     offered = records_of(responses.flatten_statistics(Dataset(spark, data_dir).responses))
-    typed = materialize(responses.conform_json_metrics(offered))
+    typed = materialize(conform_metrics(offered))
     taken = collector.first_answers(typed, ["fixture_id"], pending_fixtures(spark, data_dir))
     return taken.selectExpr("fixture_id", "pos AS team_pos", "response_id", *_TEAM_RECORD)
 

@@ -13,13 +13,7 @@ from matchlake.functions.values import cleaned_number, number_value
 from matchlake.ingest.flat import records_of
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import last_per_key
-from matchlake.schemas import (
-    FIXTURE_FIELDS,
-    FIXTURES_ENDPOINT,
-    METRIC_NAMES,
-    METRICS,
-    STATISTICS_ENDPOINT,
-)
+from matchlake.schemas import FIXTURE_FIELDS, FIXTURES_ENDPOINT, METRICS, STATISTICS_ENDPOINT
 
 # The codes of calls that fail other than by a plain HTTP status.
 OVER_QUOTA = "quota_depasse"
@@ -128,16 +122,10 @@ def flatten_statistics(responses: DataFrame) -> DataFrame:
     )
 
 
-def conform_json_metrics(records: DataFrame) -> DataFrame:
-    """Type metrics that are JSON values, as ``conform_metrics`` types raw text."""
-    as_text = (f"{variant_text(name)} AS {name}" for name in METRIC_NAMES)
-    return conform_metrics(records.selectExpr(f"* EXCEPT ({', '.join(METRIC_NAMES)})", *as_text))
-
-
 def fixture_statistics(responses: DataFrame, fixture_id: int) -> DataFrame:
     """The typed team records of every usable statistics response for one fixture."""
     calls = responses.where(f"fixture_id = {fixture_id:d}")
-    return conform_json_metrics(records_of(flatten_statistics(calls)))
+    return conform_metrics(records_of(flatten_statistics(calls)))
 
 
 def label_pairs(responses: DataFrame) -> DataFrame:

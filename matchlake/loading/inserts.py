@@ -13,7 +13,6 @@ from matchlake.functions.expressions import stacked
 from matchlake.functions.values import too_long
 from matchlake.operators.conform import conform_fixtures
 from matchlake.operators.keyed import first_per_key, first_unseen, union_all
-from matchlake.operators.ordered import with_position
 from matchlake.schemas import MATCH_VALUES, METRIC_NAMES, SIDE_KEY, SIDES, TEAM_NAME_LIMIT
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
@@ -44,7 +43,8 @@ def insert_teams(
     store: Store, fixtures: DataFrame, order: Sequence[str], tag: str | None = None
 ) -> DataFrame:
     """Add the unseen teams of fixture records whose names are known to be fit and free."""
-    new = first_team_names(fixtures, order).join(store.teams.read(), "team_id", "left_anti")
+    offers = team_offers(fixtures, order)
+    new = first_unseen(offers, store.teams.read(), ["team_id"], [*order, "side"])
     return store.teams.append(new, tag)
 
 
@@ -68,10 +68,9 @@ def insert_team_stats(
 
 
 def with_new_stat_ids(store: Store, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number rows that are about to be stored, going on from the greatest ``stat_id``."""
-    last_id = store.team_stats.read().agg(F.expr("coalesce(max(stat_id), 0)")).scalar()
-    numbered = with_position(rows, order)
-    return numbered.withColumn("stat_id", last_id + numbered["position"]).drop("position")
+    """Give rows that are about to be stored rising ids above all stored ones, with gaps."""
+    next_id = store.team_stats.read().agg(F.expr("coalesce(max(stat_id), 0) + 1")).scalar()
+    return rows.orderBy(*order).withColumn("stat_id", next_id + F.monotonically_increasing_id())
 
 
 def newly_flagged(matches: DataFrame, with_stats: DataFrame) -> DataFrame:

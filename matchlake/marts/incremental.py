@@ -8,24 +8,29 @@ from matchlake.marts.matches import results_mart
 from matchlake.marts.summary import add_totals, summarize_totals, team_totals
 from matchlake.sources.store import Store
 
+_TOTALS = "team_totals"
+
+
+def rebuild_summary(store: Store) -> DataFrame:
+    """Save the totals of all stored statistics, and publish and return the team mart."""
+    return _publish_totals(store, team_totals(store.team_stats.read()))
+
 
 def update_summary(store: Store, new_stats: DataFrame) -> DataFrame:
-    """Add stored statistics rows to the saved totals, and publish and return the team mart.
+    """Add newly stored statistics to the saved totals, and publish and return the team mart.
 
-    Pass each load's rows in the order of the loads, starting with those stored before. Rows up to
-    the greatest ``stat_id`` in the totals are passed over, so a repeated update counts once.
+    Pass the rows of loads in their order. Rows up to the greatest ``stat_id`` in the totals are
+    passed over, so a repeated update counts once. Corrections of stored rows need a rebuild.
     """
-    saved = store.state("team_totals")
-    if saved.exists():
-        earlier = saved.read()
-        counted_up_to = earlier.agg(F.max("last_stat_id")).first()[0]
-        if counted_up_to is not None:
-            new_stats = new_stats.where(f"stat_id > {counted_up_to}")
-        totals = add_totals(earlier.unionByName(team_totals(new_stats)), ["team_id"])
-    else:
-        totals = team_totals(new_stats)
-    summary = summarize_totals(saved.replace(totals), store.teams.read())
-    return mart_table(store, TEAM_SUMMARY).replace(summary)
+    saved = store.state(_TOTALS)
+    if not saved.exists():
+        return rebuild_summary(store)
+    earlier = saved.read()
+    counted_up_to = earlier.agg(F.max("last_stat_id")).first()[0]
+    if counted_up_to is not None:
+        new_stats = new_stats.where(f"stat_id > {counted_up_to}")
+    totals = earlier.unionByName(team_totals(new_stats))
+    return _publish_totals(store, add_totals(totals, ["team_id"]))
 
 
 def update_results(store: Store, changed_matches: DataFrame) -> DataFrame:
@@ -46,3 +51,8 @@ def update_results(store: Store, changed_matches: DataFrame) -> DataFrame:
         .selectExpr("shown.*", "change")
     )
     return mart.merge(differences, remove_if="change = 'removed'")
+
+
+def _publish_totals(store: Store, totals: DataFrame) -> DataFrame:
+    summary = summarize_totals(store.state(_TOTALS).replace(totals), store.teams.read())
+    return mart_table(store, TEAM_SUMMARY).replace(summary)

@@ -67,7 +67,7 @@ def update_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the team mart, load the offered statistics and update it from the new rows alone."""
     data = Dataset(spark, data_dir)
     store = Store.copy_of(data)
-    incremental.update_summary(store, store.team_stats.read())
+    incremental.rebuild_summary(store)
     added = load_stat_records(store, conform_metrics(data.stat_records))
     added_by_id = summary.with_team_names(added.groupBy("team_id").count(), data.teams)
     added_by_name = added_by_id.groupBy("team_name").sum("count").toDF("team_name", "rows_added")

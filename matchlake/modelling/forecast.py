@@ -40,7 +40,7 @@ def forecast_latest_season(matches: DataFrame, team_stats: DataFrame, folder: Fo
 
     The model and its held-out log loss, beside that of the training shares, are saved in a new folder.
     """
-    earlier, latest = split_at_latest_season(matches)
+    earlier, latest = split_at_latest_season(matches, matches)
     fit_forecast(earlier, team_stats, folder)
     forecasts = materialize(forecast(latest.where("home_team_id <> away_team_id"), folder))
     shares = ", ".join(map(real, load_parameters(folder)["shares"]))

@@ -35,11 +35,12 @@ def linked_groups(teams: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["group_id"])
 
 
-def colley_ratings(matches: DataFrame, relative_error: float = 0.004) -> DataFrame:
+def colley_ratings(matches: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Rate teams by Colley's method, which adjusts the share of wins for the opponents' strength.
 
     Each row of Colley's matrix outweighs its other entries by 2, so no rating is further from the
-    exact one than half the largest residual. That proves ``relative_error`` when the solver stops.
+    exact one than half the largest residual, and a quarter more for the leeway of hubs. The solver
+    stops when that proves ``relative_error``.
     """
     meetings = (
         result_sides(matches)
@@ -56,7 +57,7 @@ def colley_ratings(matches: DataFrame, relative_error: float = 0.004) -> DataFra
             "0.5D AS solution",
             "(won - lost) / 2 AS residual",
         )
-        tolerance = f"greatest(2 * {relative_error} * min(abs(solution)), 1e-10)"
+        tolerance = f"greatest(1.5 * {relative_error} * min(abs(solution)), 1e-10)"
         solved = solve(network, system, "-played", tolerance)
     return solved.rows.selectExpr("team_id", "played", "won", "lost", "solution AS rating")
 

@@ -75,14 +75,10 @@ def predict_goals(matches: DataFrame, team_stats: DataFrame, folder: Folder) ->
 
     The model and its held-out error, beside that of the training mean, are saved in a new folder.
     """
-    training, held_out = (
-        materialize(
-            sides_with_stats(part, team_stats).selectExpr(
-                "fixture_id", "team_id", "goals", "int(venue = 'home') AS at_home", *METRIC_NAMES
-            )
-        )
-        for part in split_at_latest_season(matches)
+    examples = sides_with_stats(matches, team_stats).selectExpr(
+        "season", "fixture_id", "team_id", "goals", "int(venue = 'home') AS at_home", *METRIC_NAMES
     )
+    training, held_out = split_at_latest_season(materialize(examples), matches)
     LinearModel.fit(training, ["at_home", *METRIC_NAMES], "goals", prior=1.3).save(folder)
 
     model = LinearModel.load(folder)

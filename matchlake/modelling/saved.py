@@ -32,7 +32,7 @@ def report_evaluation(folder: Folder, scored: DataFrame, **measures: str) -> dic
     return evaluation
 
 
-def split_at_latest_season(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matches of earlier seasons, to learn from, and those of the latest, which are held out."""
+def split_at_latest_season(rows: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows before the latest season of the matches, to learn from, and those held out in it."""
     latest = F.lit(matches.agg(F.max("season")).first()[0])
-    return matches.where(F.col("season") < latest), matches.where(F.col("season") == latest)
+    return rows.where(F.col("season") < latest), rows.where(F.col("season") == latest)

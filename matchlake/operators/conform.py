@@ -1,9 +1,12 @@
 """Giving offered records the store's types."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
+from matchlake.functions.documents import variant_text
 from matchlake.functions.values import cleaned_number, too_long, typed_kickoff, typed_metric
-from matchlake.schemas import METRICS, ROUND_LABEL_LIMIT, STATUS_LIMIT
+from matchlake.schemas import METRIC_NAMES, METRICS, ROUND_LABEL_LIMIT, STATUS_LIMIT
 
 
 def conform_fixtures(records: DataFrame) -> DataFrame:
@@ -19,18 +22,30 @@ def conform_fixtures(records: DataFrame) -> DataFrame:
 
 
 def conform_metrics(records: DataFrame) -> DataFrame:
-    """Type the raw metric columns that are present. Unfit values turn null and set ``has_unfit``."""
-    columns = set(records.columns)
-    metrics = [metric for metric in METRICS if metric.name in columns]
-    names = [metric.name for metric in metrics]
-    cleaned = records.selectExpr(
-        f"* EXCEPT ({', '.join(names)})", *(f"{cleaned_number(name)} AS _{name}" for name in names)
-    )
-    typed = cleaned.selectExpr(
-        "*",
-        *(f"{typed_metric('_' + name, sql_type)} AS {name}" for name, _, _, sql_type in metrics),
-    )
-    unfit = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in names)
-    return typed.selectExpr(
-        f"* EXCEPT ({', '.join('_' + name for name in names)})", f"{unfit} AS has_unfit"
+    """Type the metric columns that are present, from raw text or from JSON values.
+
+    Unfit values turn null and set ``has_unfit``.
+    """
+    given = dict(records.dtypes)
+    by_type = defaultdict(list)
+    for metric in METRICS:
+        if metric.name in given:
+            by_type[metric.sql_type].append(metric.name)
+
+    # The metrics of a type go through one loop. Written out for each column, the generated code
+    # would be too long for the JVM to compile.
+    cleaned, typed, columns, unfit = [], [], [], []
+    for n, (sql_type, names) in enumerate(by_type.items()):
+        texts = f"array({', '.join(names)})"
+        if given[names[0]] == "variant":
+            texts = f"transform({texts}, raw -> {variant_text('raw')})"
+        cleaned.append(f"transform({texts}, raw -> {cleaned_number('raw')}) AS cleaned_{n}")
+        typed.append(f"transform(cleaned_{n}, x -> {typed_metric('x', sql_type)}) AS typed_{n}")
+        columns += [f"typed_{n}[{place}] AS {name}" for place, name in enumerate(names)]
+        unfit.append(f"size(array_compact(typed_{n})) < size(array_compact(cleaned_{n}))")
+    others = [column for column in given if column not in METRIC_NAMES]
+    return (
+        records.selectExpr(*others, *cleaned)
+        .selectExpr("*", *typed)
+        .selectExpr(*others, *columns, f"{' OR '.join(unfit)} AS has_unfit")
     )

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import struct_of
+from matchlake.functions.expressions import exprs, struct_of
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The earliest row of each key, whole. Null keys are equal.
+    """The earliest row of each key, whole. Null keys are equal; ``order`` must not be null.
 
     This is an aggregate, so each task sends on one row per key however often the key repeats.
     """
@@ -18,7 +18,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The latest row of each key, whole. Null keys are equal."""
+    """Like ``first_per_key``, but the latest row."""
     return _one_per_key(rows, key, order, "max_by")
 
 
@@ -34,20 +34,36 @@ def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "in
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, nulls being equal."""
+    """The rows whose key occurs in ``other``, which should hold no key often. Nulls are equal."""
     return lookup(rows, other.selectExpr(*key), key, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, nulls being equal."""
+    """The rows that ``with_keys_of`` leaves out."""
     return lookup(rows, other.selectExpr(*key), key, "left_anti")
 
 
+def concerned_by(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with an offered key. If little is offered, the table is scanned unshuffled."""
+    return with_keys_of(stored, offered.selectExpr(*key).distinct(), key)
+
+
+def seen_keys(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered keys that are stored, each once."""
+    return concerned_by(stored.selectExpr(*key), offered, key).distinct()
+
+
+def unseen_keys(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered keys that are not stored, each once."""
+    keys = offered.selectExpr(*key).distinct()
+    return without_keys_of(keys, seen_keys(offered, stored, key), key)
+
+
 def first_unseen(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """What inserting the offered rows one by one would add, if known keys are passed over."""
-    return without_keys_of(first_per_key(offered, key, order), stored, key)
+    return without_keys_of(first_per_key(offered, key, order), seen_keys(offered, stored, key), key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,6 +72,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = struct_of(column for column in rows.columns if column not in key)
-    chosen = F.expr(f"{pick}({values}, {struct_of(order)}) AS _chosen")
-    return rows.groupBy(*key).agg(chosen).selectExpr(*key, "_chosen.*")
+    values = [column for column in rows.columns if column not in key]
+    groups = rows.groupBy(*key)
+    if len(order) == 1:
+        # Plain columns allow for hash aggregation and for pruning the unused ones; a struct does not.
+        return groups.agg(*exprs(*(f"{pick}({name}, {order[0]}) AS {name}" for name in values)))
+    chosen = F.expr(f"{pick}({struct_of(values)}, {struct_of(order)}) AS _chosen")
+    return groups.agg(chosen).selectExpr(*key, "_chosen.*")

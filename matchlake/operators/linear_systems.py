@@ -1,5 +1,6 @@
 """Sparse symmetric linear systems whose matrix and vectors both stay in DataFrames."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -34,8 +35,11 @@ class Network:
         self._sender = [*other_key, "copy"]
 
         written = materialize(links)
-        copies = f"int(ceil(count(*) / {links_per_copy})) AS copies"
-        self.nodes = materialize(written.groupBy(*key).agg(*exprs(copies, *totals)))
+        sizes = ("count(*) AS degree", f"int(ceil(count(*) / {links_per_copy})) AS copies")
+        self.nodes, measured = materialize_measured(
+            written.groupBy(*key).agg(*exprs(*sizes, *totals)), links="coalesce(sum(degree), 1)"
+        )
+        self.link_count = measured["links"]
         hubs = self.nodes.where("copies > 1").selectExpr(*self._as_other, "copies")
         self._links = (
             written.join(hubs, other_key, "left")
@@ -77,7 +81,9 @@ def solve(
     ``system`` holds the network's nodes with their ``diagonal``, a first ``solution`` and its
     ``residual``. The entry of two linked nodes is the link's ``weight`` times the ``scale`` of both.
     The work ends when no residual exceeds the aggregate ``tolerance``, or ``reduction`` times the
-    largest one at the start.
+    largest one at the start. A hub may keep a larger residual, since its many neighbours hold it
+    in place; where links weigh about as much as the diagonal exceeds them, all hubs together add
+    at most a quarter to the error.
 
     The steps are arranged as by Chronopoulos and Gear (1989), so that each is one Spark job, whose
     inner products are observed while its vectors are written.
@@ -85,19 +91,20 @@ def solve(
     columns = system.columns
     fixed = [column for column in columns if column not in ("solution", "residual")]
     guide, product = "residual / diagonal", "(residual + scale * pulled)"
+    leeway = f"(1 + degree / 12 * degree / {network.link_count})"
     state = system.selectExpr("*", "0D AS direction", "0D AS image")
+    energy, length, good_enough = math.inf, 1.0, 0.0
     for step in range(MOST_STEPS):
         state, measured = materialize_measured(
             network.gather(state, f"scale * {guide}", pulled=weight),
             energy=f"sum(residual * {guide})",
             curvature=f"sum({product} * {guide})",
-            worst="zeroifnull(max(abs(residual)))",
+            worst=f"zeroifnull(max(abs(residual) / {leeway}))",
             largest="zeroifnull(max(abs(solution)))",
             tolerance=f"double({tolerance})",
         )
         if step == 0:
             good_enough = reduction * measured["worst"]
-            energy, length = float("inf"), 1.0
         if measured["worst"] <= max(measured["tolerance"], good_enough):
             return Solved(state.selectExpr(*columns), step, measured["largest"])
         momentum, energy = measured["energy"] / energy, measured["energy"]

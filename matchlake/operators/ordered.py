@@ -13,13 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import exprs, struct_of
+from matchlake.functions.expressions import exprs, stacked, struct_of
 from matchlake.operators.keyed import lookup
 from matchlake.sources.scratch import materialize
 
-_PIECE = ("_slice", "_group")
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE_TABLE = ("_table",)
 
 
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
@@ -33,12 +33,14 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column
         .sortWithinPartitions(*sort)
         .selectExpr(
             "*",
-            f"{struct_of(group) if group else 0} AS _group",
+            "0 AS _table",
             "spark_partition_id() AS _slice",
             "monotonically_increasing_id() AS _place",
         )
     )
-    return OrderedGroups(sliced, _rows_of_edge_groups(sliced), bool(group))
+    if not group:
+        return OrderedGroups(sliced, sliced, _WHOLE_TABLE)
+    return OrderedGroups(sliced, _rows_of_edge_groups(sliced, group), tuple(group))
 
 
 def with_position(
@@ -54,108 +56,100 @@ class OrderedGroups:
 
     _rows: DataFrame
     _edge_rows: DataFrame
-    _grouped: bool
+    _group: tuple[str, ...]
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(*_PIECE, "_place")
+        return self._rows.drop("_table", "_slice", "_place")
 
     def position(self, name: str) -> OrderedGroups:
         """Count the group's rows from 1."""
-        if self._grouped:
+        if self._group != _WHOLE_TABLE:
             return self.running_total(name, "1")
-        pieces = self._pieces(_PIECE, "count(*) AS size", "min(_place) AS first_place")
-        before = f"coalesce(sum(size) OVER ({_across_slices()} {_BEFORE_HERE}), 0)"
-        carry = pieces.selectExpr(*_PIECE, f"{before} - first_place AS _carry")
-        return self._with(name, self._rows, carry, _PIECE, "_carry + _place + 1")
+        before = f"coalesce(sum(size) OVER ({self._across_slices()} {_BEFORE_HERE}), 0)"
+        pieces = self._pieces(self._edge_rows, "count(*) AS size", "min(_place) AS first_place")
+        return self._with(name, "_carry + _place + 1", self._rows, pieces, f"{before} - first_place")
 
     def running_total(self, name: str, value: str, per: Sequence[str] = ()) -> OrderedGroups:
         """Sum a non-null value up to each row, separately for each value of ``per``.
 
-        ``per`` must either lead the order or take few values, as seasons do. Then only a few totals
-        cross each cut.
+        ``per`` must either lead the order or take few values, as seasons do. Then only a few
+        totals cross each cut.
         """
-        piece = (*_PIECE, *per)
-        carry = self._pieces(piece, f"sum({value}) AS total").selectExpr(
-            *piece, f"sum(total) OVER ({_across_slices(per)} {_BEFORE_HERE}) AS _carry"
-        )
         local = self._rows.selectExpr(
-            "*", f"sum({value}) OVER ({_within_slice(per)} {_UP_TO_HERE}) AS _local"
+            "*", f"sum({value}) OVER ({self._within_slice(per)} {_UP_TO_HERE}) AS _local"
         )
-        return self._with(name, local, carry, piece, "coalesce(_carry, 0) + _local")
+        pieces = self._pieces(self._edge_rows, f"sum({value}) AS total", per=per)
+        carry = f"sum(total) OVER ({self._across_slices(per)} {_BEFORE_HERE})"
+        return self._with(name, "coalesce(_carry, 0) + _local", local, pieces, carry, per)
 
     def trailing(self, name: str, value: str, length: int) -> OrderedGroups:
         """List the last ``length`` values up to each row, oldest first. They must not be null."""
-        newest = (
-            self._edge_rows.selectExpr("*", f"row_number() OVER ({_within_slice()} DESC) AS _age")
-            .where(f"_age <= {length}")
-            .groupBy(*_PIECE)
-            .agg(F.expr(f"sort_array(collect_list(struct(_place, {value} AS value))).value AS tail"))
-        )
-        earlier = f"{_across_slices()} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
-        carry = newest.selectExpr(*_PIECE, f"flatten(collect_list(tail) OVER ({earlier})) AS _carry")
-        recent = f"{_within_slice()} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
+        recent = f"{self._within_slice()} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
         local = self._rows.selectExpr("*", f"collect_list({value}) OVER ({recent}) AS _local")
+        aged = self._edge_rows.selectExpr(
+            "*", f"row_number() OVER ({self._within_slice()} DESC) AS _age"
+        )
+        pieces = self._pieces(
+            aged.where(f"_age <= {length}"),
+            f"sort_array(collect_list(struct(_place, {value} AS value))).value AS tail",
+        )
+        earlier = f"{self._across_slices()} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
         both = "concat(coalesce(_carry, array()), _local)"
         last = f"slice({both}, -least(size({both}), {length}), {length})"
-        return self._with(name, local, carry, _PIECE, last)
+        return self._with(name, last, local, pieces, f"flatten(collect_list(tail) OVER ({earlier}))")
 
     def run_number(self, name: str, values: Sequence[str]) -> OrderedGroups:
-        """Count from 1 the group's runs of consecutive rows with equal values, nulls being equal."""
+        """Count from 1 the group's runs of consecutive rows with equal values, nulls included."""
         value = struct_of(values)
-        pieces = (
-            _with_local_run(self._edge_rows, value)
-            .groupBy(*_PIECE)
-            .agg(
-                *exprs(
-                    "max(_local) AS runs",
-                    f"min_by({value}, _place) AS opening",
-                    f"max_by({value}, _place) AS closing",
-                )
-            )
-            .selectExpr("*", f"int(opening <=> lag(closing) OVER ({_across_slices()})) AS continues")
-        )
-        carry = pieces.selectExpr(
-            *_PIECE,
-            f"sum(runs - continues) OVER ({_across_slices()} {_UP_TO_HERE}) - runs AS _carry",
-        )
-        local = _with_local_run(self._rows, value)
-        return self._with(name, local, carry, _PIECE, "coalesce(_carry, 0) + _local")
-
-    def _pieces(self, piece: Sequence[str], *summaries: str) -> DataFrame:
-        return self._edge_rows.groupBy(*piece).agg(*exprs(*summaries))
+        pieces = self._pieces(
+            self._with_local_run(self._edge_rows, value),
+            "max(_local) AS runs",
+            f"min_by({value}, _place) AS opening",
+            f"max_by({value}, _place) AS closing",
+        ).selectExpr("*", f"opening <=> lag(closing) OVER ({self._across_slices()}) AS continues")
+        carry = f"sum(runs - int(continues)) OVER ({self._across_slices()} {_UP_TO_HERE}) - runs"
+        local = self._with_local_run(self._rows, value)
+        return self._with(name, "coalesce(_carry, 0) + _local", local, pieces, carry)
+
+    def _pieces(self, rows: DataFrame, *summaries: str, per: Sequence[str] = ()) -> DataFrame:
+        """Summarize the piece that each slice holds of each group."""
+        return rows.groupBy(*self._group, "_slice", *per).agg(*exprs(*summaries))
 
     def _with(
-        self, name: str, rows: DataFrame, carry: DataFrame, piece: Sequence[str], value: str
+        self,
+        name: str,
+        value: str,
+        rows: DataFrame,
+        pieces: DataFrame,
+        carry: str,
+        per: Sequence[str] = (),
     ) -> OrderedGroups:
+        """Add a column, which may use ``_carry``: what the earlier pieces hand on to the row's."""
+        piece = (*self._group, "_slice", *per)
+        carried = pieces.selectExpr(*piece, f"{carry} AS _carry").where("_carry IS NOT NULL")
         # Only groups that touch a cut have a carry, so the number of slices bounds its size.
-        joined = lookup(rows, F.broadcast(carry.where("_carry IS NOT NULL")), piece, "left")
-        return replace(
-            self, _rows=joined.selectExpr("*", f"{value} AS {name}").drop("_carry", "_local")
+        joined = lookup(rows, F.broadcast(carried), piece, "left")
+        added = joined.selectExpr("*", f"{value} AS {name}").drop("_carry", "_local")
+        return replace(self, _rows=added)
+
+    def _with_local_run(self, rows: DataFrame, value: str) -> DataFrame:
+        starts = f"int(NOT ({value} <=> lag({value}) OVER ({self._within_slice()})))"
+        return (
+            rows.selectExpr("*", f"{starts} AS _starts")
+            .selectExpr("*", f"sum(_starts) OVER ({self._within_slice()} {_UP_TO_HERE}) AS _local")
+            .drop("_starts")
         )
 
+    def _within_slice(self, per: Sequence[str] = ()) -> str:
+        return f"PARTITION BY {', '.join([*self._group, '_slice', *per])} ORDER BY _place"
 
-def _rows_of_edge_groups(sliced: DataFrame) -> DataFrame:
-    """The rows of each slice's first and last group: no other can go on in another slice."""
-    edges = (
-        sliced.groupBy("_slice")
-        .agg(F.expr("array(min(_group), max(_group)) AS groups"))
-        .selectExpr("_slice", "explode(groups) AS _group")
-    )
-    return sliced.join(F.broadcast(edges), list(_PIECE), "left_semi")
-
-
-def _with_local_run(rows: DataFrame, value: str) -> DataFrame:
-    starts = f"int(NOT ({value} <=> lag({value}) OVER ({_within_slice()})))"
-    return (
-        rows.selectExpr("*", f"{starts} AS _starts")
-        .selectExpr("*", f"sum(_starts) OVER ({_within_slice()} {_UP_TO_HERE}) AS _local")
-        .drop("_starts")
-    )
+    def _across_slices(self, per: Sequence[str] = ()) -> str:
+        return f"PARTITION BY {', '.join([*self._group, *per])} ORDER BY _slice"
 
 
-def _within_slice(per: Sequence[str] = ()) -> str:
-    return f"PARTITION BY {', '.join([*_PIECE, *per])} ORDER BY _place"
-
-
-def _across_slices(per: Sequence[str] = ()) -> str:
-    return f"PARTITION BY {', '.join(['_group', *per])} ORDER BY _slice"
+def _rows_of_edge_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group: no other can go on in another slice."""
+    ends = [[f"{pick}({column}, _place)" for column in group] for pick in ("min_by", "max_by")]
+    edges = sliced.groupBy("_slice").agg(F.expr(stacked(group, ends)))
+    # There are two edges to a slice.
+    return lookup(sliced, F.broadcast(edges), [*group, "_slice"], "left_semi")

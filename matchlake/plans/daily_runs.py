@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.ingest.collector import completed_fixtures, listed_as_finished
 from matchlake.loading.loads import Load, opened_loads
-from matchlake.operators.keyed import lookup
+from matchlake.operators.keyed import without_keys_of
 from matchlake.operators.ordered import in_order
 from matchlake.plans.refresh import Published, begin_refresh, publish
 from matchlake.sources.store import Store
@@ -29,14 +29,18 @@ def run_log(store: Store) -> Table:
     return store.state("run_log", RUN_LOG_SCHEMA)
 
 
+def unlogged_loads(store: Store) -> list[Load]:
+    """The loads of starts that died before they had written the run log."""
+    return opened_loads(store, _TAG_PREFIX, but=run_log(store).tags())
+
+
 def handle_new_runs(store: Store, responses: DataFrame) -> Published | None:
     """Take in the runs not yet handled and publish the marts. With nothing new, do nothing."""
-    log = run_log(store)
     published = None
-    for load in opened_loads(store, _TAG_PREFIX, but=log.tags()):
+    for load in unlogged_loads(store):
         published = _complete(load)
 
-    last_handled = log.read().agg(F.max("run_id")).first()[0]
+    last_handled = run_log(store).read().agg(F.max("run_id")).first()[0]
     if last_handled is not None:
         responses = responses.where(f"run_id > {last_handled}")
     last_landed = responses.agg(F.max("run_id")).first()[0]
@@ -59,12 +63,13 @@ def _log_entries(load: Load) -> DataFrame:
     flagged = load.flagged_matches().selectExpr("fixture_id", "batch_id AS flagged_by")
     complete = completed_fixtures(load.store.matches.read())
     complete_before = complete.join(flagged, "fixture_id", "left_anti")
+    listed = listed_as_finished(load.batches.fixtures).select("batch_id", "fixture_id").distinct()
+    open_at_start = without_keys_of(listed, complete_before, ["fixture_id"])
     pending = (
-        lookup(listed_as_finished(load.batches.fixtures), complete_before, ["fixture_id"], "anti")
-        .join(flagged, "fixture_id", "left")
+        open_at_start.join(flagged, "fixture_id", "left")
         .where("flagged_by IS NULL OR flagged_by >= batch_id")
         .groupBy("batch_id")
-        .agg(F.expr("count(DISTINCT fixture_id) AS fixtures_pending"))
+        .agg(F.expr("count(*) AS fixtures_pending"))
     )
     return (
         in_order(load.outcome().join(pending, "batch_id", "left"), [], ["batch_id"])

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import stacked
 from matchlake.functions.names import folded_name
+from matchlake.marts.summary import summarize_totals, team_totals
 from matchlake.operators.components import connected_components
 from matchlake.operators.conform import conform_fixtures
-from matchlake.operators.keyed import first_per_key, lookup, union_all
+from matchlake.operators.keyed import concerned_by, first_per_key, lookup, union_all, with_keys_of
 from matchlake.quality.reconciliation import known_names
 from matchlake.schemas import SIDES, TEAM_NAME_LIMIT
-from matchlake.sources.scratch import materialize, materialize_measured
+from matchlake.sources.scratch import materialize
 
 
 def resolve_clubs(teams: DataFrame, matches: DataFrame, fixture_records: DataFrame) -> DataFrame:
@@ -31,12 +32,7 @@ def resolve_clubs(teams: DataFrame, matches: DataFrame, fixture_records: DataFra
     names = materialize(known_names(fixture_records, teams))
     spellings = materialize(_shared_spellings(names))
     bookings = materialize(
-        lookup(
-            _bookings(matches, fixture_records),
-            spellings.select("team_id").distinct(),
-            ["team_id"],
-            "left_semi",
-        ).distinct()
+        concerned_by(_bookings(matches, fixture_records), spellings, ["team_id"]).distinct()
     )
     ids = materialize(_with_seniority(names, bookings))
     candidates = spellings.join(ids.select("team_id", "seniority"), "team_id")
@@ -71,6 +67,13 @@ def under_club_ids(rows: DataFrame, clubs: DataFrame, *id_columns: str) -> DataF
     return rows.selectExpr(*columns)
 
 
+def club_summary_mart(clubs: DataFrame, team_stats: DataFrame) -> DataFrame:
+    """The team mart with one row per club."""
+    names = clubs.where("club_id = team_id").selectExpr("team_id", "club_name AS team_name")
+    totals = under_club_ids(team_totals(team_stats), clubs, "team_id")
+    return summarize_totals(totals, names).withColumnRenamed("team_name", "club_name")
+
+
 def as_club_records(fixture_records: DataFrame, clubs: DataFrame) -> DataFrame:
     """Give both sides of fixture records their club's id and name, so that no name conflicts."""
     records = fixture_records
@@ -88,13 +91,11 @@ def as_club_records(fixture_records: DataFrame, clubs: DataFrame) -> DataFrame:
 
 def _shared_spellings(names: DataFrame) -> DataFrame:
     """The ids and folded names of the teams whose folded name another id has too."""
-    folded = (
-        names.select("team_id", folded_name("team_name").alias("spelling"))
-        .distinct()
-        .where("spelling <> ''")
+    folded = materialize(
+        names.select("team_id", folded_name("team_name").alias("spelling")).distinct()
     )
-    shared = folded.groupBy("spelling").count().where("count > 1")
-    return lookup(folded, shared, ["spelling"], "left_semi")
+    shared = folded.groupBy("spelling").count().where("count > 1 AND spelling <> ''")
+    return with_keys_of(folded, shared, ["spelling"])
 
 
 def _bookings(matches: DataFrame, fixture_records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.marts.build import build_models
 from matchlake.operators.keyed import union_all
 from matchlake.quality import inputs, reconciliation
-from matchlake.quality.clubs import resolve_clubs
+from matchlake.quality.clubs import club_summary_mart, resolve_clubs
 from matchlake.quality.models import check_models
 from matchlake.sources.dataset import Dataset
 from matchlake.sources.store import Store
@@ -71,3 +71,9 @@ def resolve_duplicate_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which team ids are one club, and give each club one id and a name of its own."""
     data = Dataset(spark, data_dir)
     return resolve_clubs(data.teams, data.matches, data.fixture_records)
+
+
+def club_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the team mart per club, with the statistics of all a club's ids pooled."""
+    clubs = resolve_duplicate_teams(spark, data_dir)
+    return club_summary_mart(clubs, Dataset(spark, data_dir).team_stats)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.operators.keyed import last_per_key, union_all, without_keys_of
 from matchlake.sources.folders import FINISHED_MARKER, Folder
 
+MERGES_PER_COMPACTION = 30
+
 _ORIGIN, _REPLACE, _APPEND, _MERGE = "origin", "replace", "append", "merge"
 _ORIGIN_FILE = "_origin"
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
@@ -109,6 +111,11 @@ class Table:
         if len(self._current_writes()) > 1:
             self.replace(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact once so many merges have piled up that they slow every read."""
+        if sum(write.kind == _MERGE for write in self._current_writes()) >= MERGES_PER_COMPACTION:
+            self.compact()
+
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for a retention policy to act on."""
         current = self._current_writes()

@@ -8,8 +8,9 @@ from matchlake.loading.merges import SOURCE_ORDER
 from matchlake.marts.incremental import update_summary
 from matchlake.marts.staging import join_sides
 from matchlake.monitoring.calls import calls_by_hour
+from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.conform import conform_metrics
-from matchlake.operators.keyed import first_unseen, union_all
+from matchlake.operators.keyed import concerned_by, first_unseen, union_all, without_keys_of
 from matchlake.schemas import FINISHED, SIDE_KEY
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
@@ -98,13 +99,19 @@ def emit_complete_matches(store: Store, fixture_records: DataFrame, stat_records
         record = ("record_id", "fixture_id")
         new_results = arrived.where("team_id IS NULL").selectExpr(*record, *_RESULT)
         new_sides = arrived.where("team_id IS NOT NULL").selectExpr(*record, *_SIDE)
-        touched = union_all([remember(results, new_results, tag), remember(sides, new_sides, tag)])
-        waiting = (
-            results.read()
-            .join(touched, "fixture_id", "left_semi")
-            .join(emitted.read(), "fixture_id", "left_anti")
+        touched = union_all(
+            side_by_side(
+                store.spark,
+                lambda: remember(results, new_results, tag),
+                lambda: remember(sides, new_sides, tag),
+            )
+        )
+        of_results, of_sides, done = (
+            concerned_by(table.read(), touched, ["fixture_id"])
+            for table in (results, sides, emitted)
         )
-        emitted.append(join_sides(waiting, sides.read(), SIDE_KEY), tag)
+        waiting = without_keys_of(of_results, done, ["fixture_id"])
+        emitted.append(join_sides(waiting, of_sides, SIDE_KEY), tag)
 
     finished = fixture_records.where(f"status = '{FINISHED}'")
     of_teams = stat_records.where("team_id IS NOT NULL")
@@ -126,5 +133,6 @@ def _merge_updates(aggregate: DataFrame, store: Store, job: str, table: Table) -
             materialize(changed)
         else:
             table.merge(changed, tag)
+        table.compact_if_due()
 
     drain(aggregate, store, job, handle, "update")

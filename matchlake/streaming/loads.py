@@ -2,18 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from matchlake.ingest.collector import LANDING_ORDER, completed_fixtures, find_pending, first_answers
+from matchlake.ingest.collector import (
+    LANDING_ORDER,
+    completed_fixtures,
+    first_answers,
+    listed_as_finished,
+)
 from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report_responses
-from matchlake.ingest.responses import conform_json_metrics, flatten_listings, flatten_statistics
+from matchlake.ingest.responses import flatten_listings, flatten_statistics
 from matchlake.loading.batches import Batches
 from matchlake.loading.inserts import load_fixture_records, load_stat_records
 from matchlake.loading.loads import load_batches
 from matchlake.operators.concurrency import side_by_side
-from matchlake.operators.keyed import union_all
+from matchlake.operators.conform import conform_metrics
+from matchlake.operators.keyed import concerned_by, union_all, unseen_keys, with_keys_of
 from matchlake.schemas import TYPED_METRICS
 from matchlake.sources.store import Store
+from matchlake.sources.tables import Table
 from matchlake.streaming.inbox import drain
 
+_FIXTURE = ["fixture_id"]
 _ANSWERS_SCHEMA = (
     f"fixture_id bigint, team_id bigint, response_id bigint, pos int, {TYPED_METRICS}, "
     "has_unfit boolean"
@@ -49,18 +57,17 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
 
     def remember_pending(arrived: DataFrame, tag: str) -> DataFrame:
         listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
-        found = find_pending(listed, store.matches.read())
-        return pending.append(found.join(pending.read(), "fixture_id", "left_anti"), tag)
+        return pending.append(still_open(listed_as_finished(listed), pending), tag)
 
     def remember_answers(arrived: DataFrame, tag: str) -> DataFrame:
-        typed = conform_json_metrics(flatten_statistics(arrived))
-        unanswered = (
-            report_responses(typed, store.reports, UNUSABLE_STATISTICS, tag)
-            .where("fixture_id IS NOT NULL")
-            .join(completed_fixtures(store.matches.read()), "fixture_id", "left_anti")
-            .join(answers.read(), "fixture_id", "left_anti")
-        )
-        return answers.append(first_answers(unanswered, ["fixture_id"]), tag)
+        typed = conform_metrics(flatten_statistics(arrived))
+        records = report_responses(typed, store.reports, UNUSABLE_STATISTICS, tag)
+        return answers.append(first_answers(records, _FIXTURE, still_open(records, answers)), tag)
+
+    def still_open(rows: DataFrame, remembered: Table) -> DataFrame:
+        """The fixtures of the rows that are neither complete nor remembered already."""
+        settled = union_all([completed_fixtures(store.matches.read()), remembered.read()])
+        return unseen_keys(rows.where("fixture_id IS NOT NULL"), settled, _FIXTURE)
 
     def handle(arrived: DataFrame, tag: str) -> None:
         news = side_by_side(
@@ -68,9 +75,9 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
             lambda: remember_pending(arrived, tag),
             lambda: remember_answers(arrived, tag),
         )
-        touched = union_all(rows.select("fixture_id") for rows in news)
-        due = pending.read().join(touched, "fixture_id", "left_semi")
-        ready = answers.read().join(due, "fixture_id", "left_semi")
+        touched = union_all(rows.select(_FIXTURE) for rows in news)
+        waiting, due = (concerned_by(table.read(), touched, _FIXTURE) for table in (answers, pending))
+        ready = with_keys_of(waiting, due, _FIXTURE)
         load_stat_records(store, ready, LANDING_ORDER, tag)
 
     drain(responses, store, "stats", handle)

@@ -65,7 +65,7 @@ class _Maker:
         return self.pick(UNFIT_VALUES if self.chance(faults) else FIT_VALUES)
 
     def teams(self) -> list[dict]:
-        return [{"team_id": WIDE + n, "team_name": name} for n, name in enumerate(NAMES)]
+        return [{"team_id": WIDE + n, "team_name": name} for n, name in enumerate(NAMES + NAMES[1:2])]
 
     def match(self, fixture_id: int) -> dict:
         kickoff = self.moment() - timedelta(days=30 * self.roll(3))

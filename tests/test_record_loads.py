@@ -113,7 +113,7 @@ def test_corrections_never_erase_a_value(spark, store):
 
 
 def test_a_repeated_summary_update_counts_once(spark, store):
-    incremental.update_summary(store, store.team_stats.read())
+    incremental.rebuild_summary(store)
     added = inserts.load_stat_records(store, conform_metrics(sides(spark, (10, 1, "3"), (10, 2, "1"))))
     incremental.update_summary(store, added)
     rebuilt = summary_mart(store.teams.read(), store.team_stats.read())
