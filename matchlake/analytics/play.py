@@ -93,5 +93,6 @@ def correlations(matches: DataFrame, team_stats: DataFrame) -> DataFrame:
     return (
         matches.sparkSession.sql(f"SELECT {names}")
         .join(measured, ["a", "b"], "left")
-        .selectExpr("metric_a", "metric_b", "zeroifnull(observations) AS observations", "correlation")
+        .select("metric_a", "metric_b", "observations", "correlation")
+        .fillna({"observations": 0})
     )

@@ -37,10 +37,11 @@ def percentiles(summary: DataFrame) -> DataFrame:
     values = materialize(summary).selectExpr("team_name", metric_rows(COMPARED_AVERAGES))
     key = ("metric", "value")
     at_or_below = "sum(count) OVER (PARTITION BY metric ORDER BY value)"
+    known = "sum(count) OVER (PARTITION BY metric)"
     scale = (
         values.where("value IS NOT NULL")
         .groupBy(*key)
         .count()
-        .selectExpr(*key, f"100 * {at_or_below} / sum(count) OVER (PARTITION BY metric) AS percentile")
+        .selectExpr(*key, f"100 * {at_or_below} / {known} AS percentile")
     )
     return lookup(values, scale, key, "left")

@@ -95,7 +95,7 @@ def form(matches: DataFrame, team_stats: DataFrame, last: int = 5) -> DataFrame:
 
 
 def streaks(matches: DataFrame) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs of dated results, and its current one."""
+    """Each team's longest winning, unbeaten and losing runs of dated results, and its last one."""
     sides = result_sides(matches.where("kickoff IS NOT NULL")).selectExpr(
         "team_id", *_PLAYING_ORDER, "outcome", "outcome = 'L' AS beaten"
     )

@@ -1,7 +1,6 @@
 """How the stored metrics are spread, and which values lie far outside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs, metric_rows, quoted, stacked
 from matchlake.schemas import METRIC_NAMES, SIDE_KEY

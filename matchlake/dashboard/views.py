@@ -100,7 +100,10 @@ def answer_match_requests(requests: DataFrame, details: DataFrame) -> DataFrame:
     """Answer each match selection with its captions and both sides' charted metrics."""
     values = stacked(
         ("metric", "home_value", "away_value"),
-        [(quoted(name), f"double(home_{name})", f"double(away_{name})") for name in CHARTED_METRICS],
+        [
+            (quoted(name), f"double(home_{name})", f"double(away_{name})")
+            for name in CHARTED_METRICS
+        ],
     )
     return (
         selections(requests, "match", "fixture_id")

@@ -13,8 +13,8 @@ _STRICT = (
 def whole_document(text: str, schema: str) -> str:
     """The text parsed as ``schema``, or null unless it is exactly one complete value of that shape.
 
-    ``from_json`` alone stops after the first value and keeps what it could read of a cut one. Inside
-    an envelope, both faults keep the parser from reaching the closing field cleanly.
+    ``from_json`` alone stops after the first value and keeps what it could read of a cut one.
+    Inside an envelope, both faults keep the parser from reaching the closing field cleanly.
     """
     envelope = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
     envelope_schema = f"found array<{schema}>, closed boolean, failure string"

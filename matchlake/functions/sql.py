@@ -1,4 +1,4 @@
-"""The typing and rounding rules in DuckDB SQL, for the statements that tests compare queries with."""
+"""The typing and rounding rules in DuckDB SQL, for the statements that queries are tested with."""
 
 from matchlake.schemas import METRIC_NAMES, METRICS, PERCENTAGE
 

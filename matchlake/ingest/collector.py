@@ -54,7 +54,7 @@ def find_pending(listings: DataFrame, matches: DataFrame) -> DataFrame:
 def first_answers(
     team_records: DataFrame, key: Sequence[str], wanted: DataFrame | None = None
 ) -> DataFrame:
-    """The team records of each key's first response that has any; only of ``wanted`` keys if given."""
+    """The team records of each key's first response that has any, or of each ``wanted`` key's."""
     first = team_records.groupBy(*key).agg(F.expr("min(response_id) AS response_id"))
     if wanted is not None:
         first = first.join(wanted, list(key), "left_semi")

@@ -34,12 +34,12 @@ _PLACE = "if(element IS NULL, NULL, place) AS pos"
 
 
 def parse_bodies(responses: DataFrame, element_schema: str) -> DataFrame:
-    """Add ``elements`` and ``error_code``. Bodies are parsed once, and only if the status is 200."""
+    """Add ``elements`` and ``error_code``. A body is parsed only if its status is 200."""
     as_declared = whole_document("body", f"struct<response: array<{element_schema}>>")
     # A complete object is usable whatever it says, so a body of another shape gets a second look.
     entry_by_entry = (
-        f"CASE WHEN {whole_document('body', _ANY_OBJECT)} IS NOT NULL THEN named_struct('response', "
-        "transform(from_json(body, 'response array<string>').response, entry -> "
+        f"CASE WHEN {whole_document('body', _ANY_OBJECT)} IS NOT NULL THEN named_struct("
+        "'response', transform(from_json(body, 'response array<string>').response, entry -> "
         f"if(startswith(entry, '{{'), from_json(entry, '{element_schema}'), NULL))) END"
     )
     payload = f"CASE WHEN http_status = 200 THEN coalesce({as_declared}, {entry_by_entry}) END"
@@ -116,8 +116,8 @@ def flatten_statistics(responses: DataFrame) -> DataFrame:
     return teams.selectExpr(
         "* EXCEPT (labels, figures)",
         *(
-            f"get(figures, int(array_position(labels, {quoted(metric.label)})) - 1) AS {metric.name}"
-            for metric in METRICS
+            f"get(figures, int(array_position(labels, {quoted(label)})) - 1) AS {name}"
+            for name, label, _, _ in METRICS
         ),
     )
 
@@ -129,7 +129,7 @@ def fixture_statistics(responses: DataFrame, fixture_id: int) -> DataFrame:
 
 
 def label_pairs(responses: DataFrame) -> DataFrame:
-    """One row per label and raw value. A team without any keeps one row with a null ``stat_pos``."""
+    """One row per label and raw value. A team without any keeps a row with a null ``stat_pos``."""
     metric_of_label = " ".join(f"WHEN {quoted(m.label)} THEN '{m.name}'" for m in METRICS)
     return (
         records_of(_team_elements(responses))

@@ -182,11 +182,13 @@ WITH usable AS (
     FROM {PARSED_RESPONSES} WHERE elements IS NOT NULL
 ),
 marked AS (
-    SELECT *, body IS DISTINCT FROM lag(body) OVER (PARTITION BY request ORDER BY response_id) AS kept
+    SELECT *, body IS DISTINCT FROM lag(body) OVER (PARTITION BY request ORDER BY response_id)
+              AS kept
     FROM usable
 ),
 assigned AS (
-    SELECT *, max(response_id) FILTER (kept) OVER (PARTITION BY request ORDER BY response_id) AS head
+    SELECT *, max(response_id) FILTER (kept) OVER (PARTITION BY request ORDER BY response_id)
+              AS head
     FROM marked
 )
 SELECT head AS response_id, endpoint, count(*) AS copies,

@@ -74,7 +74,7 @@ def with_new_stat_ids(store: Store, rows: DataFrame, order: Sequence[str]) -> Da
 
 
 def newly_flagged(matches: DataFrame, with_stats: DataFrame) -> DataFrame:
-    """Of the fixtures in ``with_stats``, one row each, the unflagged matches with their flag set."""
+    """The unflagged matches among ``with_stats``, which holds each once, with their flag set."""
     unflagged = matches.where("NOT has_stats").join(with_stats, "fixture_id")
     return unflagged.withColumn("has_stats", F.lit(True))
 

@@ -19,7 +19,7 @@ _MATCH = ("fixture_id", *MATCH_VALUES, "has_stats")
 
 
 def conform_fixture_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each offered fixture record in the store's types, and whether the store would take it."""
+    """Show each offered fixture record in the store's types, and whether any value is unfit."""
     typed = conform_fixtures(Dataset(spark, data_dir).fixture_records)
     return typed.selectExpr("record_id", *FIXTURE_NAMES, "has_unfit").distinct()
 

@@ -38,7 +38,7 @@ _OUTCOME = "if(home_goals > away_goals, 0, if(home_goals = away_goals, 1, 2))"
 def forecast_latest_season(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> DataFrame:
     """Forecast every fixture of the latest season from the earlier seasons alone.
 
-    The model and its held-out log loss, beside that of the training shares, are saved in a new folder.
+    The model is saved in a new folder, with its held-out log loss and that of the training shares.
     """
     earlier, latest = split_at_latest_season(matches, matches)
     fit_forecast(earlier, team_stats, folder)
@@ -133,7 +133,7 @@ def _team_records(leads: DataFrame) -> DataFrame:
 
 
 def _edge(name: str, left_out: str = "double(NULL)") -> str:
-    """The home team's usual lead less the away team's, without one match that the home team led so."""
+    """The home team's usual lead less the away team's. ``left_out`` is a home lead to discount."""
 
     def usual_lead(side: str, sign: str) -> str:
         total = f"zeroifnull({side}_sum_{name}) {sign} zeroifnull({left_out})"

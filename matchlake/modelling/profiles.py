@@ -36,7 +36,9 @@ def standardized(summary: DataFrame, averages: Sequence[str]) -> DataFrame:
         **{name: f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in averages},
     )
     scores = (
-        f"({name} - {real(spread['mean_' + name])}) / {real(spread[name])}" if spread[name] else "0D"
+        f"({name} - {real(spread['mean_' + name])}) / {real(spread[name])}"
+        if spread[name]
+        else "0D"
         for name in averages
     )
     return complete.selectExpr("*", f"array({', '.join(scores)}) AS point")
@@ -54,8 +56,7 @@ def playing_styles(summary: DataFrame, styles: int = STYLES) -> Styles:
     """Sort teams into styles by k-means on their six averages, numbered by rising possession."""
     teams = standardized(summary, AVERAGES)
     centres = sorted(_centres(teams, styles)) or [[0.0] * len(AVERAGES)]
-    distances = ", ".join(_distance(list(map(real, centre))) for centre in centres)
-    assigned = teams.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+    assigned = teams.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(
         "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) - 1 AS style"
     )
     axes = range(len(AVERAGES))
@@ -74,7 +75,10 @@ def playing_styles(summary: DataFrame, styles: int = STYLES) -> Styles:
 
 
 def _centres(teams: DataFrame, styles: int) -> list[list[float]]:
-    """The centres of the tightest of a few k-means runs. Equal teams are one weighted point."""
+    """The centres of the tightest of a few k-means runs. Equal teams are one weighted point.
+
+    A style that the run leaves empty goes to the team that is farthest from all centres.
+    """
     places, measured = materialize_measured(teams.groupBy("point").count(), places="count(*)")
     if measured["places"] <= styles:
         return [row.point for row in places.take(styles)]
@@ -84,7 +88,16 @@ def _centres(teams: DataFrame, styles: int) -> list[list[float]]:
         for seed in _SEEDS
     )
     best = min(runs, key=lambda run: run.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    sizes = best.summary.clusterSizes
+    centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), sizes) if size]
+    while len(centres) < styles:
+        farthest = f"max_by(point, array_min({_distances(centres)}))"
+        centres.append(places.selectExpr(farthest).first()[0])
+    return centres
+
+
+def _distances(centres: Sequence[Sequence[float]]) -> str:
+    return f"array({', '.join(_distance(list(map(real, centre))) for centre in centres)})"
 
 
 def _distance(centre: Sequence[str]) -> str:

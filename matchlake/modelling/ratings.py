@@ -65,8 +65,8 @@ def colley_ratings(matches: DataFrame, relative_error: float = 0.005) -> DataFra
 def elo_by_month(matches: DataFrame) -> DataFrame:
     """Each team's Elo rating at the end of each month in which it played.
 
-    Within a month ratings stand still, and a team then gains by its mean surprise. So a month is one
-    join and one aggregate, however many matches it has.
+    Within a month ratings stand still, and a team then gains by its mean surprise. So a month is
+    one Spark job, however many matches it has.
     """
     meetings, measured = materialize_measured(
         result_sides(matches.where("kickoff IS NOT NULL"))

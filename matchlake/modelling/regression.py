@@ -41,10 +41,13 @@ class LinearModel:
     training_mean: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, inputs: Sequence[str], target: str, prior: float) -> LinearModel:
+    def fit(
+        cls, examples: DataFrame, inputs: Sequence[str], target: str, prior: float
+    ) -> LinearModel:
         """Fit by least squares in two passes. Without examples the model always gives ``prior``."""
         quantiles = (
-            f"percentile_approx(double({name}), array({_LOW}, 0.5, {_HIGH}), 2000)" for name in inputs
+            f"percentile_approx(double({name}), array({_LOW}, 0.5, {_HIGH}), 2000)"
+            for name in inputs
         )
         mean, *found = examples.selectExpr(f"avg(double({target}))", *quantiles).first()
         ranges = {name: bounds for name, bounds in zip(inputs, found) if bounds is not None}

@@ -1,9 +1,9 @@
 """Attack and defence strengths, from a penalized Poisson model of goals.
 
 A side's goals have the mean ``base_rate * attack * the opponent's leakiness``, times
-``home_factor`` at home. Each team's attack and its leakiness are two nodes of a network, whose links
-count the games between them. The logarithms of the strengths are found by Newton's method, and the
-two rates in closed form before each step.
+``home_factor`` at home. Each team's attack and its leakiness are two nodes of a network, whose
+links count the games between them. The logarithms of the strengths are found by Newton's method,
+and the two rates in closed form before each step.
 """
 
 from math import exp
@@ -29,7 +29,11 @@ def poisson_strengths(matches: DataFrame, log_error: float = 0.005) -> DataFrame
     that times ``log_error`` leaves the logarithms about that close to the optimum.
     """
     curvature = 2 * PENALTY
-    totals = ["sum(at_home + away) AS played", "sum(goals) AS goals", "sum(home_goals) AS home_goals"]
+    totals = [
+        "sum(at_home + away) AS played",
+        "sum(goals) AS goals",
+        "sum(home_goals) AS home_goals",
+    ]
     with Network(_scoring_links(matches), ["team_id", "attacks"], totals) as network:
         node = network.nodes.columns
         strengths = network.nodes.selectExpr("*", "0D AS level")

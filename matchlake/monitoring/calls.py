@@ -27,7 +27,8 @@ def calls_by_day(responses: DataFrame) -> DataFrame:
 def calls_by_hour(responses: DataFrame) -> DataFrame:
     """Each endpoint's calls, failures and bytes per clock hour. Works on a stream as well."""
     # date_trunc would go through the session time zone, which lacks an hour every spring.
-    hour_start = "CAST(CAST(fetched_at AS date) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))"
+    midnight = "CAST(CAST(fetched_at AS date) AS timestamp_ntz)"
+    hour_start = f"{midnight} + make_dt_interval(0, hour(fetched_at))"
     return responses.groupBy(F.expr(f"{hour_start} AS hour_start"), "endpoint").agg(
         *exprs(
             "count(*) AS calls",
@@ -39,7 +40,7 @@ def calls_by_hour(responses: DataFrame) -> DataFrame:
 
 
 def attempts_by_fixture(responses: DataFrame) -> DataFrame:
-    """When each fixture's statistics were first asked for and delivered, and the calls around that."""
+    """When each fixture's statistics were first asked for and delivered, and in how many calls."""
     calls = responses.where(f"endpoint = '{STATISTICS_ENDPOINT}' AND fixture_id IS NOT NULL")
     calls = calls.selectExpr("*", "struct(fetched_at, response_id) AS moment")
     deliveries = (

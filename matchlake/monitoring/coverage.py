@@ -22,8 +22,9 @@ def plan_backlog(matches: DataFrame, daily_quota: int = DAILY_QUOTA) -> DataFram
     """
     if daily_quota < 2:
         raise ValueError("the daily quota must allow for a listing and a statistics call")
-    backlog = matches.where(f"status = '{FINISHED}' AND NOT has_stats").select("fixture_id", "kickoff")
-    return with_position(backlog, [F.asc_nulls_last("kickoff"), "fixture_id"]).selectExpr(
+    backlog = matches.where(f"status = '{FINISHED}' AND NOT has_stats")
+    oldest_first = [F.asc_nulls_last("kickoff"), "fixture_id"]
+    return with_position(backlog.select("fixture_id", "kickoff"), oldest_first).selectExpr(
         "fixture_id",
         "kickoff",
         f"(position - 1) DIV {daily_quota - 1} + 1 AS plan_day",
@@ -32,7 +33,7 @@ def plan_backlog(matches: DataFrame, daily_quota: int = DAILY_QUOTA) -> DataFram
 
 
 def stats_coverage(matches: DataFrame, team_stats: DataFrame) -> DataFrame:
-    """Count finished matches by how many sides have statistics, per round, per season and in all."""
+    """Count finished matches by their sides with statistics, per round, per season and in all."""
     covered = team_stats.selectExpr(*SIDE_KEY).distinct().selectExpr("*", "1 AS covered")
     per_round = (
         join_sides(stage_matches(matches), covered, SIDE_KEY, "left")
@@ -52,7 +53,9 @@ def stats_coverage(matches: DataFrame, team_stats: DataFrame) -> DataFrame:
         .rollup("season", "round_label")
         .agg(*exprs(f"{level} AS level", "sum(matches) AS finished", *counts))
         .where("finished > 0 OR level = 'all'")
-        .selectExpr("level", "* EXCEPT (level)", "try_divide(both_sides, finished) AS complete_share")
+        .selectExpr(
+            "level", "* EXCEPT (level)", "try_divide(both_sides, finished) AS complete_share"
+        )
     )
 
 

@@ -31,7 +31,7 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 
 def orphans(rows: DataFrame, columns: Sequence[str], known_ids: DataFrame) -> DataFrame:
-    """The ids in the columns that a one-column frame lacks, with their ``row_count``. Nulls pass."""
+    """The non-null ids in the columns that a one-column frame lacks, with their ``row_count``."""
     ids = stacked(("column_name", "missing_id"), [(quoted(column), column) for column in columns])
     return (
         rows.selectExpr(ids)

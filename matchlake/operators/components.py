@@ -14,7 +14,7 @@ from matchlake.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """For a frame of two id columns, each ``node`` with the lowest id that it is linked to, ``root``.
+    """From pairs of ids, each ``node`` with the lowest id that it is linked to, its ``root``.
 
     Nodes that are linked to no other are left out.
     """

@@ -44,7 +44,7 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
 
 
 def concerned_by(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with an offered key. If little is offered, the table is scanned unshuffled."""
+    """The stored rows with an offered key. If little is offered, the table is not shuffled."""
     return with_keys_of(stored, offered.selectExpr(*key).distinct(), key)
 
 
@@ -75,7 +75,7 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
     values = [column for column in rows.columns if column not in key]
     groups = rows.groupBy(*key)
     if len(order) == 1:
-        # Plain columns allow for hash aggregation and for pruning the unused ones; a struct does not.
+        # Unlike a struct, plain columns allow for hash aggregation and for pruning unused ones.
         return groups.agg(*exprs(*(f"{pick}({name}, {order[0]}) AS {name}" for name in values)))
     chosen = F.expr(f"{pick}({struct_of(values)}, {struct_of(order)}) AS _chosen")
     return groups.agg(chosen).selectExpr(*key, "_chosen.*")

@@ -12,6 +12,8 @@ from matchlake.sources.scratch import materialize, materialize_measured
 LINKS_PER_COPY = 250_000
 MOST_STEPS = 1000
 
+_LEAST_LINKS_PER_PARTITION = 20_000
+
 
 class Network:
     """Weighted links that stay partitioned on the executors while values are sent along them.
@@ -41,12 +43,15 @@ class Network:
         )
         self.link_count = measured["links"]
         hubs = self.nodes.where("copies > 1").selectExpr(*self._as_other, "copies")
+        # Cached partitions are not coalesced adaptively, so a small network asks for few.
+        configured = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(configured, math.ceil(self.link_count / _LEAST_LINKS_PER_PARTITION))
         self._links = (
             written.join(hubs, other_key, "left")
             .selectExpr(
                 "* EXCEPT (copies)", f"pmod(hash({', '.join(key)}), coalesce(copies, 1)) AS copy"
             )
-            .repartition(*self._sender)
+            .repartition(partitions, *self._sender)
             .sortWithinPartitions(*self._sender)
         )
 
@@ -79,11 +84,13 @@ def solve(
     """Improve the ``solution`` column by conjugate gradients, preconditioned with the diagonal.
 
     ``system`` holds the network's nodes with their ``diagonal``, a first ``solution`` and its
-    ``residual``. The entry of two linked nodes is the link's ``weight`` times the ``scale`` of both.
-    The work ends when no residual exceeds the aggregate ``tolerance``, or ``reduction`` times the
-    largest one at the start. A hub may keep a larger residual, since its many neighbours hold it
-    in place; where links weigh about as much as the diagonal exceeds them, all hubs together add
-    at most a quarter to the error.
+    ``residual``. The entry of two linked nodes is the link's ``weight`` times the ``scale`` of
+    both. The work ends when no residual exceeds the aggregate ``tolerance``, or ``reduction`` times
+    the largest one at the start.
+
+    A hub may keep a larger residual, since its many neighbours hold it in place. If every link
+    weighs at least half of what a diagonal entry exceeds its row by, all hubs together add at most
+    a quarter to the error.
 
     The steps are arranged as by Chronopoulos and Gear (1989), so that each is one Spark job, whose
     inner products are observed while its vectors are written.

@@ -26,7 +26,7 @@ _BLOCK = 1_000_000
 
 
 class _Tree(NamedTuple):
-    """The axis and cut of each inner node in heap order: node 1 is the root, 2n and 2n + 1 follow."""
+    """The axis and cut of each inner node. Node 1 is the root; 2n and 2n + 1 are below node n."""
 
     axes: np.ndarray
     cuts: np.ndarray

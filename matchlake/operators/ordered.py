@@ -67,7 +67,8 @@ class OrderedGroups:
             return self.running_total(name, "1")
         before = f"coalesce(sum(size) OVER ({self._across_slices()} {_BEFORE_HERE}), 0)"
         pieces = self._pieces(self._edge_rows, "count(*) AS size", "min(_place) AS first_place")
-        return self._with(name, "_carry + _place + 1", self._rows, pieces, f"{before} - first_place")
+        carry = f"{before} - first_place"
+        return self._with(name, "_carry + _place + 1", self._rows, pieces, carry)
 
     def running_total(self, name: str, value: str, per: Sequence[str] = ()) -> OrderedGroups:
         """Sum a non-null value up to each row, separately for each value of ``per``.
@@ -96,7 +97,8 @@ class OrderedGroups:
         earlier = f"{self._across_slices()} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
         both = "concat(coalesce(_carry, array()), _local)"
         last = f"slice({both}, -least(size({both}), {length}), {length})"
-        return self._with(name, last, local, pieces, f"flatten(collect_list(tail) OVER ({earlier}))")
+        carry = f"flatten(collect_list(tail) OVER ({earlier}))"
+        return self._with(name, last, local, pieces, carry)
 
     def run_number(self, name: str, values: Sequence[str]) -> OrderedGroups:
         """Count from 1 the group's runs of consecutive rows with equal values, nulls included."""

@@ -111,7 +111,8 @@ def _bookings(matches: DataFrame, fixture_records: DataFrame) -> DataFrame:
 
 def _with_seniority(names: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each id with its stored or else first fit name. A lower ``seniority`` is more established."""
-    name_order = ["NOT is_stored", f"length(team_name) > {TEAM_NAME_LIMIT}", "first_seen", "team_name"]
+    overlong = f"length(team_name) > {TEAM_NAME_LIMIT}"
+    name_order = ["NOT is_stored", overlong, "first_seen", "team_name"]
     fixtures = bookings.groupBy("team_id").agg(F.expr("count(DISTINCT fixture_id) AS fixtures"))
     return (
         first_per_key(names, ["team_id"], name_order)
@@ -119,7 +120,7 @@ def _with_seniority(names: DataFrame, bookings: DataFrame) -> DataFrame:
         .selectExpr(
             "team_id",
             "team_name",
-            "struct(NOT is_stored AS is_new, -coalesce(fixtures, 0) AS fewer, team_id) AS seniority",
+            "struct(NOT is_stored AS is_new, -zeroifnull(fixtures) AS fewer, team_id) AS seniority",
         )
     )
 

@@ -39,8 +39,8 @@ def drain(
 ) -> None:
     """Pass all that is new since the job's last start to ``handle``, then stop.
 
-    Spark repeats a micro-batch that it could not confirm. ``handle`` gets a tag that is the same for
-    such a repeat, so the tagged writes of the store take effect exactly once.
+    Spark repeats a micro-batch that it could not confirm. ``handle`` gets a tag that is the same
+    for such a repeat, so the tagged writes of the store take effect exactly once.
     """
     checkpoint = store.folder / "checkpoints" / job
 

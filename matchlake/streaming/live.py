@@ -82,7 +82,9 @@ def update_live_summary(store: Store, stat_records: DataFrame) -> None:
     drain(stat_records, store, "summary", handle)
 
 
-def emit_complete_matches(store: Store, fixture_records: DataFrame, stat_records: DataFrame) -> None:
+def emit_complete_matches(
+    store: Store, fixture_records: DataFrame, stat_records: DataFrame
+) -> None:
     """Append each match once, as soon as its result and both teams' statistics have arrived.
 
     Each fixture's first finished record and each side's first statistics wait in two tables.
@@ -129,7 +131,7 @@ def _merge_updates(aggregate: DataFrame, store: Store, job: str, table: Table) -
 
     def handle(changed: DataFrame, tag: str) -> None:
         if tag in table.tags():
-            # The merge is done, but Spark saves the aggregate's state only if the batch is computed.
+            # The merge is done, but Spark saves the state only of a batch that is computed.
             materialize(changed)
         else:
             table.merge(changed, tag)

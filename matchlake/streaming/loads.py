@@ -76,7 +76,8 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
             lambda: remember_answers(arrived, tag),
         )
         touched = union_all(rows.select(_FIXTURE) for rows in news)
-        waiting, due = (concerned_by(table.read(), touched, _FIXTURE) for table in (answers, pending))
+        waiting = concerned_by(answers.read(), touched, _FIXTURE)
+        due = concerned_by(pending.read(), touched, _FIXTURE)
         ready = with_keys_of(waiting, due, _FIXTURE)
         load_stat_records(store, ready, LANDING_ORDER, tag)
 

@@ -38,7 +38,7 @@ def replay(
     *tables: str,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver the tables in order of their first column, and start the job anew after each delivery."""
+    """Deliver the tables in order of their first column, and start the job after each delivery."""
     inboxes = [Inbox(scratch_folder(data.spark, "inbox"), TABLE_SCHEMAS[name]) for name in tables]
     histories = [data.table(name) for name in tables]
     stretches = [in_deliveries(rows, rows.columns[0], deliveries) for rows in histories]

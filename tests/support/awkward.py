@@ -65,7 +65,8 @@ class _Maker:
         return self.pick(UNFIT_VALUES if self.chance(faults) else FIT_VALUES)
 
     def teams(self) -> list[dict]:
-        return [{"team_id": WIDE + n, "team_name": name} for n, name in enumerate(NAMES + NAMES[1:2])]
+        names = [*NAMES, NAMES[1]]
+        return [{"team_id": WIDE + n, "team_name": name} for n, name in enumerate(names)]
 
     def match(self, fixture_id: int) -> dict:
         kickoff = self.moment() - timedelta(days=30 * self.roll(3))
@@ -108,7 +109,8 @@ class _Maker:
         def side():
             team_id = self.team_id(league)
             if self.chance(0.3):
-                return team_id, self.pick([None, None, f"Shared {league}", f"Shared {league}", "Zeta"])
+                shared = f"Shared {league}"
+                return team_id, self.pick([None, None, shared, shared, "Zeta"])
             return team_id, f"Club {team_id}"
 
         record = fixture(

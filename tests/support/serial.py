@@ -65,7 +65,9 @@ class SerialStore:
         return {
             "raw_teams": list(self.teams.items()),
             "raw_matches": list(self.matches.values()),
-            "raw_team_stats": [{"stat_id": last_id + n, **row} for n, row in enumerate(self.stats, 1)],
+            "raw_team_stats": [
+                {"stat_id": last_id + n, **row} for n, row in enumerate(self.stats, 1)
+            ],
         }
 
     def complete(self) -> set[int]:
@@ -147,7 +149,10 @@ class SerialStore:
             _require(re.fullmatch(r"\d+", key, re.ASCII) and int(key) < 2**63)
             for record in records:
                 pair = fixture_id, team_id = int(key), record.get(TEAM_ID_KEY)
-                typed = {m.name: typed_metric(record.get(m.handoff_key), m.sql_type) for m in METRICS}
+                typed = {
+                    metric.name: typed_metric(record.get(metric.handoff_key), metric.sql_type)
+                    for metric in METRICS
+                }
                 with_stats.add(fixture_id)
                 if pair not in self.pairs and pair not in new:
                     _require(fixture_id in self.matches or fixture_id in matches)

@@ -26,7 +26,8 @@ def test_the_steps_run_one_by_one(run, tmp_path):
     data = write_dataset(tmp_path / "data", api_responses=landed(made))
     files = tmp_path / "handoff"
 
-    assert run("collect", "--responses", f"{data}/api_responses.parquet", "--handoff", files)[0] == 0
+    responses = f"{data}/api_responses.parquet"
+    assert run("collect", "--responses", responses, "--handoff", files)[0] == 0
     assert run("load", "--handoff", files)[0] == 0
     assert "match_details" in run("build")[1]
     assert run("check")[0] == 0

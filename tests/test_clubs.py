@@ -62,7 +62,8 @@ def test_respelled_and_renamed_ids_merge_but_namesakes_stay_apart(clubs):
 
 def test_history_is_pooled_under_the_club(data, clubs):
     pooled = under_club_ids(data.fixture_records, clubs, "home_team_id", "away_team_id")
-    assert sorted(rows_of(pooled, "home_team_id", "away_team_id")) == [(1, 5), (1, 20), (1, 21), (14, 5)]
+    pairs = pooled.select("home_team_id", "away_team_id")
+    assert_same_rows(pairs, [(1, 5), (1, 20), (1, 21), (14, 5)])
 
 
 def test_no_team_is_refused_once_records_name_clubs(data, clubs):
@@ -73,7 +74,8 @@ def test_no_team_is_refused_once_records_name_clubs(data, clubs):
 
 
 def test_no_club_of_the_sample_plays_itself_under_two_ids(spark, medium_data):
-    resolved = rows_of(resolve_duplicate_teams(spark, medium_data), "team_id", "club_id", "club_name")
+    clubs = resolve_duplicate_teams(spark, medium_data)
+    resolved = rows_of(clubs, "team_id", "club_id", "club_name")
     club = {team_id: club_id for team_id, club_id, _ in resolved}
     assert len(club) == len(resolved) > len(set(club.values())) == len({row[2] for row in resolved})
     assert all(club[club_id] == club_id for club_id in club.values())

@@ -40,7 +40,9 @@ def standard_scores(data_dir: str, averages) -> tuple[list[str], np.ndarray]:
 
 def test_forecasts_beat_the_training_shares_on_the_latest_season(spark, medium_data, tmp_path):
     forecasts = rows_of(queries.forecast_outcomes(spark, medium_data, str(tmp_path)))
-    wanted = "SELECT fixture_id FROM raw_matches WHERE season = 2024 AND home_team_id <> away_team_id"
+    wanted = (
+        "SELECT fixture_id FROM raw_matches WHERE season = 2024 AND home_team_id <> away_team_id"
+    )
     assert_same_rows([row[:1] for row in forecasts], run_sql(medium_data, wanted)[1])
     assert all(min(row[1:]) > 0 and sum(row[1:]) == pytest.approx(1) for row in forecasts)
 
@@ -74,7 +76,8 @@ def test_expected_goals_beat_the_training_mean_on_the_latest_season(spark, mediu
 
 def test_the_latest_season_does_not_affect_forecasts(spark, small_data, tmp_path):
     altered = with_other_latest_goals(small_data, tmp_path, keep_stats=False)
-    before, after = (sorted(rows_of(queries.forecast_outcomes(spark, d))) for d in (small_data, altered))
+    before = sorted(rows_of(queries.forecast_outcomes(spark, small_data)))
+    after = sorted(rows_of(queries.forecast_outcomes(spark, altered)))
     assert np.array(after) == pytest.approx(np.array(before), abs=1e-6)
 
 
@@ -101,7 +104,8 @@ def test_possession_is_estimated_well_and_filled_only_where_it_is_null(spark, me
     assert_same_rows([row[:2] for row in filled], stored)
     for _, possession, is_imputed, estimate, value in filled:
         assert 0 <= estimate <= 100
-        assert (is_imputed, value) == ((True, estimate) if possession is None else (False, float(possession)))
+        assert is_imputed == (possession is None)
+        assert value == (estimate if is_imputed else float(possession))
     known, estimates = np.array([(row[1], row[3]) for row in filled if row[1] is not None], float).T
     assert np.sqrt(np.mean((known - estimates) ** 2)) <= 0.6 * known.std()
 
@@ -120,7 +124,8 @@ def test_similar_teams_are_the_nearest_on_scaled_averages(spark, medium_data):
 
 def test_styles_are_tight_and_their_profiles_are_written(spark, medium_data, tmp_path):
     names, points = standard_scores(medium_data, AVERAGES)
-    placed = {row[0]: row[1:] for row in rows_of(queries.team_style_clusters(spark, medium_data, str(tmp_path)))}
+    clustered = queries.team_style_clusters(spark, medium_data, str(tmp_path))
+    placed = {row[0]: row[1:] for row in rows_of(clustered)}
     assert sorted(placed) == sorted(names)
     styles = np.array([placed[name][0] for name in names])
     means = np.array([points[styles == style].mean(axis=0) for style in range(4)])
@@ -137,7 +142,8 @@ def test_styles_are_tight_and_their_profiles_are_written(spark, medium_data, tmp
 def test_every_style_occurs_even_if_most_teams_are_equal(spark, different):
     possessions = [50.0] * 200 + [50.0 + n for n in range(1, different)]
     schema = "team_name string, " + ", ".join(f"{name} double" for name in AVERAGES)
-    summary = frame(spark, schema, [(str(n), value, *[1.0] * 5) for n, value in enumerate(possessions)])
+    teams = [(str(n), value, *[1.0] * 5) for n, value in enumerate(possessions)]
+    summary = frame(spark, schema, teams)
     styles = dict(rows_of(profiles.playing_styles(summary).teams, "team_name", "style"))
     assert len(set(styles.values())) == min(different, 4)
     assert len({styles[str(n)] for n in range(200)}) == 1

@@ -10,14 +10,16 @@ from matchlake.dashboard.queries import match_picker, teams_by_possession
 from matchlake.ingest import queries as ingest
 from matchlake.marts.queries import match_details, match_results, team_summary
 from matchlake.monitoring.queries import daily_call_report, stats_fetch_attempts
-from matchlake.operators.keyed import lookup
+from matchlake.operators.keyed import first_unseen, lookup
 from matchlake.quality.queries import stale_matches
 from tests.support.compare import executed_plan
 
 
 @pytest.fixture(autouse=True)
 def full_plan_text(configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+    )
 
 
 @pytest.fixture
@@ -76,6 +78,13 @@ def test_numbering_needs_no_single_task_and_no_python(spark, small_data, query):
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_small_offer_is_broadcast_to_a_large_table(spark):
+    stored = spark.range(5_000_000)
+    offered = spark.range(4_999_999, 5_000_001).selectExpr("id", "id AS arrival")
+    plan = executed_plan(first_unseen(offered, stored, ["id"], ["arrival"]))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 5000000", plan)
+
+
 @pytest.mark.usefixtures("small_data_counts_as_skewed")
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")

@@ -21,7 +21,11 @@ def store(spark, tmp_path):
     data = write_dataset(
         tmp_path / "data",
         raw_teams=[(1, "Alder"), (2, "Birch")],
-        raw_matches=[stored_match(10, status="NS"), stored_match(11), stored_match(12, season=2022)],
+        raw_matches=[
+            stored_match(10, status="NS"),
+            stored_match(11),
+            stored_match(12, season=2022),
+        ],
         raw_team_stats=[{"stat_id": 40, "fixture_id": 11, "team_id": 1, "corners": 2, "fouls": 9}],
     )
     return Store.copy_of(Dataset(spark, data), str(tmp_path / "store"))
@@ -58,7 +62,8 @@ def test_new_matches_are_stamped_and_stored_ones_never_change(spark, configure,
         spark, fixture(10), fixture(20, kickoff="TBD"), fixture(20, status="NS"), fixture(None)
     )
     inserts.load_fixture_records(store, offered)
-    stored = {row[0]: row[1:] for row in rows_of(store.matches.read(), "fixture_id", "status", "inserted_at")}
+    matches = rows_of(store.matches.read(), "fixture_id", "status", "inserted_at")
+    stored = {row[0]: row[1:] for row in matches}
     assert stored[10] == ("NS", MORNING)
     assert stored[20][0] == "NS"
     assert abs(stored[20][1].replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10)
@@ -70,7 +75,8 @@ def test_new_matches_are_stamped_and_stored_ones_never_change(spark, configure,
 
 
 def test_statistics_are_numbered_on_and_a_null_team_is_stored_once(spark, store):
-    offered = conform_metrics(sides(spark, (11, 1, "5"), (11, None, "6"), (11, 2, "-"), (10, 2, "7")))
+    raw = sides(spark, (11, 1, "5"), (11, None, "6"), (11, 2, "-"), (10, 2, "7"))
+    offered = conform_metrics(raw)
     inserts.load_stat_records(store, offered)
     assert_same_rows(store.reports.read(inserts.STATS_SET_ASIDE), [(3, 11, "unfit_value")])
     assert inserts.load_stat_records(store, offered).isEmpty()
@@ -99,7 +105,9 @@ def test_a_merge_takes_the_newest_record_and_keeps_the_insertion_time(spark, sto
 
 
 def test_corrections_never_erase_a_value(spark, store):
-    offered = sides(spark, (11, 1, "4"), (11, 1, "n/a"), (11, 1, None), (11, 2, None), (11, None, "1"))
+    offered = sides(
+        spark, (11, 1, "4"), (11, 1, "n/a"), (11, 1, None), (11, 2, None), (11, None, "1")
+    )
     merges.merge_stat_records(store, offered)
     assert_same_rows(
         store.reports.read(merges.UNUSED_CORRECTIONS).select("record_id", "reason"),
@@ -114,7 +122,8 @@ def test_corrections_never_erase_a_value(spark, store):
 
 def test_a_repeated_summary_update_counts_once(spark, store):
     incremental.rebuild_summary(store)
-    added = inserts.load_stat_records(store, conform_metrics(sides(spark, (10, 1, "3"), (10, 2, "1"))))
+    offered = conform_metrics(sides(spark, (10, 1, "3"), (10, 2, "1")))
+    added = inserts.load_stat_records(store, offered)
     incremental.update_summary(store, added)
     rebuilt = summary_mart(store.teams.read(), store.team_stats.read())
     assert_same_rows(incremental.update_summary(store, added), rebuilt)
@@ -125,7 +134,8 @@ def test_a_results_update_writes_only_what_changed(spark, store):
     mart.replace(results_mart(store.teams.read(), store.matches.read()))
     files = {file: file.stat().st_mtime_ns for file in Path(mart.folder.path).rglob("*.parquet")}
 
-    changed = merges.merge_fixture_records(store, fixtures(spark, fixture(10), fixture(11, status="ABD")))
+    offered = fixtures(spark, fixture(10), fixture(11, status="ABD"))
+    changed = merges.merge_fixture_records(store, offered)
     changes = incremental.update_results(store, changed)
     assert_same_rows(changes.select("fixture_id", "change"), [(10, "added"), (11, "removed")])
     assert incremental.update_results(store, changed).isEmpty()

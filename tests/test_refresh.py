@@ -20,7 +20,8 @@ def refreshed_serially(data_dir: str, store: SerialStore) -> SerialStore:
 
 
 def test_a_refresh_publishes_the_summary_of_the_loaded_store(spark, small_data, tmp_path):
-    loaded = write_dataset(tmp_path, **refreshed_serially(small_data, SerialStore(small_data)).tables())
+    serial = refreshed_serially(small_data, SerialStore(small_data))
+    loaded = write_dataset(tmp_path, **serial.tables())
     assert_same_rows(queries.daily_refresh(spark, small_data), run_sql(loaded, sql.TEAM_SUMMARY)[1])
 
 

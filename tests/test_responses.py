@@ -36,7 +36,7 @@ def test_each_call_is_classified_alone(spark):
     made = [listing(http_status=status, body=body) for status, body, _, _ in cases]
     classified = responses.classify(calls(spark, *made))
     assert rows_of(classified, "ok", "error_code", "element_count", "body") == [
-        (code is None, code, count, body if code is None else None) for _, body, code, count in cases
+        (code is None, code, count, None if code else body) for _, body, code, count in cases
     ]
 
 
@@ -93,9 +93,12 @@ def test_statistics_take_the_last_value_of_each_exact_label(spark):
         ("total shots", 9),
         ("Offsides", "n/a"),
     ]
-    landing = calls(spark, statistics(5, (1, pairs), (2, [])), statistics(5), statistics(6, (3, [])))
+    landing = calls(
+        spark, statistics(5, (1, pairs), (2, [])), statistics(5), statistics(6, (3, []))
+    )
     known = {"possession": Decimal("58"), "corners": 6}
-    assert rows_of(responses.fixture_statistics(landing, 5), "team_id", *METRIC_NAMES, "has_unfit") == [
+    typed = responses.fixture_statistics(landing, 5)
+    assert rows_of(typed, "team_id", *METRIC_NAMES, "has_unfit") == [
         (1, *map(known.get, METRIC_NAMES), False),
         (2, *[None] * len(METRIC_NAMES), False),
     ]

@@ -2,7 +2,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.marts.build import TEAM_SUMMARY, mart_table
-from matchlake.schemas import FIXTURE_RECORDS, METRIC_NAMES, RESPONSES, SIDE_KEY, STAT_RECORDS, TEAMS
+from matchlake.schemas import (
+    FIXTURE_RECORDS,
+    METRIC_NAMES,
+    RESPONSES,
+    SIDE_KEY,
+    STAT_RECORDS,
+    TEAMS,
+)
 from matchlake.sources.folders import Folder
 from matchlake.sources.store import Store
 from matchlake.sources.tables import Table
@@ -33,7 +40,8 @@ def feed(spark, tmp_path):
     inboxes = {}
 
     def deliver(schema, rows=()):
-        inbox = inboxes.setdefault(schema, Inbox(Folder(spark, tmp_path / f"in{len(inboxes)}"), schema))
+        unused = Folder(spark, tmp_path / f"inbox-{len(inboxes)}")
+        inbox = inboxes.setdefault(schema, Inbox(unused, schema))
         if rows:
             inbox.deliver(frame(spark, schema, rows))
         return inbox.stream()
@@ -70,7 +78,11 @@ def test_streamed_batches_load_as_they_would_one_by_one(spark, small_data):
 
 def test_statistics_wait_for_their_fixture_to_be_listed(store, feed):
     first, second, listed = landed(
-        [statistics(1, (1, [("Fouls", 3)])), statistics(1, (2, [("Fouls", 4)])), listing(fixture(1))]
+        [
+            statistics(1, (1, [("Fouls", 3)])),
+            statistics(1, (2, [("Fouls", 4)])),
+            listing(fixture(1)),
+        ]
     )
     loads.ingest_arriving_stats(store, feed(RESPONSES, [first]))
     assert store.team_stats.read().isEmpty()
@@ -87,7 +99,9 @@ def test_a_start_with_nothing_new_writes_nothing(store, feed):
 
 
 def test_hourly_counts_survive_a_repeated_micro_batch(store, feed, die_after):
-    early, late = landed([listing(body="é"), listing(http_status=429, body=None, fetched_at=MORNING)])
+    early, late = landed(
+        [listing(body="é"), listing(http_status=429, body=None, fetched_at=MORNING)]
+    )
     die_after("merge", live.update_hourly_calls, store, feed(RESPONSES, [early]))
     live.update_hourly_calls(store, feed(RESPONSES, [late]))
     assert rows_of(live.hourly_calls(store).read()) == [(MORNING, "fixtures", 2, 1, 1, 2)]
@@ -107,7 +121,9 @@ def test_the_live_summary_survives_a_repeated_micro_batch(spark, store, feed, di
 
 def test_a_match_is_emitted_once_when_its_last_part_arrives(store, feed, die_after):
     (result,) = arriving([fixture(1)])
-    home, away = arriving({"fixture_id": 1, "team_id": n, "shots_on_target": str(n)} for n in (1, 2))
+    home, away = arriving(
+        {"fixture_id": 1, "team_id": n, "shots_on_target": str(n)} for n in (1, 2)
+    )
     job = live.emit_complete_matches
     die_after("append", job, store, feed(FIXTURE_RECORDS, [result]), feed(STAT_RECORDS, [home]))
     assert live.complete_matches(store).read().isEmpty()

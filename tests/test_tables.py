@@ -37,7 +37,7 @@ def test_a_tagged_write_takes_effect_once(table, rows):
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows((1, "kept")))
     with pytest.raises(Exception, match="task lost"):
-        table.replace(spark.range(1).selectExpr("1 AS id", "string(raise_error('task lost')) AS name"))
+        table.replace(spark.range(1).selectExpr("1 AS id", "string(raise_error('task lost')) name"))
     assert_same_rows(table.read(), [(1, "kept")])
     table.replace(table.read().selectExpr("id + 1 AS id", "name"))
     assert_same_rows(table.read(), [(2, "kept")])
