@@ -127,21 +127,21 @@ def read_stats_files(spark: SparkSession, data_dir: str, folder: str | None = No
 
 def write_fixture_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each batch's fixture records as a hand-off file, and return the files read back."""
-    offered = Dataset(spark, data_dir).fixture_records.drop("fetched_at")
+    offered = Dataset(spark, data_dir).fixture_records
     target = _handoff_folder(spark, folder)
-    target.write({FIXTURES: handoff.fixture_documents(offered.distinct(), ["record_id"], offered)})
+    target.write({FIXTURES: handoff.fixture_documents(_once(offered), ["record_id"], offered)})
     written = records_of(handoff.flatten_fixture_documents(target.read(FIXTURES)))
     return written.selectExpr("batch_id", _POS, *FIXTURE_NAMES)
 
 
 def write_stats_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each batch's team statistics as a hand-off file, and return the files read back."""
-    offered = Dataset(spark, data_dir).stat_records.drop("fetched_at")
-    typed = conform_metrics(offered).drop("has_unfit").distinct()
+    offered = Dataset(spark, data_dir).stat_records
+    typed = conform_metrics(_once(offered))
     target = _handoff_folder(spark, folder)
     target.write({STATS: handoff.stats_documents(typed, ["record_id"], offered)})
     written = records_of(handoff.flatten_stats_documents(target.read(STATS)))
-    return written.selectExpr("batch_id", "fixture_id", _POS, *_TEAM_RECORD)
+    return written.selectExpr("batch_id", "bigint(fixture_key) AS fixture_id", _POS, *_TEAM_RECORD)
 
 
 def compact_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -151,6 +151,11 @@ def compact_responses(spark: SparkSession, data_dir: str, folder: str | None = N
     return kept.selectExpr("response_id", "endpoint", "copies", "last_response_id")
 
 
+def _once(records: DataFrame) -> DataFrame:
+    """Each record once, however often it was delivered."""
+    return records.dropDuplicates(["batch_id", "record_id"])
+
+
 def _handoff_folder(spark: SparkSession, path: str | None) -> HandoffFolder:
     return HandoffFolder(output_folder(spark, path, "handoff"))
 

@@ -4,7 +4,7 @@ import pytest
 
 from matchlake.loading.inserts import REFUSED_TEAMS, load_team_offers
 from matchlake.quality.clubs import as_club_records, under_club_ids
-from matchlake.quality.queries import resolve_duplicate_teams
+from matchlake.quality.queries import club_summary, resolve_duplicate_teams
 from matchlake.sources.dataset import Dataset
 from matchlake.sources.store import Store
 from tests.support.compare import assert_same_rows, rows_of
@@ -25,6 +25,10 @@ def data(spark, tmp_path_factory):
             stored_match(2, 2, 5, kickoff=datetime(2025, 2, 1)),
             stored_match(3, 4, 6, kickoff=datetime(2025, 3, 4, 15)),
         ],
+        raw_team_stats=[
+            {"stat_id": n, "team_id": team_id, "corners": n}
+            for n, team_id in enumerate([1, 11, 12, 2, 3, 99, None])
+        ],
         fixture_records=arriving(
             [
                 on_day(1, (11, "ａlder  town"), (5, "⚽")),
@@ -66,6 +70,14 @@ def test_history_is_pooled_under_the_club(data, clubs):
     assert_same_rows(pairs, [(1, 5), (1, 20), (1, 21), (14, 5)])
 
 
+def test_the_club_summary_counts_all_ids_of_a_club(spark, data):
+    summary = club_summary(spark, data.data_dir)
+    assert_same_rows(
+        summary.select("club_name", "matches_with_stats", "avg_corners"),
+        [("Ålder Town", 3, 1.0), ("Birch", 1, 3.0), ("BIRCH", 1, 4.0)],
+    )
+
+
 def test_no_team_is_refused_once_records_name_clubs(data, clubs):
     store = Store.copy_of(data)
     added = load_team_offers(store, as_club_records(data.fixture_records, clubs))
