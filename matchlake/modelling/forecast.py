@@ -13,7 +13,9 @@ from matchlake.analytics.results import results
 from matchlake.functions.expressions import exprs, real, stacked
 from matchlake.marts.staging import join_sides, side_stats
 from matchlake.modelling.saved import (
+    latest_version,
     load_parameters,
+    new_version,
     report_evaluation,
     save_parameters,
     split_at_latest_season,
@@ -38,14 +40,15 @@ _OUTCOME = "if(home_goals > away_goals, 0, if(home_goals = away_goals, 1, 2))"
 def forecast_latest_season(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> DataFrame:
     """Forecast every fixture of the latest season from the earlier seasons alone.
 
-    The model is saved in a new folder, with its held-out log loss and that of the training shares.
+    The model is saved in the folder, with its held-out log loss and that of the training shares.
     """
     earlier, latest = split_at_latest_season(matches, matches)
     fit_forecast(earlier, team_stats, folder)
     forecasts = materialize(forecast(latest.where("home_team_id <> away_team_id"), folder))
-    shares = ", ".join(map(real, load_parameters(folder)["shares"]))
+    version = latest_version(folder)
+    shares = ", ".join(map(real, load_parameters(version)["shares"]))
     report_evaluation(
-        folder,
+        version,
         results(forecasts),
         log_loss=f"-avg(ln(array({', '.join(OUTCOMES)})[{_OUTCOME}]))",
         baseline_log_loss=f"-avg(ln(array({shares})[{_OUTCOME}]))",
@@ -54,7 +57,8 @@ def forecast_latest_season(matches: DataFrame, team_stats: DataFrame, folder: Fo
 
 
 def fit_forecast(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> None:
-    """Fit the model to the results among the matches, and save it in a new folder."""
+    """Fit the model to the results among the matches, and save it as the folder's latest."""
+    version = new_version(folder)
     shots = side_stats(team_stats, ["shots_on_target"])
     leads = materialize(
         join_sides(results(matches), shots, SIDE_KEY, "left").selectExpr(
@@ -64,7 +68,7 @@ def fit_forecast(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> N
             *(f"{_home_lead(name, limit)} AS {name}" for name, limit in _LEAD_LIMITS.items()),
         )
     )
-    records = Table(folder / _RECORDS).replace(_team_records(leads))
+    records = Table(version / _RECORDS).replace(_team_records(leads))
 
     # A result is taken out of the records that predict it, as it will be in real forecasts.
     edges = (_edge(name, left_out=name) for name in _LEAD_LIMITS)
@@ -83,7 +87,7 @@ def fit_forecast(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> N
         training.select("label", array_to_vector(F.col("edges")).alias("features"))
     )
     save_parameters(
-        folder,
+        version,
         {
             "intercepts": fitted.interceptVector.toArray().tolist(),
             "weights": fitted.coefficientMatrix.toArray().tolist(),
@@ -94,7 +98,8 @@ def fit_forecast(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> N
 
 def forecast(fixtures: DataFrame, folder: Folder) -> DataFrame:
     """Add the three probabilities by a saved model. A team without a record counts as average."""
-    model = load_parameters(folder)
+    version = latest_version(folder)
+    model = load_parameters(version)
     edges = [_edge(name) for name in _LEAD_LIMITS]
     scores = (
         " + ".join([real(intercept), *(f"{real(w)} * {edge}" for w, edge in zip(weights, edges))])
@@ -107,7 +112,7 @@ def forecast(fixtures: DataFrame, folder: Folder) -> DataFrame:
         inverse = " + ".join(f"exp(scores[{other}] - scores[{place}])" for other in places)
         probabilities.append(f"{real(_LEAST_PROBABILITY)} + {spread} / ({inverse}) AS {name}")
     return (
-        join_sides(fixtures, Table(folder / _RECORDS).read(), ["team_id"], "left")
+        join_sides(fixtures, Table(version / _RECORDS).read(), ["team_id"], "left")
         .selectExpr("*", f"array({', '.join(scores)}) AS scores")
         .selectExpr(*fixtures.columns, *probabilities)
     )

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from matchlake.analytics.results import sides_with_stats
 from matchlake.functions.expressions import real
 from matchlake.modelling.saved import (
+    latest_version,
     load_parameters,
+    new_version,
     report_evaluation,
     save_parameters,
     split_at_latest_season,
@@ -62,10 +64,10 @@ class LinearModel:
 
     @classmethod
     def load(cls, folder: Folder) -> LinearModel:
-        return cls(**load_parameters(folder))
+        return cls(**load_parameters(latest_version(folder)))
 
     def save(self, folder: Folder) -> None:
-        save_parameters(folder, asdict(self))
+        save_parameters(new_version(folder), asdict(self))
 
     def estimate(self) -> str:
         """The model as a column expression."""
@@ -76,7 +78,7 @@ class LinearModel:
 def predict_goals(matches: DataFrame, team_stats: DataFrame, folder: Folder) -> DataFrame:
     """Give each side of the latest season the goals that its statistics brought in earlier ones.
 
-    The model and its held-out error, beside that of the training mean, are saved in a new folder.
+    The model and its held-out error, beside that of the training mean, are saved in the folder.
     """
     examples = sides_with_stats(matches, team_stats).selectExpr(
         "season", "fixture_id", "team_id", "goals", "int(venue = 'home') AS at_home", *METRIC_NAMES
@@ -89,7 +91,7 @@ def predict_goals(matches: DataFrame, team_stats: DataFrame, folder: Folder) ->
         "fixture_id", "team_id", "goals", f"greatest({model.estimate()}, 0D) AS expected_goals"
     )
     report_evaluation(
-        folder,
+        latest_version(folder),
         predicted,
         rmse="sqrt(avg(power(goals - expected_goals, 2)))",
         baseline_rmse=f"sqrt(avg(power(goals - {real(model.training_mean)}, 2)))",

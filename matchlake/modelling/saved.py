@@ -1,4 +1,7 @@
-"""What a fitted model leaves in its folder: its parameters and how well it did."""
+"""Saving fitted models and judging them on held-out data.
+
+Each fit is a new numbered version in the model's folder. It counts once its parameters are saved.
+"""
 
 import json
 import logging
@@ -15,21 +18,31 @@ PARAMETERS = "parameters.json"
 EVALUATION = "evaluation.json"
 
 
-def save_parameters(folder: Folder, parameters: dict[str, Any]) -> None:
-    folder.write_text(PARAMETERS, json.dumps(parameters, indent=2))
+def new_version(folder: Folder) -> Folder:
+    return folder / folder.next_number()
+
+
+def latest_version(folder: Folder) -> Folder:
+    versions = folder.children_with(PARAMETERS)
+    if not versions:
+        raise FileNotFoundError(f"no model has been saved in {folder.path}")
+    return folder / versions[-1]
+
+
+def save_parameters(version: Folder, parameters: dict[str, Any]) -> None:
+    version.write_text(PARAMETERS, json.dumps(parameters, indent=2))
 
 
-def load_parameters(folder: Folder) -> dict[str, Any]:
-    return json.loads(folder.read_text(PARAMETERS))
+def load_parameters(version: Folder) -> dict[str, Any]:
+    return json.loads(version.read_text(PARAMETERS))
 
 
-def report_evaluation(folder: Folder, scored: DataFrame, **measures: str) -> dict[str, Any]:
+def report_evaluation(version: Folder, scored: DataFrame, **measures: str) -> None:
     """Evaluate aggregates over held-out rows, log them and save them beside the model."""
     named = (f"{measure} AS {name}" for name, measure in measures.items())
     evaluation = scored.selectExpr("count(*) AS examples", *named).first().asDict()
-    folder.write_text(EVALUATION, json.dumps(evaluation, indent=2))
-    logger.info("model in %s on held-out data: %s", folder.path, evaluation)
-    return evaluation
+    version.write_text(EVALUATION, json.dumps(evaluation, indent=2))
+    logger.info("model in %s on held-out data: %s", version.path, evaluation)
 
 
 def split_at_latest_season(rows: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:

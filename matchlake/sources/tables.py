@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlake.operators.keyed import last_per_key, union_all, without_keys_of
 from matchlake.sources.folders import FINISHED_MARKER, Folder
@@ -158,7 +159,7 @@ class Table:
         ]
         return last_per_key(union_all(numbered), self.key, ["_merge"])
 
-    def _scan(self, writes: list[_Write], schema) -> DataFrame:
+    def _scan(self, writes: list[_Write], schema: str | StructType | None) -> DataFrame:
         spark = self.folder.spark
         if writes:
             reader = spark.read.schema(schema) if schema else spark.read

@@ -6,6 +6,7 @@ import pytest
 from matchlake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_dataset
+from tests.support.settings import MANY_PARTITIONS
 
 
 @pytest.fixture(scope="session")
@@ -57,10 +58,4 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep small data spread over many partitions and shuffled for joins, as large data is."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_PARTITIONS)

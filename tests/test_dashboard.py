@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -51,6 +52,7 @@ def test_failed_checks_fail_the_run_and_leave_the_marts_published(store, models)
     verdict = check_models(store, models)
     assert verdict.failed == ("match_results.winner not_null", "stg_matches.home_team_id not_null")
     assert (verdict.passed, verdict.report.count()) == (False, 17)
+    assert json.loads((store.folder / "verdicts").read_text("000000001.json"))["passed"] is False
     assert published_models(store)[MATCH_DETAILS].count() == 4
 
 

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tests.support.rows import frame, read_rows, stored_match, write_dataset
 
 
 def evaluation_in(folder: Path) -> dict:
-    return json.loads((folder / EVALUATION).read_text())
+    return json.loads(max(folder.glob(f"*/{EVALUATION}")).read_text())
 
 
 def with_other_latest_goals(data_dir: str, folder: Path, keep_stats: bool) -> str:
@@ -110,6 +111,14 @@ def test_possession_is_estimated_well_and_filled_only_where_it_is_null(spark, me
     assert np.sqrt(np.mean((known - estimates) ** 2)) <= 0.6 * known.std()
 
 
+def test_a_new_fit_replaces_the_saved_model(spark, tmp_path):
+    for possession in (40, 60):
+        rows = [{"stat_id": 1, "possession": Decimal(possession)}]
+        data = write_dataset(tmp_path / str(possession), raw_team_stats=rows)
+        filled = queries.impute_possession(spark, data, str(tmp_path / "model"))
+        assert rows_of(filled, "estimated_possession") == [(possession,)]
+
+
 def test_absurd_and_constant_metrics_give_finite_estimates(spark, awkward_data):
     estimates = np.array(rows_of(queries.expected_goals(spark, awkward_data), "expected_goals"))
     assert ((0 <= estimates) & (estimates < 20)).all()

@@ -55,6 +55,15 @@ def test_merges_apply_in_order_and_survive_compaction(table, rows):
     assert [Path(path).is_dir() for path in table.superseded()] == [True] * 3
 
 
+def test_compaction_falls_due_as_merges_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.tables.MERGES_PER_COMPACTION", 2)
+    for name, superseded in (("a", 0), ("b", 2)):
+        table.merge(rows((1, name)))
+        table.compact_if_due()
+        assert len(table.superseded()) == superseded
+    assert_same_rows(table.read(), [(1, "b")])
+
+
 def test_a_copy_leaves_its_origin_alone(table, rows, tmp_path):
     origin = tmp_path / "origin"
     rows((1, "a")).write.parquet(str(origin))
