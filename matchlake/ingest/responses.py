@@ -11,6 +11,7 @@ from matchlake.functions.documents import evaluated_once, variant_text, whole_do
 from matchlake.functions.expressions import quoted
 from matchlake.functions.values import cleaned_number, number_value
 from matchlake.ingest.flat import records_of
+from matchlake.operators.concurrency import over_all_cores
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import last_per_key
 from matchlake.schemas import FIXTURE_FIELDS, FIXTURES_ENDPOINT, METRICS, STATISTICS_ENDPOINT
@@ -49,7 +50,8 @@ def parse_bodies(responses: DataFrame, element_schema: str) -> DataFrame:
         "WHEN http_status <> 200 THEN CAST(http_status AS string) "
         f"WHEN payload IS NULL THEN '{MALFORMED_BODY}' END"
     )
-    return responses.selectExpr("*", f"{evaluated_once(payload)} AS payload").selectExpr(
+    parsed = over_all_cores(responses).selectExpr("*", f"{evaluated_once(payload)} AS payload")
+    return parsed.selectExpr(
         "* EXCEPT (payload)", "payload.response AS elements", f"{error_code} AS error_code"
     )
 

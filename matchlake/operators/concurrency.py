@@ -1,11 +1,16 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark cuts files into splits of no less than this, however many cores there are.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+# Below this, a shuffle costs more than it saves.
+_WORTH_SPREADING_BYTES = 2**19
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -16,3 +21,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if they are too few bytes to be split so anyway.
+
+    A few MB of compressed JSON take one core many seconds. Larger input is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_undersplit = _WORTH_SPREADING_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2
+    return rows.repartition(cores) if is_undersplit else rows
