@@ -20,11 +20,13 @@ def leaders(season_summary: DataFrame, places: int = 10) -> DataFrame:
         .where("value IS NOT NULL")
     )
     key = ("season", "metric", "value")
-    better = "sum(count) OVER (PARTITION BY season, metric ORDER BY value DESC) - count"
+    best_first = "PARTITION BY season, metric ORDER BY value DESC"
     top_values = (
         values.groupBy(*key)
         .count()
-        .selectExpr(*key, f"{better} + 1 AS position")
+        .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
+        .where(f"place <= {places:d}")
+        .selectExpr(*key, f"sum(count) OVER ({best_first}) - count + 1 AS position")
         .where(f"position <= {places:d}")
     )
     return lookup(values, top_values, key).selectExpr(

@@ -1,5 +1,6 @@
 """Helpers for putting expressions together."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -12,8 +13,8 @@ def exprs(*texts: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def real(number: float) -> str:

@@ -2,9 +2,10 @@ import pytest
 
 from matchlake import catalog
 from matchlake.cli import main
+from matchlake.schemas import RESPONSES
 from matchlake.sources.store import Store
 from tests.support.compare import rows_of
-from tests.support.rows import fixture, handoff, landed, listing, statistics, write_dataset
+from tests.support.rows import fixture, frame, handoff, landed, listing, statistics, write_dataset
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_a_dry_run_of_two_files_names_the_fault_and_writes_nothing(spark, run, t
     assert not Store(spark, str(tmp_path / "store")).folder.exists()
 
 
+def test_a_stream_takes_what_is_in_its_inbox(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    frame(spark, RESPONSES, landed([listing(fixture(1))])).write.parquet(str(inbox / "monday"))
+    assert run("stream", "matches", "--inbox", inbox)[0] == 0
+    assert rows_of(Store(spark, str(tmp_path / "store")).matches.read(), "fixture_id") == [(1,)]
+    with pytest.raises(SystemExit, match="reads 2 inbox"):
+        run("stream", "sides", "--inbox", inbox)
+
+
 def test_a_query_writes_its_whole_result(spark, tmp_path):
     data = write_dataset(tmp_path, raw_teams=[(1, "Alder")])
     assert main(["query", "staged_teams", "--data", data, "--output", f"{data}/out"], spark) == 0
