@@ -119,10 +119,9 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     streamed = [live.scoreboard(store), live.hourly_calls(store), live.complete_matches(store)]
     for table in (*store.tables, *published, *streamed):
         table.compact()
-        for path in table.superseded():
-            print(path)
-    for done in opened_loads(store, but={load.tag for load in daily_runs.unlogged_loads(store)}):
-        print(done.folder.path)
+    done = opened_loads(store, but={load.tag for load in daily_runs.unlogged_loads(store)})
+    for path in [*store.superseded(), *(load.folder.path for load in done)]:
+        print(path)
 
 
 def leaderboard(spark: SparkSession, options: Namespace) -> None:

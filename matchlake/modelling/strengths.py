@@ -3,23 +3,27 @@
 A side's goals have the mean ``base_rate * attack * the opponent's leakiness``, times
 ``home_factor`` at home. Each team's attack and its leakiness are two nodes of a network, whose
 links count the games between them. The logarithms of the strengths are found by Newton's method,
-and the two rates in closed form before each step.
+and the two rates in closed form before each step. A step allows for how the rates will follow it;
+otherwise a pairing that holds many of the matches would have the two chase each other.
 """
 
-from math import exp
+from math import exp, sqrt
 
 from pyspark.sql import DataFrame
 
 from matchlake.analytics.results import result_sides
 from matchlake.functions.expressions import exprs, real, stacked
 from matchlake.operators.linear_systems import Network, solve
+from matchlake.schemas import SIDES
 from matchlake.sources.scratch import materialize_measured
 
 PENALTY = 5
 
 _MOST_NEWTON_STEPS = 100
+_REDUCTION_PER_STEP = 0.1
+_RATE_COUPLINGS = ("home_coupling", "away_coupling")
 # Keeps a rate positive where no goal at all was scored at its venue.
-_LEAST_GOALS = 1e-9
+_LEAST_TOTAL = 1e-9
 
 
 def poisson_strengths(matches: DataFrame, log_error: float = 0.005) -> DataFrame:
@@ -29,6 +33,7 @@ def poisson_strengths(matches: DataFrame, log_error: float = 0.005) -> DataFrame
     that times ``log_error`` leaves the logarithms about that close to the optimum.
     """
     curvature = 2 * PENALTY
+    tolerance = real(curvature * log_error)
     totals = [
         "sum(at_home + away) AS played",
         "sum(goals) AS goals",
@@ -46,9 +51,10 @@ def poisson_strengths(matches: DataFrame, log_error: float = 0.005) -> DataFrame
                 "exp(level) AS scale",
                 "0D AS solution",
                 f"goals - expected - {curvature} * level AS residual",
+                *_RATE_COUPLINGS,
             )
             weight = f"{real(home_rate)} * at_home + {real(away_rate)} * away"
-            step = solve(network, system, weight, str(curvature * log_error), reduction=0.1)
+            step = solve(network, system, weight, tolerance, _REDUCTION_PER_STEP, _RATE_COUPLINGS)
             if step.steps == 0:
                 return _by_team(step.rows, home_rate, away_rate)
             damped = f"solution / {real(max(step.largest, 1))}"
@@ -80,28 +86,36 @@ def _scoring_links(matches: DataFrame) -> DataFrame:
 def _with_best_rates(network: Network, strengths: DataFrame) -> tuple[DataFrame, float, float]:
     """Centre both kinds of strength, fit the home and away rates, and add ``expected`` goals.
 
-    Centring moves the common level of the strengths into the rates, which carry no penalty.
+    Centring moves the common level of the strengths into the rates, which carry no penalty. A
+    node's coupling to a rate is its expected goals at that venue, over the root of all goals there.
     """
     exposed, sums = materialize_measured(
         network.gather(strengths, "exp(level)", home_exposure="at_home", away_exposure="away"),
-        home_rate=_rate("home_goals", "home_exposure"),
-        away_rate=_rate("goals - home_goals", "away_exposure"),
+        home_goals=_total_of_attacks("home_goals"),
+        away_goals=_total_of_attacks("goals - home_goals"),
+        home_exposure=_total_of_attacks("exp(level) * home_exposure"),
+        away_exposure=_total_of_attacks("exp(level) * away_exposure"),
         attack_level="zeroifnull(avg(if(attacks, level, NULL)))",
         leak_level="zeroifnull(avg(if(attacks, NULL, level)))",
     )
-    home_rate, away_rate = sums["home_rate"], sums["away_rate"]
-    exposure = f"{real(home_rate)} * home_exposure + {real(away_rate)} * away_exposure"
+    rates = {venue: sums[f"{venue}_goals"] / sums[f"{venue}_exposure"] for venue in SIDES}
+    expected = {venue: f"{real(rates[venue])} * exp(level) * {venue}_exposure" for venue in SIDES}
     common = f"if(attacks, {real(sums['attack_level'])}, {real(sums['leak_level'])})"
     centred = exposed.selectExpr(
-        "* EXCEPT (level)", f"exp(level) * ({exposure}) AS expected", f"level - {common} AS level"
+        "* EXCEPT (level)",
+        f"{' + '.join(expected.values())} AS expected",
+        *(
+            f"{expected[venue]} / {real(sqrt(sums[venue + '_goals']))} AS {venue}_coupling"
+            for venue in SIDES
+        ),
+        f"level - {common} AS level",
     )
     shift = exp(sums["attack_level"] + sums["leak_level"])
-    return centred, home_rate * shift, away_rate * shift
+    return centred, rates["home"] * shift, rates["away"] * shift
 
 
-def _rate(goals: str, exposure: str) -> str:
-    scored = f"greatest(double(sum({goals})), {real(_LEAST_GOALS)})"
-    return f"coalesce({scored} / sum(exp(level) * {exposure}), 1)"
+def _total_of_attacks(value: str) -> str:
+    return f"greatest(sum(if(attacks, {value}, 0D)), {real(_LEAST_TOTAL)})"
 
 
 def _by_team(strengths: DataFrame, home_rate: float, away_rate: float) -> DataFrame:

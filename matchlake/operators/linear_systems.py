@@ -73,31 +73,38 @@ class Network:
 
 
 class Solved(NamedTuple):
+    """The system with its new solution, the steps taken, and the solution's largest magnitude."""
+
     rows: DataFrame
     steps: int
     largest: float
 
 
 def solve(
-    network: Network, system: DataFrame, weight: str, tolerance: str, reduction: float = 0.0
+    network: Network,
+    system: DataFrame,
+    weight: str,
+    tolerance: str,
+    reduction: float = 0.0,
+    minus_outer: Sequence[str] = (),
 ) -> Solved:
     """Improve the ``solution`` column by conjugate gradients, preconditioned with the diagonal.
 
     ``system`` holds the network's nodes with their ``diagonal``, a first ``solution`` and its
     ``residual``. The entry of two linked nodes is the link's ``weight`` times the ``scale`` of
-    both. The work ends when no residual exceeds the aggregate ``tolerance``, or ``reduction`` times
-    the largest one at the start.
+    both. The outer product of each column in ``minus_outer`` with itself is taken off that matrix.
 
-    A hub may keep a larger residual, since its many neighbours hold it in place. If every link
-    weighs at least half of what a diagonal entry exceeds its row by, all hubs together add at most
-    a quarter to the error.
+    The work ends when no residual exceeds the aggregate ``tolerance``, or ``reduction`` times the
+    largest one at the start. A hub may keep a larger residual, since its many neighbours hold it in
+    place. If every link weighs at least half of what a diagonal entry exceeds its row by, all hubs
+    together add at most a quarter to the error.
 
     The steps are arranged as by Chronopoulos and Gear (1989), so that each is one Spark job, whose
     inner products are observed while its vectors are written.
     """
     columns = system.columns
     fixed = [column for column in columns if column not in ("solution", "residual")]
-    guide, product = "residual / diagonal", "(residual + scale * pulled)"
+    guide, sparse_product = "residual / diagonal", "residual + scale * pulled"
     leeway = f"(1 + degree / 12 * degree / {network.link_count})"
     state = system.selectExpr("*", "0D AS direction", "0D AS image")
     energy, length, good_enough = math.inf, 1.0, 0.0
@@ -105,17 +112,21 @@ def solve(
         state, measured = materialize_measured(
             network.gather(state, f"scale * {guide}", pulled=weight),
             energy=f"sum(residual * {guide})",
-            curvature=f"sum({product} * {guide})",
+            curvature=f"sum(({sparse_product}) * {guide})",
             worst=f"zeroifnull(max(abs(residual) / {leeway}))",
             largest="zeroifnull(max(abs(solution)))",
             tolerance=f"double({tolerance})",
+            **{column: f"sum({column} * {guide})" for column in minus_outer},
         )
         if step == 0:
             good_enough = reduction * measured["worst"]
         if measured["worst"] <= max(measured["tolerance"], good_enough):
             return Solved(state.selectExpr(*columns), step, measured["largest"])
+
+        product = " - ".join([sparse_product, *(f"{real(measured[c])} * {c}" for c in minus_outer)])
+        curvature = measured["curvature"] - sum(measured[column] ** 2 for column in minus_outer)
         momentum, energy = measured["energy"] / energy, measured["energy"]
-        length = energy / (measured["curvature"] - momentum * energy / length)
+        length = energy / (curvature - momentum * energy / length)
         direction = f"({guide} + {real(momentum)} * direction)"
         image = f"({product} + {real(momentum)} * image)"
         state = state.selectExpr(

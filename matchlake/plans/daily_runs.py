@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.ingest.collector import completed_fixtures, listed_as_finished
 from matchlake.loading.loads import Load, opened_loads
+from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.keyed import without_keys_of
 from matchlake.operators.ordered import in_order
 from matchlake.plans.refresh import Published, begin_refresh, publish
@@ -53,8 +54,10 @@ def handle_new_runs(store: Store, responses: DataFrame) -> Published | None:
 def _complete(load: Load) -> Published:
     """The log is written last, so a start that dies anywhere before is taken up by the next."""
     load.finish()
-    published = publish(load.store)
-    run_log(load.store).append(_log_entries(load), load.tag)
+    published, entries = side_by_side(
+        load.store.spark, lambda: publish(load.store), lambda: _log_entries(load)
+    )
+    run_log(load.store).append(entries, load.tag)
     return published
 
 

@@ -44,14 +44,17 @@ class Folder:
         """The same place, named so that it does not depend on the working directory."""
         return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
 
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob pattern."""
+        return sorted(path.split("/")[-1] for path in self._glob(pattern))
+
     def children_with(self, file_name: str) -> list[str]:
         """The sorted names of the child folders that hold a file of this name."""
         return sorted(path.split("/")[-2] for path in self._glob(f"*/{file_name}"))
 
     def next_number(self) -> str:
         """A name prefix that sorts after that of every numbered child, finished or not."""
-        names = (path.split("/")[-1] for path in self._glob("[0-9]*"))
-        taken = [int(_LEADING_NUMBER.match(name).group()) for name in names]
+        taken = [int(_LEADING_NUMBER.match(name).group()) for name in self.children("[0-9]*")]
         return f"{max(taken, default=0) + 1:09d}"
 
     def read_text(self, name: str) -> str:

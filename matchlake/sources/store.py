@@ -60,6 +60,12 @@ class Store:
         """A table in which a job remembers what it needs at its next start."""
         return Table(self.folder / "state" / name, schema, key)
 
+    def superseded(self) -> list[str]:
+        """The folders of all facts, marts and job state that new reads no longer use."""
+        parents = (self.folder / "marts", self.folder / "state")
+        derived = [Table(parent / name) for parent in parents for name in parent.children()]
+        return [path for table in (*self.tables, *derived) for path in table.superseded()]
+
     def _facts(self, name: str, schema: str, key: str) -> Table:
         return Table(self.folder / name, schema, [key], self._belongs_to_open_load)
 

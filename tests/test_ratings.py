@@ -5,7 +5,7 @@ import pytest
 
 from matchlake.modelling import queries
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import read_rows
+from tests.support.rows import read_rows, stored_match, write_dataset
 
 
 def results_in(data_dir: str) -> list[tuple]:
@@ -19,6 +19,14 @@ def places_of_teams(results: list[tuple]) -> dict[int, int]:
     return {team: n for n, team in enumerate(sorted({team for row in results for team in row[:2]}))}
 
 
+@pytest.fixture
+def one_pairing_dominates(spark, small_data, tmp_path) -> str:
+    matches = read_rows(small_data, "raw_matches")
+    home, away, *_ = results_in(small_data)[0]
+    rematches = [stored_match(n, home, away, score=(n % 4, n % 2)) for n in range(20_000)]
+    return write_dataset(tmp_path, raw_matches=matches + rematches)
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_linked_groups_match_a_flood_fill(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -32,8 +40,10 @@ def test_linked_groups_match_a_flood_fill(spark, request, data):
     assert_same_rows(queries.linked_team_groups(spark, data_dir), expected)
 
 
-def test_colley_ratings_solve_their_equations(spark, medium_data):
-    results = results_in(medium_data)
+@pytest.mark.parametrize("data", ["medium_data", "one_pairing_dominates"])
+def test_colley_ratings_solve_their_equations(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    results = results_in(data_dir)
     place = places_of_teams(results)
     matrix, target = 2 * np.eye(len(place)), np.ones(len(place))
     record = defaultdict(Counter)
@@ -45,7 +55,7 @@ def test_colley_ratings_solve_their_equations(spark, medium_data):
             target[place[team]] += outcome / 2
             record[team][outcome] += 1
 
-    rated = sorted(rows_of(queries.adjusted_team_ratings(spark, medium_data)))
+    rated = sorted(rows_of(queries.adjusted_team_ratings(spark, data_dir)))
     assert [row[:4] for row in rated] == [
         (team, record[team].total(), record[team][1], record[team][-1]) for team in place
     ]
@@ -71,7 +81,7 @@ def test_elo_is_updated_at_the_end_of_each_month(spark, awkward_data):
     assert_same_rows(queries.monthly_elo(spark, awkward_data), expected)
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "one_pairing_dominates"])
 def test_strengths_are_near_the_optimum_of_a_dense_fit(spark, request, data):
     data_dir = request.getfixturevalue(data)
     results = [row for row in results_in(data_dir) if min(row[2:4]) >= 0]
