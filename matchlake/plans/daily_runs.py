@@ -2,7 +2,7 @@
 
 The store remembers which collector runs it has handled. Unlike in a single refresh, each run sees
 the store as all earlier runs left it, so it makes no difference how runs are spread over starts.
-Runs must land whole and in order of ``run_id``.
+Runs must land whole. One that lands after later ones is taken in at the next start.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.ingest.collector import completed_fixtures, listed_as_finished
 from matchlake.loading.loads import Load, opened_loads
 from matchlake.operators.concurrency import side_by_side
-from matchlake.operators.keyed import without_keys_of
+from matchlake.operators.keyed import seen_keys, unseen_keys, without_keys_of
 from matchlake.operators.ordered import in_order
 from matchlake.plans.refresh import Published, begin_refresh, publish
 from matchlake.sources.store import Store
@@ -41,14 +41,17 @@ def handle_new_runs(store: Store, responses: DataFrame) -> Published | None:
     for load in unlogged_loads(store):
         published = _complete(load)
 
-    last_handled = run_log(store).read().agg(F.max("run_id")).first()[0]
-    if last_handled is not None:
-        responses = responses.where(f"run_id > {last_handled}")
-    last_landed = responses.agg(F.max("run_id")).first()[0]
-    if last_landed is None:
+    handled = run_log(store).read()
+    waiting = unseen_keys(responses, handled, ["run_id"])
+    first, last = waiting.selectExpr("min(run_id)", "max(run_id)").first()
+    if first is None:
         return published
-    tag = f"{_TAG_PREFIX}{last_landed}"
-    return _complete(begin_refresh(store, responses, tag, skip_complete=True))
+    # The range lets the scan pass over old files. It holds handled runs only if one came late.
+    in_range = f"run_id BETWEEN {first} AND {last}"
+    new, handled = responses.where(in_range), handled.where(in_range)
+    if not handled.isEmpty():
+        new = without_keys_of(new, handled, ["run_id"])
+    return _complete(begin_refresh(store, new, f"{_TAG_PREFIX}{last}", skip_complete=True))
 
 
 def _complete(load: Load) -> Published:
@@ -67,9 +70,10 @@ def _log_entries(load: Load) -> DataFrame:
     complete = completed_fixtures(load.store.matches.read())
     complete_before = complete.join(flagged, "fixture_id", "left_anti")
     listed = listed_as_finished(load.batches.fixtures).select("batch_id", "fixture_id").distinct()
-    open_at_start = without_keys_of(listed, complete_before, ["fixture_id"])
+    passed_over = seen_keys(listed, complete_before, ["fixture_id"])
     pending = (
-        open_at_start.join(flagged, "fixture_id", "left")
+        without_keys_of(listed, passed_over, ["fixture_id"])
+        .join(flagged, "fixture_id", "left")
         .where("flagged_by IS NULL OR flagged_by >= batch_id")
         .groupBy("batch_id")
         .agg(F.expr("count(*) AS fixtures_pending"))

@@ -2,7 +2,8 @@
 
 The source renames teams, respells them and now and then issues a new id for a known one. But clubs
 also have namesakes, so a shared name is evidence and not proof. Two ids are kept apart if they met,
-or if they were booked for different fixtures at the same time.
+or if they were booked for different fixtures at the same time. Where that rules out most of the ids
+that names link, the names are taken for placeholders and link none.
 
 Each id is compared only with the most established holder of each of its names, so a name that very
 many ids share costs one link per id.
@@ -37,17 +38,13 @@ def resolve_clubs(teams: DataFrame, matches: DataFrame, fixture_records: DataFra
     ids = materialize(_with_seniority(names, bookings))
     candidates = spellings.join(ids.select("team_id", "seniority"), "team_id")
     grouped = materialize(_group_by_names(candidates))
-    refused = _clashing_juniors(grouped, bookings).selectExpr("team_id", "true AS refused")
     resolved = materialize(
-        ids.join(grouped.drop("seniority"), "team_id", "left")
-        .join(refused, "team_id", "left")
-        .selectExpr(
+        ids.join(_judge_juniors(grouped, bookings), "team_id", "left").selectExpr(
             "team_id",
             "team_name",
             "seniority",
-            "if(refused OR club_id IS NULL, team_id, club_id) AS club_id",
-            "CASE WHEN refused THEN 'namesake' WHEN club_id <> team_id THEN 'merged' "
-            "ELSE 'own_club' END AS resolution",
+            "if(resolution = 'merged', club_id, team_id) AS club_id",
+            "coalesce(resolution, 'own_club') AS resolution",
         )
     )
     named = lookup(resolved, _club_names(resolved.where("club_id = team_id")), ["club_id"])
@@ -139,6 +136,16 @@ def _group_by_names(candidates: DataFrame) -> DataFrame:
     return lookup(linked, heads, ["root"]).drop("root")
 
 
+def _judge_juniors(grouped: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each id that is linked to a more established one, with that ``club_id`` and a resolution."""
+    clashing = _clashing_juniors(grouped, bookings).selectExpr("team_id", "true AS clashes")
+    juniors = materialize(grouped.where("team_id <> club_id").join(clashing, "team_id", "left"))
+    groups = juniors.groupBy("club_id").agg(F.expr("2 * count(clashes) > count(*) AS most_clash"))
+    return lookup(juniors, groups, ["club_id"]).selectExpr(
+        "team_id", "club_id", "if(clashes OR most_clash, 'namesake', 'merged') AS resolution"
+    )
+
+
 def _clashing_juniors(grouped: DataFrame, bookings: DataFrame) -> DataFrame:
     """The ids that met a more established one of their group, or were booked at the same time."""
     booked = bookings.join(grouped, "team_id")

@@ -64,6 +64,14 @@ def test_respelled_and_renamed_ids_merge_but_namesakes_stay_apart(clubs):
     )
 
 
+def test_a_placeholder_name_merges_nothing(spark, tmp_path):
+    pairs = [(1, 2), (3, 4), (5, 6)]
+    records = [on_day(home, (home, "Winner TBD"), (away, "Winner TBD")) for home, away in pairs]
+    data_dir = write_dataset(tmp_path, fixture_records=arriving(records))
+    clubs = resolve_duplicate_teams(spark, data_dir)
+    assert_same_rows(clubs.select("team_id", "club_id"), [(n, n) for n in range(1, 7)])
+
+
 def test_history_is_pooled_under_the_club(data, clubs):
     pooled = under_club_ids(data.fixture_records, clubs, "home_team_id", "away_team_id")
     pairs = pooled.select("home_team_id", "away_team_id")

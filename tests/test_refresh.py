@@ -51,8 +51,9 @@ def test_each_daily_run_sees_what_earlier_runs_completed(spark, awkward_data):
     assert [run[3] for run in at_once] != [run[3] for run in expected]
 
 
-def test_a_start_that_dies_is_taken_up_by_the_next(spark, tmp_path, monkeypatch):
+def test_the_next_start_takes_up_a_dead_one_and_late_runs(spark, tmp_path, monkeypatch):
     made = [
+        listing(fixture(3, status="NS"), run_id=0),
         listing(fixture(1), run_id=1),
         statistics(1, (1, [("Fouls", 3)]), run_id=1),
         listing(fixture(1), fixture(2), run_id=2),
@@ -66,7 +67,10 @@ def test_a_start_that_dies_is_taken_up_by_the_next(spark, tmp_path, monkeypatch)
     assert not any(mart_table(store, name).exists() for name in MARTS)
 
     assert handle_new_runs(store, responses).verdict.passed
-    assert_same_rows(run_log(store).read(), [(1, 0, 1, True, 1, 1), (2, 1, 1, True, 1, 0)])
+    late_run = (0, 1, 0, True, 1, 0)
+    assert_same_rows(
+        run_log(store).read(), [(1, 0, 1, True, 1, 1), late_run, (2, 1, 1, True, 1, 0)]
+    )
     summary = mart_table(store, TEAM_SUMMARY).read()
     assert rows_of(summary, "team_name", "matches_with_stats") == [("Alder", 1)]
 
