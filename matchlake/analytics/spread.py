@@ -109,9 +109,9 @@ def _team_quartiles(team_stats: DataFrame) -> DataFrame:
         )
         .where("q1 < q3")
     )
-    side_by_side = (
+    as_columns = (
         f"max(if(place = {place}, {quartile}, NULL)) AS {quartile}_{name}"
         for place, name in enumerate(METRIC_NAMES)
         for quartile in ("q1", "q3")
     )
-    return quartiles.groupBy("team_id").agg(*exprs(*side_by_side))
+    return quartiles.groupBy("team_id").agg(*exprs(*as_columns))

@@ -51,14 +51,10 @@ def find_pending(listings: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def first_answers(
-    team_records: DataFrame, key: Sequence[str], wanted: DataFrame | None = None
-) -> DataFrame:
-    """The team records of each key's first response that has any, or of each ``wanted`` key's."""
+def first_answers(team_records: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` key, the team records of its first response that has any."""
     first = team_records.groupBy(*key).agg(F.expr("min(response_id) AS response_id"))
-    if wanted is not None:
-        first = first.join(wanted, list(key), "left_semi")
-    return with_keys_of(team_records, first, ["response_id"])
+    return with_keys_of(team_records, first.join(wanted, list(key), "left_semi"), ["response_id"])
 
 
 @dataclass(frozen=True)

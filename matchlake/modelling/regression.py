@@ -28,6 +28,10 @@ from matchlake.sources.scratch import materialize
 _LOW, _HIGH = 0.002, 0.998
 _RIDGE = 1e-4
 
+# What the models answer when there is nothing to learn from.
+_USUAL_GOALS = 1.3
+_EVEN_POSSESSION = 50.0
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -84,7 +88,7 @@ def predict_goals(matches: DataFrame, team_stats: DataFrame, folder: Folder) ->
         "season", "fixture_id", "team_id", "goals", "int(venue = 'home') AS at_home", *METRIC_NAMES
     )
     training, held_out = split_at_latest_season(materialize(examples), matches)
-    LinearModel.fit(training, ["at_home", *METRIC_NAMES], "goals", prior=1.3).save(folder)
+    LinearModel.fit(training, ["at_home", *METRIC_NAMES], "goals", _USUAL_GOALS).save(folder)
 
     model = LinearModel.load(folder)
     predicted = held_out.selectExpr(
@@ -103,7 +107,7 @@ def fill_possession(team_stats: DataFrame, folder: Folder) -> DataFrame:
     """Estimate every row's possession from its other metrics, and fill it in where it is null."""
     others = [name for name in METRIC_NAMES if name != "possession"]
     plausible = team_stats.where("possession BETWEEN 0 AND 100")
-    LinearModel.fit(plausible, others, "possession", prior=50.0).save(folder)
+    LinearModel.fit(plausible, others, "possession", _EVEN_POSSESSION).save(folder)
 
     estimate = f"least(greatest({LinearModel.load(folder).estimate()}, 0D), 100D)"
     return team_stats.selectExpr(
