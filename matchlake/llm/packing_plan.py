@@ -17,12 +17,12 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 # One step covers at most this share of a length's pieces.
-_STEP = 0.25
+_STEP = 0.5
 # A length's price falls by the factor exp(-_RATE) while all its pieces get covered.
-_RATE = 0.05
+_RATE = 0.3
 # Between two knapsacks, configurations within this share of the best one's worth are used.
-_SLACK = 0.01
-_ROUNDS = 4
+_SLACK = 0.1
+_ROUNDS = 3
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:

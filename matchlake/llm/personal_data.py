@@ -10,8 +10,10 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-# Names that are far more often articles or pronouns, unless another digit's name adjoins them.
+# Names that are articles or pronouns if they stand alone beside a written number.
 _ALSO_ARTICLES = frozenset({"one", "un", "uno"})
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
@@ -42,15 +44,16 @@ _BYTE = re.compile(r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_UNCOMMON_CHARACTER = r"[^\x00-\x7f\xc0-\xff]"
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
 _SPELLED_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 # A bare "at" is ordinary prose, unless the domain after it is disguised as well.
 _SPELLED_AT = rf"(?: ?[\[({{<] ?(?:at|@) ?[\])}}>] ?| @ | at (?=[a-z0-9.-]++{_SPELLED_DOT}))"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-)
+_SPAN_FIELDS = {"kind": "string", "start": "int32", "end": "int32", "disguised": "bool"}
+
+_Span = tuple[str, int, int, bool]
 
 
 def personal_data(text: str | Column) -> Column:
@@ -60,50 +63,63 @@ def personal_data(text: str | Column) -> Column:
     ``disguised`` if only the normal form shows it. Spans may overlap. A null or empty text has
     none. Each row stands alone, and takes time in proportion to its length.
     """
-    return over_texts(
-        lambda texts: pa.array(map(find_spans, strings(texts)), _ARROW_SPANS), _SPANS, text
-    )
+    arrow_spans = pa.list_(pa.struct(_SPAN_FIELDS))
+    return over_texts(lambda texts: pa.array(_spans_of_each(texts), arrow_spans), _SPANS, text)
 
 
 def redacted(text: str | Column) -> Column:
     """The text with ``<KIND>`` for each span, or for spans that overlap. Null stays null."""
-    masked = over_texts(lambda texts: pa.array(map(_redact, strings(texts))), "string", text)
-    return F.when(F.isnotnull(text), masked)
 
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, strings(texts), _spans_of_each(texts)), pa.string())
+
+    return F.when(F.isnotnull(text), over_texts(redact, "string", text))
+
+
+class _Transducer(NamedTuple):
+    """A rewriting rule. Arrow quickly finds the ``hint``, without which the pattern cannot match."""
 
-def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """The spans of one text, as ``personal_data`` describes them."""
-    found = dict.fromkeys(_detect(text), False)
+    hint: str
+    pattern: re.Pattern
+    replace: Callable[[re.Match], str]
+
+
+def _spans_of_each(texts: pa.Array) -> Iterator[list[_Span]]:
+    hints = [pc.match_substring_regex(texts, rule.hint).to_pylist() for rule in _TRANSDUCERS]
+    return map(_find_spans, strings(texts), zip(*hints))
+
+
+def _find_spans(text: str, hints: tuple[bool, ...]) -> list[_Span]:
+    disguised = dict.fromkeys(_detect(text), False)
     rewrites = []
-    for pattern, replace in _TRANSDUCERS:
-        rewrite = _Rewrite(text, pattern, replace)
-        if rewrite.text != text:
+    for transducer, hinted in zip(_TRANSDUCERS, hints):
+        if (hinted or rewrites) and (rewrite := _Rewrite(text, transducer)).text != text:
             rewrites.append(rewrite)
             text = rewrite.text
     for kind, start, end in _detect(text) if rewrites else ():
         for rewrite in reversed(rewrites):
             start, end = rewrite.source_of(start)[0], rewrite.source_of(end - 1)[1]
-        found.setdefault((kind, start, end), True)
-    in_order = sorted(found, key=lambda span: (KINDS.index(span[0]), span[1:]))
-    return [(*span, found[span]) for span in in_order]
+        disguised.setdefault((kind, start, end), True)
+    in_order = sorted(disguised, key=lambda span: (KINDS.index(span[0]), span[1:]))
+    return [(*span, disguised[span]) for span in in_order]
 
 
 class _Rewrite:
-    """A text with all matches of a pattern replaced, and the way back to the source."""
+    """What a transducer makes of a text, and the way back to the source."""
 
-    def __init__(self, source: str, pattern: re.Pattern, replace: Callable[[re.Match], str]):
+    def __init__(self, source: str, transducer: _Transducer):
         # For each replacement: its start and end in the result, and in the source.
         self._edits = [(0, 0, 0, 0)]
 
         def replace_and_record(match: re.Match) -> str:
-            replacement = replace(match)
+            replacement = transducer.replace(match)
             if replacement != match[0]:
                 _, last_end, _, last_source_end = self._edits[-1]
                 start = last_end + match.start() - last_source_end
                 self._edits.append((start, start + len(replacement), *match.span()))
             return replacement
 
-        self.text = pattern.sub(replace_and_record, source)
+        self.text = transducer.pattern.sub(replace_and_record, source)
 
     def source_of(self, place: int) -> tuple[int, int]:
         """The range of the source that the character at this place stands for."""
@@ -126,7 +142,8 @@ def _plain_character(match: re.Match) -> str:
 
 def _plain_digits(match: re.Match) -> str:
     names = match[0].lower()
-    if names in _ALSO_ARTICLES:
+    around = match.string[max(match.start() - 2, 0) : match.end() + 2]
+    if names in _ALSO_ARTICLES and re.search("[0-9] | [0-9]", around):
         return match[0]
     return "".join(_DIGITS.get(name, name) for name in re.split("[ -]", names))
 
@@ -136,13 +153,16 @@ def _plain_sign(match: re.Match) -> str:
 
 
 _TRANSDUCERS = (
-    (re.compile(r"[^\x00-\x7f\xc0-\xff]"), _plain_character),
-    (re.compile(rf"\b{_DIGIT_NAME}(?:[ -]{_DIGIT_NAME})*+", re.IGNORECASE), _plain_digits),
-    (
+    _Transducer(_UNCOMMON_CHARACTER, re.compile(_UNCOMMON_CHARACTER), _plain_character),
+    _Transducer(
+        rf"(?i)\b{_DIGIT_NAME}",
+        re.compile(rf"(?i)\b{_DIGIT_NAME}(?:[ -]{_DIGIT_NAME})*+"),
+        _plain_digits,
+    ),
+    _Transducer(
+        r"(?i)[\[({<] ?(at|@|dot|\.)| @ | dot |plus [0-9]",
         re.compile(
-            rf"(?=[ \[({{<p])"
-            rf"(?:(?P<at>{_SPELLED_AT})|(?P<dot>{_SPELLED_DOT})|(?P<plus>\bplus (?=[0-9])))",
-            re.IGNORECASE | re.ASCII,
+            rf"(?ai)(?P<at>{_SPELLED_AT})|(?P<dot>{_SPELLED_DOT})|(?P<plus>\bplus (?=[0-9]))"
         ),
         _plain_sign,
     ),

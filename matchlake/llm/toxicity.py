@@ -3,8 +3,8 @@
 The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). A word's
 vector is the sum of those of its character n-grams and of the word itself, and a text's vector is
 the mean over its words. A misspelling that was never seen shares most n-grams with the right word.
-A few words decide whether a text is toxic, so only subwords that tell the labels apart get a
-vector: those of all others would add nothing but noise.
+A few words decide whether a text is toxic, so only subwords that toxic texts favour get a vector
+other than zero: those of all others would add nothing but noise.
 """
 
 from dataclasses import dataclass
@@ -29,16 +29,16 @@ THRESHOLD = 0.3
 GRAM_SIZES = range(3, 7)
 DIMENSIONS = 16
 MOST_SUBWORDS = 20_000
-STEPS = 300
+STEPS = 200
 
 _BUCKET_BITS = 22
 _CLASSES = 2
-# A subword is telling if a label has it this many times as often as chance would, and the
-# logarithm of the likelihood ratio reaches the second number.
-_LEAST_LIFT, _LEAST_EVIDENCE = 1.5, 6.0
+# A subword is telling if toxic texts use it so many times as often as others, and the logarithm of
+# the likelihood ratio against chance reaches the second number.
+_LEAST_RATIO, _LEAST_EVIDENCE = 6.0, 4.0
 # Means are scaled up, so that one word in a hundred moves them by its own vector.
 _GAIN = 100
-_RATE, _DECAY = 0.03, 3e-4
+_RATE, _DECAY = 0.03, 2e-4
 
 
 class _Bags(NamedTuple):
@@ -126,7 +126,7 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_buckets(texts: pa.Array, classes: np.ndarray, most: int) -> np.ndarray:
-    """The buckets that one class uses far more than its share, counting a word once per text."""
+    """The buckets that toxic texts use far more than others, counting a word once per text."""
     counts = np.zeros((_CLASSES, 2**_BUCKET_BITS), dtype=np.float32)
     for rows in slices(texts):
         words = split_words(texts[rows])
@@ -141,7 +141,7 @@ def _telling_buckets(texts: pa.Array, classes: np.ndarray, most: int) -> np.ndar
     counts = counts[:, repeated]
     lifts = np.divide(counts, shares * counts.sum(axis=0), np.ones_like(counts), where=counts > 0)
     evidence = (counts * np.log(lifts)).sum(axis=0)
-    telling = np.flatnonzero((lifts.max(axis=0) >= _LEAST_LIFT) & (evidence >= _LEAST_EVIDENCE))
+    telling = np.flatnonzero((lifts[1] >= _LEAST_RATIO * lifts[0]) & (evidence >= _LEAST_EVIDENCE))
     return repeated[telling[np.argsort(-evidence[telling], kind="stable")[:most]]]
 
 
@@ -166,7 +166,8 @@ def _bags(texts: pa.Array, known_buckets: np.ndarray) -> _Bags:
 
 
 def _sums(groups, size: int, vectors: np.ndarray, places, weights) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, line[places] * weights, size) for line in vectors.T])
+    columns = [np.bincount(groups, column[places] * weights, size) for column in vectors.T]
+    return np.column_stack(columns)
 
 
 def _train(
