@@ -59,6 +59,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(
         docs.selectExpr(DOCUMENT, "text")
         .selectExpr("document", f"posexplode(split(text, {_LINE_BREAK})) AS (number, line)")
+        .where(r"btrim(line, ' \t\r\n') <> ''")
         .selectExpr("document", "number", "xxhash64(line) AS line_hash")
     )
     repeated = lines.groupBy("line_hash").count().where("count > 1")

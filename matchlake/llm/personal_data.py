@@ -35,7 +35,7 @@ _DIGIT_NAMES = (
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 # Names that are articles or pronouns if they stand alone beside a written number.
-_ALSO_ARTICLES = frozenset({"one", "un", "uno"})
+_ALSO_ARTICLES = frozenset({"un", "uno"})
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -207,9 +207,9 @@ def _passes_luhn(digits: list[int]) -> bool:
     return (doubled + sum(digits[::-2])) % 10 == 0
 
 
-def _redact(text: str) -> str:
+def _masked(text: str, spans: list[_Span]) -> str:
     parts, done = [], 0
-    for kind, start, end, _ in sorted(find_spans(text), key=lambda span: span[1]):
+    for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
         if start >= done:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
