@@ -139,8 +139,8 @@ def _telling_buckets(texts: pa.Array, classes: np.ndarray, most: int) -> np.ndar
     shares = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
     repeated = np.flatnonzero(counts.max(axis=0) > 1)
     counts = counts[:, repeated]
-    lifts = np.divide(counts, shares * counts.sum(axis=0), np.ones_like(counts), where=counts > 0)
-    evidence = (counts * np.log(lifts)).sum(axis=0)
+    lifts = np.divide(counts, shares * counts.sum(axis=0), np.zeros_like(counts), where=counts > 0)
+    evidence = (counts * np.log(lifts, np.zeros_like(lifts), where=lifts > 0)).sum(axis=0)
     telling = np.flatnonzero((lifts[1] >= _LEAST_RATIO * lifts[0]) & (evidence >= _LEAST_EVIDENCE))
     return repeated[telling[np.argsort(-evidence[telling], kind="stable")[:most]]]
 
