@@ -29,8 +29,8 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``text`` of each wanted ``document``, once for every row of ``docs`` that holds it.
 
-    A Bloom filter of bounded size keeps most other texts out of the join's shuffle. ``wanted`` is
-    read twice, so it should be cheap to compute.
+    A Bloom filter of bounded size keeps most other texts out of the join's shuffle. The join is by
+    hash, so texts are not sorted. ``wanted`` is read twice, so it should be cheap to compute.
     """
     word = f"shiftrightunsigned(xxhash64(document), {64 - _FILTER_WORD_BITS})"
     bit = "shiftleft(1L, int(xxhash64(document) & 63))"
@@ -38,4 +38,4 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     likely = docs.selectExpr(DOCUMENT, "text").join(
         F.broadcast(bloom), F.expr(f"{word} = word AND bits & {bit} <> 0"), "left_semi"
     )
-    return wanted.join(likely, "document")
+    return wanted.hint("shuffle_hash").join(likely, "document")

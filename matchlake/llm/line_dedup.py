@@ -45,7 +45,7 @@ def remove_repeated_chunks(
     )
     return (
         whole_rows(docs)
-        .join(removals.where("size(removed) > 0"), "document", "left")
+        .join(removals.where("size(removed) > 0").hint("shuffle_hash"), "document", "left")
         .selectExpr(
             "row",
             f"if(removed IS NULL, row.text, {remaining}) AS text",
@@ -62,7 +62,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         .where(r"btrim(line, ' \t\r\n') <> ''")
         .selectExpr("document", "number", "xxhash64(line) AS line_hash")
     )
-    repeated = lines.groupBy("line_hash").count().where("count > 1")
+    repeated = lines.groupBy("line_hash").count().where("count > 1").hint("shuffle_hash")
     return (
         with_keys_of(lines, repeated, ["line_hash"])
         .groupBy("document")
@@ -75,7 +75,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 def _cut_into_chunks(lines: DataFrame, rolling_lines: int, cut_radius: int) -> DataFrame:
     """Each document's ``chunks``, as lists of line numbers."""
     run = "(PARTITION BY document, run ORDER BY number)"
-    earlier = (_rotated(f"lag(line_hash, {age}) OVER {run}", age) for age in range(1, rolling_lines))
+    ages = range(1, rolling_lines)
+    earlier = (_rotated(f"lag(line_hash, {age}) OVER {run}", age) for age in ages)
     # Near the ends of a run a neighbour is null, so no cut leaves a single line there.
     is_cut = " AND ".join(
         f"rolled < {side}(rolled, {distance}) OVER {run}"
