@@ -84,11 +84,12 @@ def _windows(benchmark: DataFrame, window_words: int, containment: float) -> Dat
 
     Shingles are short enough for one to survive however the differing words are spread.
     """
+    last_start = f"greatest(size(words) - {window_words - 1}, 1)"
     return (
         benchmark.selectExpr("item_id", _WORDS)
         .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS i")
-        .selectExpr("item_id", f"slice(words, i, {window_words}) AS window")
+        .selectExpr("*", f"explode(sequence(1, {last_start})) AS start")
+        .selectExpr("item_id", f"slice(words, start, {window_words}) AS window")
         .distinct()
         .selectExpr("*", f"size(window) - int(ceil(size(window) * {containment}BD)) AS leeway")
         .selectExpr(

@@ -60,7 +60,7 @@ def solve_relaxation(histogram: np.ndarray) -> Counter[Configuration]:
 
 
 def knapsack(prices: np.ndarray) -> tuple[list[float], list[Configuration]]:
-    """For every room up to the capacity, the highest price of lengths that fit, and those lengths."""
+    """For every room up to the capacity, the highest price of lengths that fit, and which do."""
     worth, fillings = np.zeros(len(prices)), [()]
     for room in range(1, len(prices)):
         offers = worth[:room] + prices[room:0:-1]

@@ -77,7 +77,7 @@ def redacted(text: str | Column) -> Column:
 
 
 class _Transducer(NamedTuple):
-    """A rewriting rule. Arrow quickly finds the ``hint``, without which the pattern cannot match."""
+    """A rewriting rule. Arrow quickly finds the ``hint``, without which it cannot apply."""
 
     hint: str
     pattern: re.Pattern

@@ -61,7 +61,7 @@ def shingle_sets(texts: pa.Array, size: int) -> pa.ListArray:
 
 
 def signatures(sets: pa.ListArray, banding: Banding) -> pa.StructArray:
-    """For each set: a hash of it as ``set_id``, its ``size``, and a hash of each of its ``bands``."""
+    """For each set: its hash as ``set_id``, its ``size``, and a hash of each of its ``bands``."""
     sizes = pc.list_value_length(sets).to_numpy()
     shingles, starts = sets.flatten().to_numpy().view(np.uint64), offsets(sizes[sizes > 0])[:-1]
     set_ids = np.zeros(len(sets), dtype=np.uint64)
@@ -79,9 +79,9 @@ def signatures(sets: pa.ListArray, banding: Banding) -> pa.StructArray:
             hashes = _mixed(hashes ^ np.minimum.reduceat(permuted, starts))
         bands[sizes > 0, band] = hashes
     bounds = np.arange(len(sets) + 1, dtype=np.int32) * banding.bands
+    band_lists = pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel())
     return pa.StructArray.from_arrays(
-        [set_ids.view(np.int64), sizes, pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel())],
-        ["set_id", "size", "bands"],
+        [set_ids.view(np.int64), sizes, band_lists], ["set_id", "size", "bands"]
     )
 
 
