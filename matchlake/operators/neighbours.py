@@ -1,13 +1,10 @@
 """Exact nearest neighbours among points of a few dimensions.
 
-Space is cut into cells of about equal population by a k-d tree that is fitted to a sample. Each
-point first searches its own cell. The distance that it finds there bounds the search, so it then
-visits only the few other cells that come closer than that.
+Space is cut into cells: one that holds too many points is cut along its widest axis at the
+quartiles, until none does. Each point first searches its own cell. The distance that it finds there
+bounds the search, so it then visits only the few other cells that come closer than that.
 """
 
-import math
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,18 +15,10 @@ from matchlake.sources.scratch import materialize, materialize_measured
 
 CELL_POINTS = 1024
 
-# The tree, and the sample that it is fitted to, stay under 1 MB and about half a million points.
-_MOST_LEVELS = 15
-_SAMPLE_PER_CELL = 16
 # How many distances a task holds at a time.
 _BLOCK = 1_000_000
-
-
-class _Tree(NamedTuple):
-    """The axis and cut of each inner node. Node 1 is the root; 2n and 2n + 1 are below node n."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
+# A cell is named by the slabs that lead to it. ``gaps`` is how far a point lies outside, by axis.
+_ALL_SPACE = ("'' AS cell", "array_repeat(0D, size(point)) AS gaps")
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -39,20 +28,20 @@ def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_PO
     """
     # Names at the same place are equally near to anything, so a few of them stand for all.
     wanted = count + 1
-    places, measured = materialize_measured(
+    places = (
         points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY name) AS place")
         .where(f"place <= {wanted}")
         .groupBy("point")
-        .agg(F.expr("sort_array(collect_list(name)) AS names")),
-        places="count(*)",
+        .agg(F.expr("sort_array(collect_list(name)) AS names"))
     )
-    tree = _fit_tree(places, measured["places"], cell_points)
-    residents = materialize(_route(places.selectExpr("*", "0D AS reach"), tree))
+    residents, layers = cut_into_cells(places, cell_points)
     at_home = materialize(_search(residents, residents, wanted))
 
     reach = f"coalesce(get(found, {wanted - 1}).distance, double('inf'))"
-    searchers = at_home.selectExpr("point", "cell AS home", f"{reach} AS reach")
-    elsewhere = _search(_route(searchers, tree).where("cell <> home"), residents, wanted)
+    searchers = at_home.selectExpr("point", "cell AS home", f"{reach} AS reach", *_ALL_SPACE)
+    for cuts in layers:
+        searchers = _descend(searchers, cuts)
+    elsewhere = _search(searchers.where("cell <> home"), residents, wanted)
     nearest = (
         at_home.unionByName(elsewhere)
         .groupBy("point")
@@ -66,51 +55,45 @@ def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_PO
     )
 
 
-def _fit_tree(places: DataFrame, size: int, cell_points: int) -> _Tree:
-    levels = min(math.ceil(math.log2(max(size / cell_points, 1))), _MOST_LEVELS)
-    cells = 2**levels
-    tree = _Tree(np.zeros(cells, dtype=int), np.zeros(cells))
-    if levels == 0:
-        return tree
-    share = min(max(cells * _SAMPLE_PER_CELL, 256) / size, 1.0)
-    sample = places.select("point").sample(fraction=share, seed=0).toArrow()["point"]
-    members = {1: np.array(sample.to_pylist())}
-    for node in range(1, cells):
-        inside = members.pop(node)
-        above = np.zeros(len(inside), dtype=bool)
-        if len(inside):
-            axis = tree.axes[node] = inside.std(axis=0).argmax()
-            values = inside[:, axis]
-            below_top = values[values < values.max()]
-            tree.cuts[node] = min(np.median(values), below_top.max(initial=values.min()))
-            above = values > tree.cuts[node]
-        members[2 * node], members[2 * node + 1] = inside[~above], inside[above]
-    return tree
-
-
-def _route(rows: DataFrame, tree: _Tree) -> DataFrame:
-    """Repeat each row for its own ``cell`` and for every other that comes closer than ``reach``."""
-    axes, cuts = tree
-
-    def visit(frames):
-        for frame in frames:
-            if frame.empty:
-                continue
-            points, reach = np.stack(frame["point"]), frame["reach"].to_numpy()
-            row, node = np.arange(len(frame)), np.ones(len(frame), dtype=int)
-            gaps = np.zeros_like(points)
-            while node[0] < len(axes):
-                offset = points[row, axes[node]] - cuts[node]
-                near = 2 * node + (offset > 0)
-                far_gaps = gaps.copy()
-                far_gaps[np.arange(len(row)), axes[node]] = offset
-                crosses = np.linalg.norm(far_gaps, axis=1) < reach[row]
-                row = np.concatenate([row, row[crosses]])
-                node = np.concatenate([near, near[crosses] ^ 1])
-                gaps = np.concatenate([gaps, far_gaps[crosses]])
-            yield frame.iloc[row].assign(cell=node)
-
-    return rows.mapInPandas(visit, rows.selectExpr("*", "0L AS cell").schema)
+def cut_into_cells(places: DataFrame, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The distinct points with their ``cell``, and the cuts that were made in each round."""
+    residents, layers = places.selectExpr("*", "0D AS reach", *_ALL_SPACE), []
+    quartiles = "percentile_approx(value, array(0.25, 0.5, 0.75), 200)"
+    # A cut below the highest value always parts the points.
+    inner = "sort_array(array_distinct(transform(quartiles, cut -> if(cut < high, cut, low))))"
+    while True:
+        residents = materialize(residents)
+        cuts, measured = materialize_measured(
+            residents.selectExpr("cell", "posexplode(point) AS (axis, value)")
+            .groupBy("cell", "axis")
+            .agg(
+                *exprs("count(*) AS size", "min(value) AS low", "max(value) AS high"),
+                *exprs("var_pop(value) AS spread", f"{quartiles} AS quartiles"),
+            )
+            .where(f"size > {cell_points} AND low < high")
+            .groupBy("cell")
+            .agg(F.expr(f"max(struct(spread, axis, {inner} AS cuts)) AS widest"))
+            .select("cell", "widest.axis", "widest.cuts"),
+            cells="count(*)",
+        )
+        if not measured["cells"]:
+            return residents, layers
+        layers.append(cuts)
+        residents = _descend(residents, cuts)
+
+
+def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each row into its own slab, and into every other that comes closer than ``reach``."""
+    gap = "greatest(old, get(cuts, slab - 1) - point[axis], point[axis] - get(cuts, slab))"
+    is_own = "slab = size(filter(cuts, cut -> cut < point[axis]))"
+    distance = "sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap))"
+    return (
+        rows.join(cuts, "cell", "left")
+        .selectExpr("*", "explode_outer(sequence(0, array_size(cuts))) AS slab")
+        .withColumn("gaps", F.expr(f"transform(gaps, (old, i) -> if(i = axis, {gap}, old))"))
+        .where(f"slab IS NULL OR {is_own} OR {distance} < reach")
+        .selectExpr("* EXCEPT (cell, axis, cuts, slab)", "concat_ws('', cell, slab) AS cell")
+    )
 
 
 def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
@@ -136,7 +119,7 @@ def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame
 
     guests = visitors.selectExpr("cell AS cell", "point AS point").groupBy("cell")
     hosts = residents.selectExpr("cell", "point", "names").groupBy("cell")
-    schema = "cell bigint, point array<double>, distance array<double>, name array<string>"
+    schema = "cell string, point array<double>, distance array<double>, name array<string>"
     return (
         guests.cogroup(hosts)
         .applyInPandas(search, schema)

@@ -2,13 +2,14 @@
 
 A window function sends a whole group through one task. Here the rows are sorted by group and order
 and cut into slices of similar size instead, so a large group spans many slices. Windows run within
-a slice, and a short summary of each slice tells the later ones where to go on from.
+a slice, and their values in its last rows tell the later slices where to go on from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,139 +20,162 @@ from matchlake.sources.scratch import materialize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE_TABLE = ("_table",)
 
 
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
-    """Sort the rows for ``OrderedGroups``. Without ``group`` columns all rows are one group.
-
-    The slices are written to the shared folder, so every later pass and retry sees the same ones.
-    """
-    sort = [*group, *order]
-    sliced = materialize(
-        rows.repartitionByRange(*sort)
-        .sortWithinPartitions(*sort)
-        .selectExpr(
-            "*",
-            "0 AS _table",
-            "spark_partition_id() AS _slice",
-            "monotonically_increasing_id() AS _place",
-        )
-    )
-    if not group:
-        return OrderedGroups(sliced, sliced, _WHOLE_TABLE)
-    return OrderedGroups(sliced, _rows_of_edge_groups(sliced, group), tuple(group))
+    """Sort the rows for ``OrderedGroups``. Without ``group`` columns all rows are one group."""
+    return OrderedGroups(_sliced(rows, [*group, *order]), tuple(group) or ("_table",))
 
 
 def with_position(
     rows: DataFrame, order: Sequence[str | Column], group: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``position``, which counts each group's rows from 1 without gaps."""
-    return in_order(rows, group, order).position("position").rows()
+    if group:
+        return in_order(rows, group, order).position("position").rows()
+    # Over a whole table a row's place in its slice is enough, so the rows need no second shuffle.
+    sliced = _sliced(rows, order)
+    before = f"sum(size) OVER (PARTITION BY _table ORDER BY _slice {_BEFORE_HERE})"
+    shifts = (
+        sliced.groupBy("_table", "_slice")
+        .agg(*exprs("count(*) AS size", "min(_place) AS first_place"))
+        .selectExpr("_slice", f"zeroifnull({before}) - first_place AS _shift")
+    )
+    return sliced.join(F.broadcast(shifts), "_slice").selectExpr(
+        "* EXCEPT (_table, _slice, _place, _shift)", "_place + _shift + 1 AS position"
+    )
+
+
+class _Running(NamedTuple):
+    """How to compute one column.
+
+    ``local`` are windows within a slice, each of which may use those before it. ``carried`` are
+    windows over the last rows of all slices, and the last of them is handed to the slice's rows.
+    """
+
+    name: str
+    local: dict[str, str]
+    carried: dict[str, str]
+    value: str
+    per: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Sorted rows that gain a column with each call. Values refer to the columns first given."""
 
-    _rows: DataFrame
-    _edge_rows: DataFrame
+    _sliced: DataFrame
     _group: tuple[str, ...]
-
-    def rows(self) -> DataFrame:
-        return self._rows.drop("_table", "_slice", "_place")
+    _columns: tuple[_Running, ...] = ()
 
     def position(self, name: str) -> OrderedGroups:
         """Count the group's rows from 1."""
-        if self._group != _WHOLE_TABLE:
-            return self.running_total(name, "1")
-        before = f"coalesce(sum(size) OVER ({self._across_slices()} {_BEFORE_HERE}), 0)"
-        pieces = self._pieces(self._edge_rows, "count(*) AS size", "min(_place) AS first_place")
-        carry = f"{before} - first_place"
-        return self._with(name, "_carry + _place + 1", self._rows, pieces, carry)
+        return self.running_total(name, "1")
 
     def running_total(self, name: str, value: str, per: Sequence[str] = ()) -> OrderedGroups:
         """Sum a non-null value up to each row, separately for each value of ``per``.
 
-        ``per`` must either lead the order or take few values, as seasons do. Then only a few
-        totals cross each cut.
+        ``per`` must take few values, as seasons do. Then only a few totals cross each cut.
         """
-        local = self._rows.selectExpr(
-            "*", f"sum({value}) OVER ({self._within_slice(per)} {_UP_TO_HERE}) AS _local"
+        own, carry = f"_{name}", f"_{name}_carry"
+        return self._with(
+            name,
+            {own: f"sum({value}) OVER ({self._within_slice(per)} {_UP_TO_HERE})"},
+            {carry: f"sum({own}) OVER ({self._across_slices(name, per)} {_BEFORE_HERE})"},
+            f"zeroifnull({carry}) + {own}",
+            tuple(per),
         )
-        pieces = self._pieces(self._edge_rows, f"sum({value}) AS total", per=per)
-        carry = f"sum(total) OVER ({self._across_slices(per)} {_BEFORE_HERE})"
-        return self._with(name, "coalesce(_carry, 0) + _local", local, pieces, carry, per)
 
     def trailing(self, name: str, value: str, length: int) -> OrderedGroups:
         """List the last ``length`` values up to each row, oldest first. They must not be null."""
+        own, carry = f"_{name}", f"_{name}_carry"
         recent = f"{self._within_slice()} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
-        local = self._rows.selectExpr("*", f"collect_list({value}) OVER ({recent}) AS _local")
-        aged = self._edge_rows.selectExpr(
-            "*", f"row_number() OVER ({self._within_slice()} DESC) AS _age"
-        )
-        pieces = self._pieces(
-            aged.where(f"_age <= {length}"),
-            f"sort_array(collect_list(struct(_place, {value} AS value))).value AS tail",
+        earlier = f"{self._across_slices(name)} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
+        both = f"concat(coalesce({carry}, array()), {own})"
+        return self._with(
+            name,
+            {own: f"collect_list({value}) OVER ({recent})"},
+            {carry: f"flatten(collect_list({own}) OVER ({earlier}))"},
+            f"slice({both}, -least(size({both}), {length}), {length})",
         )
-        earlier = f"{self._across_slices()} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
-        both = "concat(coalesce(_carry, array()), _local)"
-        last = f"slice({both}, -least(size({both}), {length}), {length})"
-        carry = f"flatten(collect_list(tail) OVER ({earlier}))"
-        return self._with(name, last, local, pieces, carry)
 
     def run_number(self, name: str, values: Sequence[str]) -> OrderedGroups:
         """Count from 1 the group's runs of consecutive rows with equal values, nulls included."""
-        value = struct_of(values)
-        pieces = self._pieces(
-            self._with_local_run(self._edge_rows, value),
-            "max(_local) AS runs",
-            f"min_by({value}, _place) AS opening",
-            f"max_by({value}, _place) AS closing",
-        ).selectExpr("*", f"opening <=> lag(closing) OVER ({self._across_slices()}) AS continues")
-        carry = f"sum(runs - int(continues)) OVER ({self._across_slices()} {_UP_TO_HERE}) - runs"
-        local = self._with_local_run(self._rows, value)
-        return self._with(name, "coalesce(_carry, 0) + _local", local, pieces, carry)
-
-    def _pieces(self, rows: DataFrame, *summaries: str, per: Sequence[str] = ()) -> DataFrame:
-        """Summarize the piece that each slice holds of each group."""
-        return rows.groupBy(*self._group, "_slice", *per).agg(*exprs(*summaries))
-
-    def _with(
-        self,
-        name: str,
-        value: str,
-        rows: DataFrame,
-        pieces: DataFrame,
-        carry: str,
-        per: Sequence[str] = (),
-    ) -> OrderedGroups:
-        """Add a column, which may use ``_carry``: what the earlier pieces hand on to the row's."""
-        piece = (*self._group, "_slice", *per)
-        carried = pieces.selectExpr(*piece, f"{carry} AS _carry").where("_carry IS NOT NULL")
-        # Only groups that touch a cut have a carry, so the number of slices bounds its size.
-        joined = lookup(rows, F.broadcast(carried), piece, "left")
-        added = joined.selectExpr("*", f"{value} AS {name}").drop("_carry", "_local")
-        return replace(self, _rows=added)
-
-    def _with_local_run(self, rows: DataFrame, value: str) -> DataFrame:
-        starts = f"int(NOT ({value} <=> lag({value}) OVER ({self._within_slice()})))"
-        return (
-            rows.selectExpr("*", f"{starts} AS _starts")
-            .selectExpr("*", f"sum(_starts) OVER ({self._within_slice()} {_UP_TO_HERE}) AS _local")
-            .drop("_starts")
+        value, own, carry = struct_of(values), f"_{name}", f"_{name}_carry"
+        within, across = self._within_slice(), self._across_slices(name)
+        local = {
+            f"{own}_opening": f"first({value}) OVER ({within} {_UP_TO_HERE})",
+            f"{own}_starts": f"NOT ({value} <=> lag({value}) OVER ({within}))",
+            own: f"count_if({own}_starts) OVER ({within} {_UP_TO_HERE})",
+        }
+        carried = {
+            f"{own}_goes_on": f"{own}_opening <=> lag({value}) OVER ({across})",
+            carry: f"sum({own} - int({own}_goes_on)) OVER ({across} {_UP_TO_HERE}) - {own}",
+        }
+        return self._with(name, local, carried, f"zeroifnull({carry}) + {own}")
+
+    def rows(self) -> DataFrame:
+        """The rows with all new columns, which share one shuffle and one table of carries."""
+        partitions = int(self._sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        local = self._with_local(self._sliced.repartitionById(partitions, "_slice"))
+        per = sorted({name for column in self._columns for name in column.per})
+        # Only groups that touch a cut have a carry, so the number of slices bounds their number.
+        carries = F.broadcast(self._carries(per))
+        joined = lookup(local, carries, [*self._group, "_slice", *per], "left")
+        return joined.selectExpr(
+            *self._sliced.drop("_table", "_slice", "_place").columns,
+            *(f"{column.value} AS {column.name}" for column in self._columns),
         )
 
+    def _with(self, *description) -> OrderedGroups:
+        return replace(self, _columns=(*self._columns, _Running(*description)))
+
+    def _with_local(self, rows: DataFrame) -> DataFrame:
+        for column in self._columns:
+            rows = _one_after_another(rows, column.local)
+        return rows
+
+    def _carries(self, per: Sequence[str]) -> DataFrame:
+        """What earlier slices hand on to each slice's first and last group, for each ``per``."""
+        ends = [[f"{pick}({key}, _place)" for key in self._group] for pick in ("min_by", "max_by")]
+        edges = self._sliced.groupBy("_slice").agg(F.expr(stacked(self._group, ends)))
+        at_edges = lookup(self._sliced, F.broadcast(edges), [*self._group, "_slice"], "left_semi")
+        pieces = {"": per, **{f"_{column.name}": column.per for column in self._columns}}
+        is_last = {
+            f"{prefix}_is_last": f"lead(_place) OVER ({self._within_slice(piece)}) IS NULL"
+            for prefix, piece in pieces.items()
+        }
+        local = self._with_local(at_edges.repartition(*self._group, "_slice"))
+        last = _one_after_another(local, is_last).where("_is_last").repartition(*self._group)
+        for column in self._columns:
+            carry = f"_{column.name}_carry"
+            of_last_row = f"first({carry}) OVER ({self._within_slice(column.per)} DESC)"
+            last = _one_after_another(last, column.carried).withColumn(carry, F.expr(of_last_row))
+        carries = (f"_{column.name}_carry" for column in self._columns)
+        return last.select(*self._group, "_slice", *per, *carries)
+
     def _within_slice(self, per: Sequence[str] = ()) -> str:
         return f"PARTITION BY {', '.join([*self._group, '_slice', *per])} ORDER BY _place"
 
-    def _across_slices(self, per: Sequence[str] = ()) -> str:
-        return f"PARTITION BY {', '.join([*self._group, *per])} ORDER BY _slice"
+    def _across_slices(self, name: str, per: Sequence[str] = ()) -> str:
+        return f"PARTITION BY {', '.join([*self._group, *per])}, _{name}_is_last ORDER BY _slice"
+
+
+def _sliced(rows: DataFrame, sort: Sequence[str | Column]) -> DataFrame:
+    """The slices are written to the shared folder, so every later pass and retry sees the same."""
+    return materialize(
+        rows.repartitionByRange(*sort)
+        .sortWithinPartitions(*sort)
+        .selectExpr(
+            "*",
+            "0 AS _table",
+            "spark_partition_id() AS _slice",
+            "monotonically_increasing_id() AS _place",
+        )
+    )
 
 
-def _rows_of_edge_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows of each slice's first and last group: no other can go on in another slice."""
-    ends = [[f"{pick}({column}, _place)" for column in group] for pick in ("min_by", "max_by")]
-    edges = sliced.groupBy("_slice").agg(F.expr(stacked(group, ends)))
-    # There are two edges to a slice.
-    return lookup(sliced, F.broadcast(edges), [*group, "_slice"], "left_semi")
+def _one_after_another(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    for name, value in columns.items():
+        rows = rows.selectExpr("*", f"{value} AS {name}")
+    return rows
