@@ -1,5 +1,6 @@
 """Strict reading and faithful writing of JSON documents."""
 
+import uuid
 from collections.abc import Mapping
 
 from matchlake.functions.expressions import quoted
@@ -8,20 +9,22 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'failure')"
 )
+# A key that no document can know.
+_SEAL = uuid.uuid4().hex
 
 
 def whole_document(text: str, schema: str) -> str:
     """The text parsed as ``schema``, or null unless it is exactly one complete value of that shape.
 
-    ``from_json`` alone stops after the first value and keeps what it could read of a cut one.
-    Inside an envelope, both faults keep the parser from reaching the closing field cleanly.
+    ``from_json`` alone stops after the first value and keeps what it could read of a cut one. So
+    the text goes into an envelope, and counts only if the envelope's seal follows it directly.
     """
-    envelope = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    envelope_schema = f"found array<{schema}>, closed boolean, failure string"
+    envelope = f"""concat('{{"envelope":{{"found":', {text}, ',"{_SEAL}":null}}}}')"""
+    envelope_schema = f"envelope map<string, {schema}>, failure string"
     return (
         f"transform(array(from_json({envelope}, '{envelope_schema}', {_STRICT})), parsed -> "
-        "if(parsed.failure IS NULL AND parsed.closed AND size(parsed.found) = 1, "
-        "parsed.found[0], NULL))[0]"
+        f"if(parsed.failure IS NULL AND map_keys(parsed.envelope) = array('found', '{_SEAL}'), "
+        "parsed.envelope['found'], NULL))[0]"
     )
 
 
