@@ -2,7 +2,8 @@
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,23 @@ def all_queries() -> dict[str, Query]:
 def purpose(function: Callable) -> str:
     """The first line of a function's docstring."""
     return inspect.getdoc(function).splitlines()[0]
+
+
+def parameters_of(query: Query) -> dict[str, type]:
+    """What a query takes beside the session and the dataset, each as a number or as text."""
+    parameters = {}
+    for name, parameter in list(inspect.signature(query, eval_str=True).parameters.items())[2:]:
+        kinds = get_args(parameter.annotation) or [parameter.annotation]
+        parameters[name] = next((kind for kind in (int, float) if kind in kinds), str)
+    return parameters
+
+
+def parse_arguments(query: Query, settings: Iterable[str]) -> dict[str, Any]:
+    """A query's keyword arguments from texts of the form ``name=value``."""
+    parameters, arguments = parameters_of(query), {}
+    for name, _, value in (setting.partition("=") for setting in settings):
+        if name not in parameters:
+            known = ", ".join(parameters) or "no parameter"
+            raise ValueError(f"{query.__name__} takes {known}, not {name}")
+        arguments[name] = parameters[name](value)
+    return arguments

@@ -1,6 +1,7 @@
 """Run the library's jobs on football fixtures and match statistics.
 
-The exit status is 0 for success and 1 if a data check failed or a dry run found faults.
+The exit status is 0 for success and 1 if a data check failed or a dry run found faults. Results
+are printed whole, with tabs between the values, or written to the folder that --output names.
 """
 
 import argparse
@@ -15,20 +16,28 @@ from matchlake.dashboard import views
 from matchlake.ingest.collector import collect_runs
 from matchlake.loading.admission import validate_batches
 from matchlake.loading.batches import Batches
+from matchlake.loading.inserts import catch_up_flags
 from matchlake.loading.loads import finish_open_loads, load_batches, opened_loads
+from matchlake.loading.merges import merge_fixture_records, merge_stat_records
 from matchlake.marts import build as marts
 from matchlake.marts.summary import AVERAGES
+from matchlake.operators.keyed import union_all
 from matchlake.plans import daily_runs
 from matchlake.plans import refresh as refreshes
-from matchlake.quality.models import CHECKS, Verdict, check_models
+from matchlake.quality.clubs import as_club_batches
+from matchlake.quality.models import Verdict, check_models
 from matchlake.session import build_session
-from matchlake.sources.dataset import Dataset
+from matchlake.sources.dataset import Dataset, FromStore
 from matchlake.sources.folders import Folder
 from matchlake.sources.handoff_folder import HandoffFolder, read_document
+from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
+from matchlake.sources.tables import read_parquet
 from matchlake.streaming import live, loads
 from matchlake.streaming.inbox import Inbox
 
+_OUTPUT_HELP = "a new folder for the result, in Parquet"
+
 # Each streaming job, and the schema of each inbox that it reads.
 STREAMS = {
     "batches": (loads.load_arriving_batches, [schemas.HANDOFF_BATCHES]),
@@ -44,7 +53,8 @@ STREAMS = {
 def init(spark: SparkSession, options: Namespace) -> None:
     """Create a store, empty or starting from the raw tables of a dataset."""
     if options.data:
-        Store.copy_of(Dataset(spark, options.data), options.store)
+        for table in Store.copy_of(Dataset(spark, options.data), options.store).tables:
+            table.compact()
     else:
         Store(spark, options.store).create()
 
@@ -52,28 +62,54 @@ def init(spark: SparkSession, options: Namespace) -> None:
 def collect(spark: SparkSession, options: Namespace) -> None:
     """Turn landed responses into hand-off files, passing over matches that have statistics."""
     store = Store(spark, options.store)
-    collection = collect_runs(_responses(spark, options), store.matches.read(), store.reports)
+    collection = collect_runs(_responses(spark, options), store.matches.near, store.reports)
     collection.hand_off(HandoffFolder(Folder(spark, options.handoff)))
-    _show(collection.counts())
+    _deliver(collection.counts(store.matches.read()), options.output)
 
 
 def validate(spark: SparkSession, options: Namespace) -> int:
     """List the hand-off batches that could not be loaded alone, and change nothing."""
     store = Store(spark, options.store)
     verdicts = validate_batches(_batches(spark, options), store.teams.read(), store.matches.read())
-    faulty = verdicts.where("NOT loadable")
-    _show(faulty)
+    faulty = materialize(verdicts.where("NOT loadable"))
+    _deliver(faulty.orderBy("batch_id"), options.output)
     return 0 if faulty.isEmpty() else 1
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load hand-off batches into the store, each whole or not at all."""
-    _show(load_batches(Store(spark, options.store), _batches(spark, options)).outcome())
+    outcome = load_batches(Store(spark, options.store), _batches(spark, options)).outcome()
+    _deliver(outcome.orderBy("batch_id"), options.output)
+
+
+def flag(spark: SparkSession, options: Namespace) -> None:
+    """Flag the matches that have statistics, as is due after the streams have loaded some."""
+    store = Store(spark, options.store)
+    finish_open_loads(store)
+    _deliver(catch_up_flags(store).select("fixture_id"), options.output)
+
+
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Let newer fixture or statistics records correct the store, and list what changed."""
+    store = Store(spark, options.store)
+    merges = (
+        (options.fixtures, schemas.FIXTURE_RECORDS, merge_fixture_records, ["fixture_id"]),
+        (options.stats, schemas.STAT_RECORDS, merge_stat_records, schemas.SIDE_KEY),
+    )
+    if not (options.fixtures or options.stats):
+        raise SystemExit("merge needs --fixtures, --stats or both")
+    finish_open_loads(store)
+    changes = (
+        apply(store, read_parquet(Folder(spark, path), schema)).select("change", *key)
+        for path, schema, apply, key in merges
+        if path
+    )
+    _deliver(union_all(changes), options.output)
 
 
 def build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three marts from the store."""
-    _show(marts.describe_models(marts.build_models(Store(spark, options.store))))
+    _deliver(marts.describe_models(marts.build_models(Store(spark, options.store))))
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -112,12 +148,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold each table's small writes into one, and list the folders that are no longer read."""
+    """Fold each table's small writes into one, and list the data that is no longer read."""
     store = Store(spark, options.store)
     finish_open_loads(store)
     published = [marts.mart_table(store, name) for name in marts.MARTS]
     streamed = [live.scoreboard(store), live.hourly_calls(store), live.complete_matches(store)]
-    for table in (*store.tables, *published, *streamed):
+    state = [*loads.waiting_answers(store), *live.waiting_sides(store), daily_runs.run_log(store)]
+    for table in (*store.tables, *published, *streamed, *state):
         table.compact()
     done = opened_loads(store, but={load.tag for load in daily_runs.unlogged_loads(store)})
     for path in [*store.superseded(), *(load.folder.path for load in done)]:
@@ -125,9 +162,9 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def leaderboard(spark: SparkSession, options: Namespace) -> None:
-    """Show the best teams of the published team mart on one average."""
+    """Show all teams of the published team mart on one average, the highest first."""
     ranked = views.leaderboard(_mart(spark, options, marts.TEAM_SUMMARY), options.metric)
-    _show(ranked.where("value IS NOT NULL").orderBy("position", ascending=False))
+    _deliver(ranked.orderBy("value", "position", ascending=False), options.output)
 
 
 def match(spark: SparkSession, options: Namespace) -> None:
@@ -137,22 +174,26 @@ def match(spark: SparkSession, options: Namespace) -> None:
         chosen = views.latest_match(details)
     else:
         chosen = views.find_match(details, options.fixture)
-    _show(views.with_captions(chosen).select("headline", "caption"))
-    _show(views.chart_series(chosen))
+    _deliver(views.with_captions(chosen).select("headline", "caption"))
+    _deliver(views.chart_series(chosen))
 
 
 def compare(spark: SparkSession, options: Namespace) -> None:
     """Compare two teams of the published team mart."""
-    _show(views.compare_pair(_mart(spark, options, marts.TEAM_SUMMARY), *options.teams))
+    _deliver(views.compare_pair(_mart(spark, options, marts.TEAM_SUMMARY), *options.teams))
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a dataset, and show its first rows or write all of them."""
-    rows = catalog.all_queries()[options.name](spark, options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    """Run a named query on a dataset, on a store, or on a store with a dataset's other tables."""
+    run = catalog.all_queries()[options.name]
+    if not (options.data or options.store):
+        raise SystemExit("query needs --data, --store or both")
+    try:
+        arguments = catalog.parse_arguments(run, options.set)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    source = FromStore(options.store, options.data) if options.store else options.data
+    _deliver(run(spark, source, **arguments), options.output)
 
 
 def make_parser() -> argparse.ArgumentParser:
@@ -164,6 +205,8 @@ def make_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, help=about, description=about)
         added.set_defaults(command=command)
         added.add_argument("--store", required=True, help="the store's folder")
+        if command in (collect, validate, load, flag, merge, leaderboard):
+            added.add_argument("--output", help=_OUTPUT_HELP)
         return added
 
     def on_responses(command) -> argparse.ArgumentParser:
@@ -174,11 +217,16 @@ def make_parser() -> argparse.ArgumentParser:
     on_store(init).add_argument("--data", help="a dataset folder with the three raw tables")
     on_responses(collect).add_argument("--handoff", required=True, help="the folder to write")
     for command in (validate, load):
-        source = on_store(command).add_mutually_exclusive_group(required=True)
+        loading = on_store(command)
+        loading.add_argument("--clubs", action="store_true", help="take new team ids as clubs")
+        source = loading.add_mutually_exclusive_group(required=True)
         source.add_argument("--handoff", help="a folder of hand-off files")
         source.add_argument("--batches", help="a table of hand-off batches, in Parquet")
         source.add_argument("--files", nargs=2, metavar=("FIXTURES", "STATS"), help="one batch")
-    for command in (build, check, resume, compact):
+    merging = on_store(merge)
+    merging.add_argument("--fixtures", help="a table of fixture records, in Parquet")
+    merging.add_argument("--stats", help="a table of statistics records, in Parquet")
+    for command in (build, check, resume, flag, compact):
         on_store(command)
     for command in (refresh, daily):
         on_responses(command)
@@ -193,13 +241,17 @@ def make_parser() -> argparse.ArgumentParser:
     querying = commands.add_parser(
         "query",
         help=catalog.purpose(query),
-        epilog="\n".join(f"{name:26}{catalog.purpose(run)}" for name, run in queries.items()),
+        epilog="\n".join(_help_line(name, run) for name, run in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     querying.set_defaults(command=query)
     querying.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    querying.add_argument("--data", required=True, help="the dataset's folder")
-    querying.add_argument("--output", help="a new folder for the result, in Parquet")
+    querying.add_argument("--data", help="the dataset's folder")
+    querying.add_argument("--store", help="a store to take the teams, matches and statistics from")
+    querying.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
+    querying.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -210,16 +262,27 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return options.command(spark or build_session(), options) or 0
 
 
+def _help_line(name: str, run: catalog.Query) -> str:
+    parameters = "".join(f" [{parameter}]" for parameter in catalog.parameters_of(run))
+    return f"{name:26}{catalog.purpose(run)}{parameters}"
+
+
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.RESPONSES).parquet(options.responses)
+    return read_parquet(Folder(spark, options.responses), schemas.RESPONSES)
 
 
 def _batches(spark: SparkSession, options: Namespace) -> Batches:
     if options.handoff:
-        return Batches.from_folder(HandoffFolder(Folder(spark, options.handoff)))
-    if options.files:
-        return Batches.from_documents(*(read_document(spark, path) for path in options.files))
-    return Batches.from_table(spark.read.schema(schemas.HANDOFF_BATCHES).parquet(options.batches))
+        batches = Batches.from_folder(HandoffFolder(Folder(spark, options.handoff)))
+    elif options.files:
+        batches = Batches.from_documents(*(read_document(spark, path) for path in options.files))
+    else:
+        table = read_parquet(Folder(spark, options.batches), schemas.HANDOFF_BATCHES)
+        batches = Batches.from_table(table)
+    if not options.clubs:
+        return batches
+    store = Store(spark, options.store)
+    return as_club_batches(batches, store.teams.read(), store.matches.read())
 
 
 def _mart(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
@@ -227,9 +290,15 @@ def _mart(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
 
 
 def _conclude(verdict: Verdict) -> int:
-    verdict.report.show(len(CHECKS), truncate=False)
+    _deliver(verdict.report)
     return 0 if verdict.passed else 1
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=False)
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to a folder, or print them one partition at a time."""
+    if output:
+        rows.write.parquet(output)
+        return
+    print(*rows.columns, sep="\t")
+    for row in rows.selectExpr(*(f"string({name})" for name in rows.columns)).toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")

@@ -1,10 +1,11 @@
-"""Dashboard answers over a dataset folder."""
+"""Dashboard answers over a dataset folder, or from the marts that a store has published."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.dashboard import views
+from matchlake.marts.build import MATCH_DETAILS, TEAM_SUMMARY, mart_table
 from matchlake.marts.queries import match_details, team_summary
 from matchlake.marts.summary import AVERAGES
 from matchlake.sources.dataset import Dataset
@@ -12,7 +13,7 @@ from matchlake.sources.dataset import Dataset
 
 def teams_by_possession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which teams hold the ball most."""
-    summary = team_summary(spark, data_dir)
+    summary = _summary(spark, data_dir)
     return views.by_possession(summary.select("team_name", "matches_with_stats", "avg_possession"))
 
 
@@ -20,46 +21,56 @@ def team_leaderboard(
     spark: SparkSession, data_dir: str, metrics: str | Sequence[str] = AVERAGES
 ) -> DataFrame:
     """Put all teams in order of each of the six averages."""
-    return views.leaderboard(team_summary(spark, data_dir), metrics)
+    return views.leaderboard(_summary(spark, data_dir), metrics)
 
 
 def team_picker(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the teams that can be compared, in the selector's order."""
-    return views.team_options(team_summary(spark, data_dir))
+    return views.team_options(_summary(spark, data_dir))
 
 
 def match_picker(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detailed matches newest first, with the labels of the match selector."""
-    return views.match_options(match_details(spark, data_dir))
+    return views.match_options(_details(spark, data_dir))
 
 
 def matches_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all detailed matches sorted newest first, each with its headline and caption."""
-    return views.by_date(views.with_captions(match_details(spark, data_dir)))
+    return views.by_date(views.with_captions(_details(spark, data_dir)))
 
 
 def dashboard_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give what the dashboard opens with: a count, the latest match and a pair of teams."""
-    return views.defaults(team_summary(spark, data_dir), match_details(spark, data_dir))
+    return views.defaults(_summary(spark, data_dir), _details(spark, data_dir))
 
 
 def match_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape every detailed match into home and away chart series."""
-    return views.chart_series(match_details(spark, data_dir))
+    return views.chart_series(_details(spark, data_dir))
 
 
 def match_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every match selection with its score line, caption and charted metrics."""
     requests = Dataset(spark, data_dir).view_requests
-    return views.answer_match_requests(requests, match_details(spark, data_dir))
+    return views.answer_match_requests(requests, _details(spark, data_dir))
 
 
 def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every selection of two teams with their five averages."""
     requests = Dataset(spark, data_dir).view_requests
-    return views.answer_comparison_requests(requests, team_summary(spark, data_dir))
+    return views.answer_comparison_requests(requests, _summary(spark, data_dir))
 
 
 def popular_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of teams that users compare most, to prepare those answers ahead."""
     return views.frequent_comparisons(Dataset(spark, data_dir).view_requests)
+
+
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Dataset(spark, data_dir).store
+    return mart_table(store, TEAM_SUMMARY).read() if store else team_summary(spark, data_dir)
+
+
+def _details(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Dataset(spark, data_dir).store
+    return mart_table(store, MATCH_DETAILS).read() if store else match_details(spark, data_dir)

@@ -5,7 +5,7 @@ A fixture is *pending* if the source lists it as finished and the store has no s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs
 from matchlake.functions.values import cleaned_number
-from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report_responses
-from matchlake.ingest.handoff import fixture_documents, stats_documents
-from matchlake.ingest.responses import flatten_listings, flatten_statistics
+from matchlake.ingest.flat import (
+    UNUSABLE_LISTINGS,
+    UNUSABLE_STATISTICS,
+    records_of,
+    report_responses,
+)
+from matchlake.ingest.handoff import fixture_entries, stats_entries
+from matchlake.ingest.responses import classify, flatten_listings, flatten_statistics
 from matchlake.operators.concurrency import side_by_side
-from matchlake.operators.keyed import concerned_by, first_per_key, union_all, with_keys_of
-from matchlake.schemas import FINISHED, METRIC_NAMES
+from matchlake.operators.keyed import first_per_key, union_all
+from matchlake.schemas import FINISHED, METRIC_NAMES, STATISTICS_ENDPOINT
 from matchlake.sources.handoff_folder import FIXTURES, STATS, HandoffFolder
 from matchlake.sources.reports import Reports
-from matchlake.sources.scratch import materialize
 
 LANDING_ORDER = ("response_id", "pos")
 
@@ -51,23 +55,35 @@ def find_pending(listings: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def first_answers(team_records: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
-    """For each ``wanted`` key, the team records of its first response that has any."""
-    first = team_records.groupBy(*key).agg(F.expr("min(response_id) AS response_id"))
-    return with_keys_of(team_records, first.join(wanted, list(key), "left_semi"), ["response_id"])
+def first_answers(responses: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` key, the team records of its first response that has any.
+
+    No other body is parsed, and each task sends on only its own first response for a key.
+    """
+    team_records = records_of(flatten_statistics(responses.join(wanted, list(key), "left_semi")))
+    arrival = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY response_id) AS arrival"
+    return team_records.selectExpr("*", arrival).where("arrival = 1").drop("arrival")
+
+
+def report_statistics_calls(responses: DataFrame, reports: Reports, tag: str | None) -> None:
+    """Report the unusable statistics responses, without reading what the others say."""
+    unusable = classify(responses.where(f"endpoint = '{STATISTICS_ENDPOINT}'")).where("NOT ok")
+    reports.add(UNUSABLE_STATISTICS, unusable.select("response_id", "run_id", "error_code"), tag)
 
 
 @dataclass(frozen=True)
 class Collection:
-    """The batches that collector runs make. Each run's id is its ``batch_id``."""
+    """The batches that collector runs make. Each run's id is its ``batch_id``.
+
+    ``batches`` names every run, once for each of its calls.
+    """
 
     batches: DataFrame
     fixtures: DataFrame
     pending: DataFrame
     team_records: DataFrame
-    completed: DataFrame
 
-    def counts(self) -> DataFrame:
+    def counts(self, matches: DataFrame) -> DataFrame:
         """One row per run, failed ones too, that says how much it saw and collected."""
         collected = self.team_records.groupBy("batch_id", "fixture_id").count()
         events = union_all(
@@ -78,7 +94,7 @@ class Collection:
                 collected.selectExpr("batch_id", "count AS records"),
             ]
         )
-        already_complete = self.completed.agg(F.expr("count(*)")).scalar()
+        already_complete = completed_fixtures(matches).agg(F.expr("count(*)")).scalar()
         return (
             events.groupBy(F.expr("batch_id AS run_id"))
             .agg(
@@ -98,42 +114,33 @@ class Collection:
             f"* EXCEPT ({', '.join(METRIC_NAMES)})",
             *(f"{_without_percent_sign(name)} AS {name}" for name in METRIC_NAMES),
         )
-        fixtures, stats = side_by_side(
-            self.batches.sparkSession,
-            lambda: fixture_documents(self.fixtures, LANDING_ORDER, self.batches),
-            lambda: stats_documents(team_records, LANDING_ORDER, self.batches),
-        )
+        fixtures = fixture_entries(self.fixtures, LANDING_ORDER, self.batches)
+        stats = stats_entries(team_records, LANDING_ORDER, self.batches)
         folder.write({FIXTURES: fixtures, STATS: stats})
 
 
 def collect_runs(
-    responses: DataFrame, matches: DataFrame, reports: Reports, tag: str | None = None
+    responses: DataFrame,
+    matches_near: Callable[[DataFrame], DataFrame],
+    reports: Reports,
+    tag: str | None = None,
 ) -> Collection:
     """Make one batch of each run's usable responses, and report the others.
 
     A batch holds all that the run listed, and its first statistics for each pending fixture.
+    ``matches_near`` gives the stored matches that can concern some listed fixtures.
     """
-    listed, answered = side_by_side(
+    listed, _ = side_by_side(
         responses.sparkSession,
         lambda: report_responses(flatten_listings(responses), reports, UNUSABLE_LISTINGS, tag),
-        lambda: report_responses(flatten_statistics(responses), reports, UNUSABLE_STATISTICS, tag),
-    )
-    fixtures = listed.withColumnRenamed("run_id", "batch_id")
-    offered = answered.withColumnRenamed("run_id", "batch_id")
-    completed = completed_fixtures(matches)
-    finished = listed_as_finished(fixtures)
-    pending = materialize(
-        finished.selectExpr("batch_id", "fixture_id")
-        .distinct()
-        .join(concerned_by(completed, finished, ["fixture_id"]), "fixture_id", "left_anti")
-    )
-    return Collection(
-        batches=responses.selectExpr("run_id AS batch_id").distinct(),
-        fixtures=fixtures,
-        pending=pending,
-        team_records=first_answers(offered, ["batch_id", "fixture_id"], pending),
-        completed=completed,
+        lambda: report_statistics_calls(responses, reports, tag),
     )
+    finished = listed_as_finished(listed).select("run_id", "fixture_id")
+    completed = completed_fixtures(matches_near(finished))
+    pending = finished.distinct().join(completed, "fixture_id", "left_anti")
+    team_records = first_answers(responses, ["run_id", "fixture_id"], pending)
+    by_run = (responses.select("run_id"), listed, pending, team_records)
+    return Collection(*(rows.withColumnRenamed("run_id", "batch_id") for rows in by_run))
 
 
 def _without_percent_sign(value: str) -> str:

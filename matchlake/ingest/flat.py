@@ -29,7 +29,7 @@ def report_responses(
 
 def report_documents(flat: DataFrame, reports: Reports) -> DataFrame:
     """Report the malformed ones among flattened documents, and return the others' records."""
-    return _report_faults(flat, ["batch_id", "volume"], reports, MALFORMED_DOCUMENTS, None)
+    return _report_faults(flat, ["batch_id"], reports, MALFORMED_DOCUMENTS, None)
 
 
 def _report_faults(

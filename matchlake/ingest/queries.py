@@ -15,22 +15,14 @@ from matchlake.ingest.flat import (
 from matchlake.operators.conform import conform_metrics
 from matchlake.schemas import FIXTURE_NAMES, METRIC_NAMES
 from matchlake.sources.dataset import Dataset
-from matchlake.sources.folders import Folder
-from matchlake.sources.handoff_folder import (
-    FIXTURES,
-    STATS,
-    HandoffFolder,
-    documents_in_column,
-    read_documents,
-)
+from matchlake.sources.handoff_folder import FIXTURES, STATS, HandoffFolder, documents_in_column
 from matchlake.sources.reports import Reports
-from matchlake.sources.scratch import materialize, output_folder
+from matchlake.sources.scratch import output_folder
 from matchlake.sources.tables import Table
 
 DEFAULT_LEAGUE = 39
 DEFAULT_SEASON = 2024
 
-_POS = "CAST(pos AS int) AS pos"
 _TEAM_RECORD = ("team_id", "team_name", *METRIC_NAMES)
 
 
@@ -69,10 +61,11 @@ def explode_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.stat_values(Dataset(spark, data_dir).responses)
 
 
-def pivot_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each team's labelled values into the 12 typed metrics, and report unusable responses."""
-    flat = responses.flatten_statistics(Dataset(spark, data_dir).responses)
-    typed = conform_metrics(flat)
+def pivot_team_stats(
+    spark: SparkSession, data_dir: str, fixture_id: int | None = None
+) -> DataFrame:
+    """Turn each team's labelled values into the 12 typed metrics, for all fixtures or for one."""
+    typed = responses.team_statistics(Dataset(spark, data_dir).responses, fixture_id)
     return report_responses(typed, Reports.in_scratch(spark), UNUSABLE_STATISTICS).selectExpr(
         "response_id", "pos AS team_pos", "fixture_id", *_TEAM_RECORD, "has_unfit"
     )
@@ -92,9 +85,9 @@ def pending_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_pending_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first statistics that landed for each pending fixture, in whichever run."""
-    offered = records_of(responses.flatten_statistics(Dataset(spark, data_dir).responses))
-    typed = materialize(conform_metrics(offered))
-    taken = collector.first_answers(typed, ["fixture_id"], pending_fixtures(spark, data_dir))
+    landed = Dataset(spark, data_dir).responses
+    pending = pending_fixtures(spark, data_dir)
+    taken = conform_metrics(collector.first_answers(landed, ["fixture_id"], pending))
     return taken.selectExpr("fixture_id", "pos AS team_pos", "response_id", *_TEAM_RECORD)
 
 
@@ -104,34 +97,35 @@ def collect_handoff_files(
     """Write each collector run's two hand-off documents, and count what went into them."""
     data = Dataset(spark, data_dir)
     matches = data.table_or_empty("raw_matches")
-    collection = collector.collect_runs(data.responses, matches, Reports.in_scratch(spark))
+    reports = Reports.in_scratch(spark)
+    collection = collector.collect_runs(data.responses, lambda _: matches, reports)
     collection.hand_off(_handoff_folder(spark, folder))
-    return collection.counts()
+    return collection.counts(matches)
 
 
 def read_fixture_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the dataset's fixtures documents, or the files in ``folder``, into ordered records."""
-    documents = _documents(Dataset(spark, data_dir), "fixtures_json", folder)
+    documents = _documents(Dataset(spark, data_dir), FIXTURES, folder)
     flat = handoff.flatten_fixture_documents(documents)
     records = report_documents(flat, Reports.in_scratch(spark))
-    return records.selectExpr("batch_id", _POS, *FIXTURE_NAMES)
+    return records.selectExpr("batch_id", "pos", *FIXTURE_NAMES)
 
 
 def read_stats_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the dataset's statistics documents, or the files in ``folder``, into typed records."""
-    documents = _documents(Dataset(spark, data_dir), "stats_json", folder)
+    documents = _documents(Dataset(spark, data_dir), STATS, folder)
     flat = handoff.flatten_stats_documents(documents)
     records = report_documents(flat, Reports.in_scratch(spark))
-    return records.selectExpr("batch_id", "fixture_key", _POS, "fixture_id", *_TEAM_RECORD)
+    return records.selectExpr("batch_id", "fixture_key", "pos", "fixture_id", *_TEAM_RECORD)
 
 
 def write_fixture_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each batch's fixture records as a hand-off file, and return the files read back."""
     offered = Dataset(spark, data_dir).fixture_records
     target = _handoff_folder(spark, folder)
-    target.write({FIXTURES: handoff.fixture_documents(_once(offered), ["record_id"], offered)})
+    target.write({FIXTURES: handoff.fixture_entries(_once(offered), ["record_id"], offered)})
     written = records_of(handoff.flatten_fixture_documents(target.read(FIXTURES)))
-    return written.selectExpr("batch_id", _POS, *FIXTURE_NAMES)
+    return written.selectExpr("batch_id", "pos", *FIXTURE_NAMES)
 
 
 def write_stats_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -139,9 +133,9 @@ def write_stats_files(spark: SparkSession, data_dir: str, folder: str | None = N
     offered = Dataset(spark, data_dir).stat_records
     typed = conform_metrics(_once(offered))
     target = _handoff_folder(spark, folder)
-    target.write({STATS: handoff.stats_documents(typed, ["record_id"], offered)})
+    target.write({STATS: handoff.stats_entries(typed, ["record_id"], offered)})
     written = records_of(handoff.flatten_stats_documents(target.read(STATS)))
-    return written.selectExpr("batch_id", "bigint(fixture_key) AS fixture_id", _POS, *_TEAM_RECORD)
+    return written.selectExpr("batch_id", "bigint(fixture_key) AS fixture_id", "pos", *_TEAM_RECORD)
 
 
 def compact_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -160,7 +154,7 @@ def _handoff_folder(spark: SparkSession, path: str | None) -> HandoffFolder:
     return HandoffFolder(output_folder(spark, path, "handoff"))
 
 
-def _documents(data: Dataset, column: str, folder: str | None) -> DataFrame:
+def _documents(data: Dataset, kind: str, folder: str | None) -> DataFrame:
     if folder:
-        return read_documents(Folder(data.spark, folder))
-    return documents_in_column(data.handoff_batches, column)
+        return _handoff_folder(data.spark, folder).read(kind)
+    return documents_in_column(data.handoff_batches, f"{kind}_json")

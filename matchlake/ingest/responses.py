@@ -11,7 +11,6 @@ from matchlake.functions.documents import evaluated_once, variant_text, whole_do
 from matchlake.functions.expressions import quoted
 from matchlake.functions.values import cleaned_number, number_value
 from matchlake.ingest.flat import records_of
-from matchlake.operators.concurrency import over_all_cores
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import last_per_key
 from matchlake.schemas import FIXTURE_FIELDS, FIXTURES_ENDPOINT, METRICS, STATISTICS_ENDPOINT
@@ -50,7 +49,7 @@ def parse_bodies(responses: DataFrame, element_schema: str) -> DataFrame:
         "WHEN http_status <> 200 THEN CAST(http_status AS string) "
         f"WHEN payload IS NULL THEN '{MALFORMED_BODY}' END"
     )
-    parsed = over_all_cores(responses).selectExpr("*", f"{evaluated_once(payload)} AS payload")
+    parsed = responses.selectExpr("*", f"{evaluated_once(payload)} AS payload")
     return parsed.selectExpr(
         "* EXCEPT (payload)", "payload.response AS elements", f"{error_code} AS error_code"
     )
@@ -124,10 +123,11 @@ def flatten_statistics(responses: DataFrame) -> DataFrame:
     )
 
 
-def fixture_statistics(responses: DataFrame, fixture_id: int) -> DataFrame:
-    """The typed team records of every usable statistics response for one fixture."""
-    calls = responses.where(f"fixture_id = {fixture_id:d}")
-    return conform_metrics(records_of(flatten_statistics(calls)))
+def team_statistics(responses: DataFrame, fixture_id: int | None = None) -> DataFrame:
+    """Like ``flatten_statistics`` with typed metrics, for all fixtures or for one."""
+    if fixture_id is not None:
+        responses = responses.where(f"fixture_id = {fixture_id:d}")
+    return conform_metrics(flatten_statistics(responses))
 
 
 def label_pairs(responses: DataFrame) -> DataFrame:

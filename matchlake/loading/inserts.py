@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import stacked
 from matchlake.functions.values import too_long
 from matchlake.operators.conform import conform_fixtures
-from matchlake.operators.keyed import first_per_key, first_unseen, union_all
+from matchlake.operators.keyed import first_per_key, first_unseen, union_all, unseen
 from matchlake.schemas import MATCH_VALUES, METRIC_NAMES, SIDE_KEY, SIDES, TEAM_NAME_LIMIT
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
@@ -39,38 +39,28 @@ def first_team_names(fixtures: DataFrame, order: Sequence[str] = RECORD_ORDER) -
     return first_per_key(team_offers(fixtures, order), ["team_id"], [*order, "side"])
 
 
-def insert_teams(
-    store: Store, fixtures: DataFrame, order: Sequence[str], tag: str | None = None
+def append_matches(
+    store: Store, unstored: DataFrame, order: Sequence[str], tag: str | None = None
 ) -> DataFrame:
-    """Add the unseen teams of fixture records whose names are known to be fit and free."""
-    offers = team_offers(fixtures, order)
-    new = first_unseen(offers, store.teams.read(), ["team_id"], [*order, "side"])
-    return store.teams.append(new, tag)
-
-
-def insert_matches(
-    store: Store, typed: DataFrame, order: Sequence[str], tag: str | None = None
-) -> DataFrame:
-    """Add the unseen fixtures, of any status, unflagged and stamped with the load time in UTC."""
-    offered = typed.selectExpr("fixture_id", *MATCH_VALUES, *order)
-    new = first_unseen(offered, store.matches.read(), ["fixture_id"], order)
+    """Add each fixture's first record, unflagged and stamped with the load time in UTC."""
+    offered = unstored.selectExpr("fixture_id", *MATCH_VALUES, *order)
+    new = first_per_key(offered, ["fixture_id"], order)
     stamped = new.selectExpr("*", "false AS has_stats", f"{LOAD_TIME} AS inserted_at")
     return store.matches.append(stamped, tag)
 
 
-def insert_team_stats(
-    store: Store, typed: DataFrame, order: Sequence[str], tag: str | None = None
+def append_team_stats(
+    store: Store, unstored: DataFrame, order: Sequence[str], tag: str | None = None
 ) -> DataFrame:
-    """Add the statistics of unseen fixture and team pairs, null teams being equal."""
-    offered = typed.selectExpr(*SIDE_KEY, *METRIC_NAMES, *order)
-    new = first_unseen(offered, store.team_stats.read(), SIDE_KEY, order)
+    """Add the first statistics of each fixture and team pair, null teams being equal."""
+    new = first_per_key(unstored.selectExpr(*SIDE_KEY, *METRIC_NAMES, *order), SIDE_KEY, order)
     return store.team_stats.append(with_new_stat_ids(store, new, order), tag)
 
 
 def with_new_stat_ids(store: Store, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give rows that are about to be stored rising ids above all stored ones, with gaps."""
-    next_id = store.team_stats.read().agg(F.expr("coalesce(max(stat_id), 0) + 1")).scalar()
-    return rows.orderBy(*order).withColumn("stat_id", next_id + F.monotonically_increasing_id())
+    """Give rows that are about to be stored ids of their own above all stored ones, with gaps."""
+    stat_id = store.highest_stat_id() + 1 + F.monotonically_increasing_id()
+    return rows.sortWithinPartitions(*order).withColumn("stat_id", stat_id)
 
 
 def newly_flagged(matches: DataFrame, with_stats: DataFrame) -> DataFrame:
@@ -79,9 +69,9 @@ def newly_flagged(matches: DataFrame, with_stats: DataFrame) -> DataFrame:
     return unflagged.withColumn("has_stats", F.lit(True))
 
 
-def catch_up_flags(store: Store, stat_records: DataFrame) -> DataFrame:
+def catch_up_flags(store: Store, *stat_records: DataFrame) -> DataFrame:
     """Flag each match that has any stored or offered statistics, whatever their team or values."""
-    ids = union_all(rows.select("fixture_id") for rows in (store.team_stats.read(), stat_records))
+    ids = union_all(rows.select("fixture_id") for rows in (store.team_stats.read(), *stat_records))
     return store.matches.merge(newly_flagged(store.matches.read(), ids.distinct()))
 
 
@@ -109,16 +99,18 @@ def load_fixture_records(
     store: Store, records: DataFrame, order: Sequence[str] = RECORD_ORDER, tag: str | None = None
 ) -> DataFrame:
     """Type raw fixture records and add the unseen ones. Their teams are not checked."""
-    fit = keep_loadable(store, conform_fixtures(records), order, FIXTURES_SET_ASIDE, tag)
-    return insert_matches(store, fit, order, tag)
+    typed = conform_fixtures(records).select("fixture_id", *MATCH_VALUES, *order, "has_unfit")
+    fit = keep_loadable(store, typed, order, FIXTURES_SET_ASIDE, tag)
+    return append_matches(store, unseen(fit, store.matches.near(fit), ["fixture_id"]), order, tag)
 
 
 def load_stat_records(
     store: Store, typed: DataFrame, order: Sequence[str] = RECORD_ORDER, tag: str | None = None
 ) -> DataFrame:
     """Add conformed statistics records that are unseen. Their fixture and team are not checked."""
-    fit = keep_loadable(store, typed, order, STATS_SET_ASIDE, tag)
-    return insert_team_stats(store, fit, order, tag)
+    offered = typed.select(*SIDE_KEY, *METRIC_NAMES, *order, "has_unfit")
+    fit = keep_loadable(store, offered, order, STATS_SET_ASIDE, tag)
+    return append_team_stats(store, unseen(fit, store.team_stats.near(fit), SIDE_KEY), order, tag)
 
 
 def keep_loadable(

@@ -1,7 +1,6 @@
 """Keeping marts current from what changed, without reading the whole history again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.marts.build import MATCH_RESULTS, TEAM_SUMMARY, mart_table
 from matchlake.marts.matches import results_mart
@@ -16,20 +15,19 @@ def rebuild_summary(store: Store) -> DataFrame:
     return _publish_totals(store, team_totals(store.team_stats.read()))
 
 
-def update_summary(store: Store, new_stats: DataFrame) -> DataFrame:
-    """Add newly stored statistics to the saved totals, and publish and return the team mart.
+def update_summary(store: Store) -> DataFrame:
+    """Add the loads that the saved totals lack to them, and publish and return the team mart.
 
-    Pass the rows of loads in their order. Rows up to the greatest ``stat_id`` in the totals are
-    passed over, so a repeated update counts once. Corrections of stored rows need a rebuild.
+    The totals are tagged with the version of the statistics table that they cover. So every load
+    counts once, however often or late this is called. A correction of stored rows, or a compaction
+    before the loads were counted, leads to a rebuild.
     """
     saved = store.state(_TOTALS)
-    if not saved.exists():
+    counted = max(saved.tags(), default=None)
+    new_stats = store.team_stats.appended_since(counted) if counted else None
+    if new_stats is None:
         return rebuild_summary(store)
-    earlier = saved.read()
-    counted_up_to = earlier.agg(F.max("last_stat_id")).first()[0]
-    if counted_up_to is not None:
-        new_stats = new_stats.where(f"stat_id > {counted_up_to}")
-    totals = earlier.unionByName(team_totals(new_stats))
+    totals = saved.read().unionByName(team_totals(new_stats))
     return _publish_totals(store, add_totals(totals, ["team_id"]))
 
 
@@ -54,5 +52,5 @@ def update_results(store: Store, changed_matches: DataFrame) -> DataFrame:
 
 
 def _publish_totals(store: Store, totals: DataFrame) -> DataFrame:
-    summary = summarize_totals(store.state(_TOTALS).replace(totals), store.teams.read())
-    return mart_table(store, TEAM_SUMMARY).replace(summary)
+    saved = store.state(_TOTALS).replace(totals, store.team_stats.version())
+    return mart_table(store, TEAM_SUMMARY).replace(summarize_totals(saved, store.teams.read()))

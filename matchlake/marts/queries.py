@@ -71,7 +71,7 @@ def update_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     added = load_stat_records(store, conform_metrics(data.stat_records))
     added_by_id = summary.with_team_names(added.groupBy("team_id").count(), data.teams)
     added_by_name = added_by_id.groupBy("team_name").sum("count").toDF("team_name", "rows_added")
-    updated = incremental.update_summary(store, added)
+    updated = incremental.update_summary(store)
     return updated.join(added_by_name, "team_name", "left").fillna({"rows_added": 0})
 
 

@@ -40,15 +40,15 @@ def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def team_totals(team_stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The totals of each team id, and the greatest ``stat_id`` that went into them."""
+    """The totals of each team id."""
     totals = (f"{total} AS {name}" for name, total in _TOTALS.items())
-    return team_stats.groupBy(*by, "team_id").agg(*exprs(*totals, "max(stat_id) AS last_stat_id"))
+    return team_stats.groupBy(*by, "team_id").agg(*exprs(*totals))
 
 
 def add_totals(totals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add up the totals that share a key."""
     sums = (f"sum({name}) AS {name}" for name in _TOTALS)
-    return totals.groupBy(*key).agg(*exprs(*sums, "max(last_stat_id) AS last_stat_id"))
+    return totals.groupBy(*key).agg(*exprs(*sums))
 
 
 def summarize_totals(totals: DataFrame, teams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ number of passes that is about logarithmic in the length of the longest chain, n
 handles a node's neighbours only through a minimum and a join, so hubs need no special care.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,31 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links, roots))
 
 
+def shortened(pairs: DataFrame) -> DataFrame:
+    """Pairs of bigint ids that give the same components, with each partition's chains cut short.
+
+    A task joins up the ids of its partition in memory, so what one partition holds of a chain
+    takes ``connected_components`` no further pass.
+    """
+
+    def to_stars(batches):
+        parents = {}
+
+        def root_of(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for pair in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root_of, pair))
+                parents[high] = low
+        if nodes := list(parents):
+            yield pa.record_batch({"node": nodes, "root": list(map(root_of, nodes))})
+
+    return pairs.dropna().mapInArrow(to_stars, "node bigint, root bigint")
+
+
 def _large_star(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest id in its neighbourhood."""
     by_low_end = roots.selectExpr("node AS low", "root")

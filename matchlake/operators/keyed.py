@@ -59,6 +59,11 @@ def unseen_keys(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     return without_keys_of(keys, seen_keys(offered, stored, key), key)
 
 
+def unseen(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered rows whose key is not stored."""
+    return without_keys_of(offered, seen_keys(offered, stored, key), key)
+
+
 def first_unseen(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

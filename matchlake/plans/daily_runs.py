@@ -61,6 +61,7 @@ def _complete(load: Load) -> Published:
         load.store.spark, lambda: publish(load.store), lambda: _log_entries(load)
     )
     run_log(load.store).append(entries, load.tag)
+    run_log(load.store).compact_if_due()
     return published
 
 

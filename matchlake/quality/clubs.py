@@ -1,9 +1,10 @@
 """Deciding which team ids are one club.
 
 The source renames teams, respells them and now and then issues a new id for a known one. But clubs
-also have namesakes, so a shared name is evidence and not proof. Two ids are kept apart if they met,
-or if they were booked for different fixtures at the same time. Where that rules out most of the ids
-that names link, the names are taken for placeholders and link none.
+also have namesakes, so a shared name is evidence and not proof. A new id takes over where the old
+one stops, so two ids are kept apart if they met, if they were booked for different fixtures at the
+same time, or if the periods in which each finished matches of its own overlap. Where that rules out
+most of the ids that names link, the names are taken for placeholders and link none.
 
 Each id is compared only with the most established holder of each of its names, so a name that very
 many ids share costs one link per id.
@@ -12,14 +13,14 @@ many ids share costs one link per id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import stacked
+from matchlake.functions.expressions import exprs, stacked
 from matchlake.functions.names import folded_name
+from matchlake.loading.batches import Batches
 from matchlake.marts.summary import summarize_totals, team_totals
 from matchlake.operators.components import connected_components
-from matchlake.operators.conform import conform_fixtures
 from matchlake.operators.keyed import concerned_by, first_per_key, lookup, union_all, with_keys_of
 from matchlake.quality.reconciliation import known_names
-from matchlake.schemas import SIDES, TEAM_NAME_LIMIT
+from matchlake.schemas import FINISHED, SIDES, TEAM_NAME_LIMIT
 from matchlake.sources.scratch import materialize
 
 
@@ -29,6 +30,7 @@ def resolve_clubs(teams: DataFrame, matches: DataFrame, fixture_records: DataFra
     A club takes the id and first name of its most established member: a stored one before others,
     then the one with most fixtures. No two clubs get the same name, and none is too long to store.
     ``resolution`` is ``merged``, ``namesake`` (kept apart despite its name) or ``own_club``.
+    The fixture records must be conformed.
     """
     names = materialize(known_names(fixture_records, teams))
     spellings = materialize(_shared_spellings(names))
@@ -86,6 +88,17 @@ def as_club_records(fixture_records: DataFrame, clubs: DataFrame) -> DataFrame:
     return records
 
 
+def as_club_batches(batches: Batches, teams: DataFrame, matches: DataFrame) -> Batches:
+    """The batches with unstored teams as clubs, so that no new team's name gets one rejected."""
+    fixtures = materialize(batches.fixtures)
+    # A batch's number stands in for the time at which its names were seen.
+    records = fixtures.withColumnRenamed("batch_id", "fetched_at")
+    # Stored ids stay as they are, or the statistics stored under them would be loaded again.
+    clubs = materialize(resolve_clubs(teams, matches, records).join(teams, "team_id", "left_anti"))
+    stats = under_club_ids(batches.stats, clubs, "team_id")
+    return Batches(as_club_records(fixtures, clubs), stats)
+
+
 def _shared_spellings(names: DataFrame) -> DataFrame:
     """The ids and folded names of the teams whose folded name another id has too."""
     folded = materialize(
@@ -101,8 +114,8 @@ def _bookings(matches: DataFrame, fixture_records: DataFrame) -> DataFrame:
         [("home_team_id", "away_team_id"), ("away_team_id", "home_team_id")],
     )
     return union_all(
-        rows.selectExpr("fixture_id", "kickoff", sides)
-        for rows in (matches, conform_fixtures(fixture_records))
+        rows.selectExpr("fixture_id", "kickoff", f"status = '{FINISHED}' AS played", sides)
+        for rows in (matches, fixture_records)
     )
 
 
@@ -147,8 +160,8 @@ def _judge_juniors(grouped: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def _clashing_juniors(grouped: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The ids that met a more established one of their group, or were booked at the same time."""
-    booked = bookings.join(grouped, "team_id")
+    """The ids that met a more established one of their group, or were active beside it."""
+    booked = materialize(bookings.join(grouped, "team_id"))
     opponents = grouped.selectExpr("club_id", "team_id AS opponent_id", "seniority AS rival")
     met = booked.join(opponents, ["club_id", "opponent_id"]).where("rival < seniority")
     slot = ["club_id", "kickoff"]
@@ -161,7 +174,38 @@ def _clashing_juniors(grouped: DataFrame, bookings: DataFrame) -> DataFrame:
     double_booked = lookup(timed, first_in_slot, slot).where(
         "rival < seniority AND rival_fixture_id <> fixture_id"
     )
-    return union_all(rows.select("team_id") for rows in (met, double_booked)).distinct()
+    clashes = (met, double_booked, _playing_alongside(timed.where("played")))
+    return union_all(rows.select("team_id") for rows in clashes).distinct()
+
+
+def _playing_alongside(played: DataFrame) -> DataFrame:
+    """The ids whose period of play overlaps that of the most established id of one of its years.
+
+    A fixture that the source lists under two ids of a group is a match of neither's own.
+    """
+    own_matches = (
+        played.groupBy("club_id", "fixture_id")
+        .agg(
+            *exprs(
+                "min(team_id) = max(team_id) AS is_own",
+                "min(seniority) AS seniority",
+                "max(kickoff) AS kickoff",
+            )
+        )
+        .where("is_own")
+    )
+    periods = (
+        own_matches.groupBy("club_id", "seniority")
+        .agg(*exprs("min(kickoff) AS since", "max(kickoff) AS until"))
+        .selectExpr("*", "explode(sequence(year(since), year(until))) AS year")
+    )
+    slot = ["club_id", "year"]
+    seniors = periods.groupBy(*slot).agg(F.expr("min(struct(seniority, since, until)) AS senior"))
+    return (
+        lookup(periods, seniors, slot)
+        .where("senior.seniority < seniority AND since < senior.until AND senior.since < until")
+        .select("seniority.team_id")
+    )
 
 
 def _club_names(heads: DataFrame) -> DataFrame:

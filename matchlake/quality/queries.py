@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.marts.build import build_models
+from matchlake.operators.conform import conform_fixtures
 from matchlake.operators.keyed import union_all
 from matchlake.quality import inputs, reconciliation
 from matchlake.quality.clubs import club_summary_mart, resolve_clubs
@@ -70,7 +71,7 @@ def team_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicate_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which team ids are one club, and give each club one id and a name of its own."""
     data = Dataset(spark, data_dir)
-    return resolve_clubs(data.teams, data.matches, data.fixture_records)
+    return resolve_clubs(data.teams, data.matches, conform_fixtures(data.fixture_records))
 
 
 def club_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The input tables, each read with its declared schema."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
 from matchlake.sources.folders import Folder
-from matchlake.sources.tables import no_rows
+from matchlake.sources.store import Store
+from matchlake.sources.tables import Table, is_plain_parquet, no_rows, read_parquet
 
 TABLE_SCHEMAS = {
     "raw_teams": schemas.TEAMS,
@@ -18,25 +21,51 @@ TABLE_SCHEMAS = {
 }
 
 
+class FromStore(NamedTuple):
+    """In place of a dataset folder: a store's three tables, and the others from ``data_dir``."""
+
+    store: str
+    data_dir: str | None = None
+
+
 class Dataset:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``: plain Parquet, or a ``Table``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | FromStore):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        self.store = None
+        if isinstance(data_dir, FromStore):
+            self.store, data_dir = Store(spark, data_dir.store), data_dir.data_dir
+            if not self.store.folder.exists():
+                raise FileNotFoundError(f"there is no store in {self.store.folder.path}")
+        self.data_dir = data_dir and str(data_dir).rstrip("/")
+        self._stored = self.store.tables_by_name if self.store else {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        if name in self._stored:
+            return self._stored[name].read()
+        return read_parquet(self._folder(name), TABLE_SCHEMAS[name])
 
     def table_or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it is missing. One that is unreadable is still an error."""
-        if Folder(self.spark, self.path(name)).exists():
+        if name in self._stored or self._folder(name).exists():
             return self.table(name)
         return no_rows(self.spark, TABLE_SCHEMAS[name])
 
+    def copy_into(self, target: Table, name: str) -> None:
+        """Start a new table as a copy of one here. Plain Parquet files are shared, not copied."""
+        if target.exists():
+            raise FileExistsError(target.folder.path)
+        if name not in self._stored and is_plain_parquet(self._folder(name)):
+            target.start_from(self._folder(name).path)
+        else:
+            target.replace(self.table(name))
+
+    def _folder(self, name: str) -> Folder:
+        if not self.data_dir:
+            raise FileNotFoundError(f"a store has no table {name}, so a dataset is needed too")
+        return Folder(self.spark, f"{self.data_dir}/{name}.parquet")
+
     @property
     def teams(self) -> DataFrame:
         return self.table("raw_teams")

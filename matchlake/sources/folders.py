@@ -52,6 +52,24 @@ class Folder:
         """The sorted names of the child folders that hold a file of this name."""
         return sorted(path.split("/")[-2] for path in self._glob(f"*/{file_name}"))
 
+    def count(self, pattern: str) -> int:
+        return len(self._statuses(pattern))
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file in the folder that matches a glob pattern."""
+        return {found.getPath().getName(): found.getLen() for found in self._statuses(pattern)}
+
+    def first_entry(self) -> str | None:
+        """Any one name in the folder that Spark does not hide, with a slash if it is a folder."""
+        if not self.exists():
+            return None
+        entries = self._file_system.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                return f"{name}/" if entry.isDirectory() else name
+        return None
+
     def next_number(self) -> str:
         """A name prefix that sorts after that of every numbered child, finished or not."""
         taken = [int(_LEADING_NUMBER.match(name).group()) for name in self.children("[0-9]*")]
@@ -82,8 +100,10 @@ class Folder:
             raise OSError(f"could not publish {self.path} as {target.path}")
 
     def _glob(self, pattern: str) -> list[str]:
-        found = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return [status.getPath().toString() for status in found or ()]
+        return [status.getPath().toString() for status in self._statuses(pattern)]
+
+    def _statuses(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or ()
 
     @cached_property
     def _hadoop_path(self):

@@ -41,13 +41,13 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, path) if path else scratch_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
     This cuts their lineage and gives Spark their true size, by which it chooses the next joins.
     """
     path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,6 +58,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also evaluate aggregates over all rows in the same pass."""
+    observed, observation = measuring(rows, measures)
+    return materialize(observed), observation.get
+
+
+def measuring(rows: DataFrame, measures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    """The rows, and the named aggregates over them that their first action will yield."""
     observation = Observation()
     named = exprs(*(f"{measure} AS {name}" for name, measure in measures.items()))
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.sources.dataset import Dataset
 from matchlake.sources.folders import Folder
 from matchlake.sources.reports import Reports
 from matchlake.sources.scratch import scratch_folder
 from matchlake.sources.tables import Table
 
+if TYPE_CHECKING:
+    from matchlake.sources.dataset import Dataset
+
+# The source numbers fixtures as it plans them, so those of one day lie in a few ranges of ids. The
+# ranges take turns among the shards, which bounds their number however widely the ids are spread.
+BY_FIXTURE = "pmod(zeroifnull(fixture_id) DIV 65536, 256)"
+
 # The files in a load's folder that mark it as decided and as fully written.
 LOAD_OPENED, LOAD_CLOSED = "_opened", "_closed"
 
@@ -25,8 +33,8 @@ class Store:
         self.folder = Folder(spark, path)
         self.loads = self.folder / "loads"
         self.teams = self._facts("teams", schemas.TEAMS, "team_id")
-        self.matches = self._facts("matches", schemas.MATCHES, "fixture_id")
-        self.team_stats = self._facts("team_stats", schemas.TEAM_STATS, "stat_id")
+        self.matches = self._facts("matches", schemas.MATCHES, "fixture_id", BY_FIXTURE)
+        self.team_stats = self._facts("team_stats", schemas.TEAM_STATS, "stat_id", BY_FIXTURE)
         self.reports = Reports(self.folder / "reports")
 
     @classmethod
@@ -38,36 +46,55 @@ class Store:
     def copy_of(cls, data: Dataset, path: str | None = None) -> Store:
         """A new store that starts from the dataset's raw tables and leaves them as they are."""
         store = cls(data.spark, path) if path else cls.in_scratch(data.spark)
-        store.teams.start_from(data.path("raw_teams"))
-        store.matches.start_from(data.path("raw_matches"))
-        store.team_stats.start_from(data.path("raw_team_stats"))
+        for name, table in store.tables_by_name.items():
+            data.copy_into(table, name)
         return store
 
     @property
     def tables(self) -> tuple[Table, Table, Table]:
         return self.teams, self.matches, self.team_stats
 
+    @property
+    def tables_by_name(self) -> dict[str, Table]:
+        """The three tables under the names that they have in a dataset."""
+        return dict(zip(("raw_teams", "raw_matches", "raw_team_stats"), self.tables))
+
     def create(self) -> None:
         """Create those of the three tables that are absent."""
         for table in self.tables:
             table.create()
 
-    def mart(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
+    def mart(
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), shard: str = ""
+    ) -> Table:
         """A table that is published for readers."""
-        return Table(self.folder / "marts" / name, schema, key)
+        return Table(self.folder / "marts" / name, schema, key, shard)
 
-    def state(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
+    def state(
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), shard: str = ""
+    ) -> Table:
         """A table in which a job remembers what it needs at its next start."""
-        return Table(self.folder / "state" / name, schema, key)
+        return Table(self.folder / "state" / name, schema, key, shard)
+
+    def highest_stat_id(self) -> int:
+        """The highest ``stat_id``, or 0. It is noted, so the next call reads only newer files."""
+        notes, version = self.folder / "stat_ids", self.team_stats.version()
+        noted_at = max(notes.children("[0-9]*"), default="")
+        highest = int(notes.read_text(noted_at)) if noted_at else 0
+        if version > noted_at:
+            newer = self.team_stats.written_since(noted_at).where(f"stat_id > {highest}")
+            (highest,) = newer.select("stat_id").orderBy(F.desc("stat_id")).first() or [highest]
+            notes.write_text(version, str(highest))
+        return highest
 
     def superseded(self) -> list[str]:
-        """The folders of all facts, marts and job state that new reads no longer use."""
+        """The data of all facts, marts and job state that new reads no longer use."""
         parents = (self.folder / "marts", self.folder / "state")
         derived = [Table(parent / name) for parent in parents for name in parent.children()]
         return [path for table in (*self.tables, *derived) for path in table.superseded()]
 
-    def _facts(self, name: str, schema: str, key: str) -> Table:
-        return Table(self.folder / name, schema, [key], self._belongs_to_open_load)
+    def _facts(self, name: str, schema: str, key: str, shard: str = "") -> Table:
+        return Table(self.folder / name, schema, [key], shard, self._belongs_to_open_load)
 
     def _belongs_to_open_load(self, tag: str) -> bool:
         """A load tags its writes ``<load>.<step>``. They all show at once, when it is closed."""

@@ -4,10 +4,14 @@ Overwriting a Parquet folder loses it if the job dies halfway, and a plain appen
 it is repeated. Here a write counts only once Spark has marked its folder as finished, and nothing
 that was written earlier is touched. A write may carry a *tag*: repeating a tagged write returns
 the rows of the first one. One job at a time may write to a table.
+
+The writes of a large table are partitioned into *shards* by key. A job that concerns few keys then
+reads only their shards, and compaction rewrites only the shards that have changed.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +20,36 @@ from pyspark.sql.types import StructType
 from matchlake.operators.keyed import last_per_key, union_all, without_keys_of
 from matchlake.sources.folders import FINISHED_MARKER, Folder
 
-MERGES_PER_COMPACTION = 30
+WRITES_PER_COMPACTION = 30
 
-_ORIGIN, _REPLACE, _APPEND, _MERGE = "origin", "replace", "append", "merge"
+# A fold replaces the shards that it has, and leaves the others alone.
+_ORIGIN, _REPLACE, _APPEND, _MERGE, _FOLD = "origin", "replace", "append", "merge", "fold"
 _ORIGIN_FILE = "_origin"
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
+_WRITE_NAME = re.compile(r"(\d+)-([a-z]+)-?(.*)")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty frame that Spark knows to be empty, so that it drops joins with it."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def is_plain_parquet(folder: Folder) -> bool:
+    """Whether Spark finds a table's files by itself: directly there, or in partition folders."""
+    first = folder.first_entry()
+    return first is None or not first.endswith("/") or "=" in first
+
+
+def read_parquet(folder: Folder, schema: str) -> DataFrame:
+    """Read plain Parquet or a ``Table``. Any other layout is an error, never an empty table."""
+    if is_plain_parquet(folder):
+        return folder.spark.read.schema(schema).parquet(folder.path)
+    table = Table(folder, schema)
+    if not table.exists():
+        raise FileNotFoundError(f"{folder.path} has subfolders, but no partitions and no table")
+    return table.read()
+
+
 class _Write(NamedTuple):
     number: str
     kind: str
@@ -38,9 +60,17 @@ class _Write(NamedTuple):
         return "-".join(filter(None, self))
 
 
+class _Part(NamedTuple):
+    """The folder of one ``shard`` of a write, or the whole of a write that has no shards."""
+
+    write: _Write
+    shard: str = ""
+
+
 class Table:
     """A table in a folder. Columns that are written beside the declared ones stay hidden.
 
+    ``shard`` is an expression over the key that takes a bounded number of values, none null.
     ``is_held_back`` tells the tags of writes that wait for others in other tables. Readers do not
     see such a write yet, and no unrelated one may follow it.
     """
@@ -50,11 +80,13 @@ class Table:
         folder: Folder,
         schema: str | None = None,
         key: Sequence[str] = (),
+        shard: str = "",
         is_held_back: Callable[[str], bool] | None = None,
     ):
         self.folder = folder
         self.schema = schema
         self.key = tuple(key)
+        self.shard = shard
         self._is_held_back = is_held_back
 
     def exists(self) -> bool:
@@ -62,30 +94,49 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change them. A missing table is empty."""
-        current = self._current_writes()
-        rows = self._scan([write for write in current if write.kind != _MERGE], self.schema)
-        merges = [write for write in current if write.kind == _MERGE]
-        if not merges:
-            return rows
-        changes = self._latest_changes(merges)
-        kept = without_keys_of(rows, changes, self.key)
-        return kept.unionByName(changes.where("NOT _removed").selectExpr(*rows.columns))
+        return self._rows(self._current_parts())
 
-    def written(self, tag: str, schema: str | None = None) -> DataFrame:
-        """The finished write with this tag, with all its columns or those of ``schema``."""
-        return self._scan([write for write in self._writes() if write.tag == tag], schema)
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Like ``read``, but only the shards that can hold the keys of these rows."""
+        parts = self._current_parts()
+        if any(part.shard for part in parts):
+            wanted = rows.selectExpr(f"collect_set(concat('shard=', {self.shard}))").first()[0]
+            parts = [part for part in parts if part.shard in ("", *wanted)]
+        return self._rows(parts)
+
+    def written(self, tags: Collection[str], schema: str) -> DataFrame:
+        """The finished writes with these tags, with any of the columns that they were given."""
+        writes = [write for write in self._writes() if write.tag in tags]
+        return self._scan(self._parts(writes), schema)
 
     def tags(self) -> set[str]:
         """The tags of all finished writes."""
         return {write.tag for write in self._writes() if write.tag}
 
+    def version(self) -> str:
+        """A text that sorts higher after every write."""
+        return max((write.number for write in self._visible_writes()), default="0")
+
+    def written_since(self, version: str) -> DataFrame:
+        """At least all rows that are new since that version, some perhaps in outdated form."""
+        parts = [part for part in self._current_parts() if part.write.number > version]
+        return self._scan(parts, self.schema)
+
+    def appended_since(self, version: str) -> DataFrame | None:
+        """Exactly the rows that are new since that version, or None if they cannot be told."""
+        later = (write for write in self._visible_writes() if write.number > version)
+        later = list(dropwhile(lambda write: write.kind == _FOLD, later))
+        if all(write.kind == _APPEND for write in later):
+            return self._scan(self._parts(later), self.schema)
+        return None
+
     def create(self) -> None:
         """Write the empty table unless it exists."""
         if not self.exists():
             self.replace(self.read())
 
     def start_from(self, path: str) -> None:
-        """Begin as a copy of a Parquet table, whose files are shared and never changed."""
+        """Begin as a copy of plain Parquet, whose files are shared until the first compaction."""
         if self.exists():
             raise FileExistsError(self.folder.path)
         target = self.folder / _Write(self.folder.next_number(), _ORIGIN).name
@@ -108,22 +159,38 @@ class Table:
         return self._write(marked, _MERGE, tag).drop("_removed")
 
     def compact(self) -> None:
-        """Fold all appends and merges into one write, so that reads are plain scans again."""
-        if len(self._current_writes()) > 1:
-            self.replace(self.read())
+        """Fold appends and merges into their shards, so that reads are plain scans again."""
+        parts = self._current_parts()
+        changed = {part.shard for part in parts if part.write.kind in (_APPEND, _MERGE)}
+        if all(part.shard for part in parts):
+            if changed:
+                rows = self._rows([part for part in parts if part.shard in changed])
+                self._write(rows, _FOLD, None, changed)
+        elif len(parts) > 1 or parts[0].write.kind == _ORIGIN:
+            self.replace(self._rows(parts))
 
     def compact_if_due(self) -> None:
-        """Compact once so many merges have piled up that they slow every read."""
-        if sum(write.kind == _MERGE for write in self._current_writes()) >= MERGES_PER_COMPACTION:
+        """Compact once so many appends and merges have piled up that they slow every read."""
+        writes = {part.write for part in self._current_parts()}
+        if sum(write.kind in (_APPEND, _MERGE) for write in writes) >= WRITES_PER_COMPACTION:
             self.compact()
 
     def superseded(self) -> list[str]:
-        """The folders that new reads no longer use, for a retention policy to act on."""
-        current = self._current_writes()
-        earlier = [write for write in self._writes() if current and write < current[0]]
-        return [(self.folder / write.name).path for write in earlier]
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+        """The data that new reads no longer use, for a retention policy to act on.
+
+        The folders of the writes themselves must stay, since their names tell what was done.
+        """
+        current, paths = set(self._current_parts()), []
+        for part in self._parts(self._visible_writes()):
+            if part not in current:
+                folder = self.folder / part.write.name
+                paths += [(folder / name).path for name in folder.children(part.shard or "part-*")]
+        return paths
+
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None, shards: Collection[str] = ()
+    ) -> DataFrame:
+        """``shards`` get their folders even if no row goes there."""
         if tag is not None and not _TAG.fullmatch(tag):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
         writes = self._writes()
@@ -132,42 +199,90 @@ class Table:
             write = _Write(self.folder.next_number(), kind, tag or "")
             if writes and self._waits(writes[-1]) and not self._waits(write):
                 raise RuntimeError(f"{self.folder.path} has a load that must be finished first")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            for shard in shards:
+                (self.folder / write.name / shard).create()
+            writer = self._writer(rows, kind).mode("append")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet((self.folder / write.name).path)
-        return self._scan([write], rows.schema)
+        return self._scan(self._parts([write]), rows.schema)
+
+    def _writer(self, rows: DataFrame, kind: str):
+        if not self.shard:
+            return rows.write
+        rows = rows.selectExpr("*", f"{self.shard} AS shard")
+        if kind in (_REPLACE, _FOLD):
+            rows = rows.hint("rebalance", "shard")
+        return rows.write.partitionBy("shard")
 
     def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("-", 2)) for name in self.folder.children_with(FINISHED_MARKER)]
+        names = map(_WRITE_NAME.fullmatch, self.folder.children_with(FINISHED_MARKER))
+        return [_Write(*name.groups()) for name in names if name]
 
     def _waits(self, write: _Write) -> bool:
         return bool(write.tag and self._is_held_back and self._is_held_back(write.tag))
 
-    def _current_writes(self) -> list[_Write]:
+    def _visible_writes(self) -> list[_Write]:
         writes = self._writes()
         while writes and self._waits(writes[-1]):
             writes.pop()
-        starts = [place for place, write in enumerate(writes) if write.kind in (_ORIGIN, _REPLACE)]
-        return writes[max(starts, default=0) :]
+        return writes
+
+    def _parts(self, writes: list[_Write]) -> list[_Part]:
+        """The parts of the writes in order. A partitioned write of no rows has none."""
+        parts = []
+        for write in writes:
+            folder = self.folder / write.name
+            shards = folder.children("shard=*")
+            if shards or write.kind == _ORIGIN or folder.first_entry():
+                parts += [_Part(write, shard) for shard in shards or [""]]
+        return parts
+
+    def _current_parts(self) -> list[_Part]:
+        """Go back from the latest write, passing over what a fold or a replacement took in."""
+        parts, folded = [], set()
+        for write in reversed(self._visible_writes()):
+            if folded and write.kind in (_APPEND, _MERGE):
+                continue
+            own = [part for part in self._parts([write]) if part.shard not in folded]
+            parts[:0] = own
+            if write.kind == _FOLD:
+                folded.update(part.shard for part in own)
+            elif write.kind in (_ORIGIN, _REPLACE):
+                break
+        return parts
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        rows = self._scan([part for part in parts if part.write.kind != _MERGE], self.schema)
+        merges = [part for part in parts if part.write.kind == _MERGE]
+        if not merges:
+            return rows
+        changes = self._latest_changes(merges)
+        kept = without_keys_of(rows, changes, self.key)
+        return kept.unionByName(changes.where("NOT _removed").selectExpr(*rows.columns))
 
-    def _latest_changes(self, merges: list[_Write]) -> DataFrame:
+    def _latest_changes(self, merges: list[_Part]) -> DataFrame:
         schema = f"{self.schema}, _removed boolean"
-        if len(merges) == 1:
-            return self._scan(merges, schema)
         numbered = [
-            self._scan([write], schema).selectExpr("*", f"{place} AS _merge")
-            for place, write in enumerate(merges)
+            self._scan([part for part in merges if part.write == write], schema).selectExpr(
+                "*", f"{int(write.number)} AS _merge"
+            )
+            for write in {part.write for part in merges}
         ]
+        if len(numbered) == 1:
+            return numbered[0]
         return last_per_key(union_all(numbered), self.key, ["_merge"])
 
-    def _scan(self, writes: list[_Write], schema: str | StructType | None) -> DataFrame:
+    def _scan(self, parts: list[_Part], schema: str | StructType | None) -> DataFrame:
         spark = self.folder.spark
-        if writes:
+        if parts:
             reader = spark.read.schema(schema) if schema else spark.read
-            return reader.parquet(*map(self._data_path, writes))
+            return reader.parquet(*map(self._data_path, parts))
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         return no_rows(spark, schema)
 
-    def _data_path(self, write: _Write) -> str:
-        folder = self.folder / write.name
-        return folder.read_text(_ORIGIN_FILE) if write.kind == _ORIGIN else folder.path
+    def _data_path(self, part: _Part) -> str:
+        folder = self.folder / part.write.name
+        if part.write.kind == _ORIGIN:
+            return folder.read_text(_ORIGIN_FILE)
+        return (folder / part.shard).path

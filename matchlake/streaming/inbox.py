@@ -2,12 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from matchlake.sources.folders import Folder
 from matchlake.sources.store import Store
+from matchlake.sources.tables import Table
 
 
 class Inbox:
@@ -35,18 +36,22 @@ def drain(
     store: Store,
     job: str,
     handle: Callable[[DataFrame, str], object],
+    tables: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> None:
     """Pass all that is new since the job's last start to ``handle``, then stop.
 
     Spark repeats a micro-batch that it could not confirm. ``handle`` gets a tag that is the same
-    for such a repeat, so the tagged writes of the store take effect exactly once.
+    for such a repeat, so the tagged writes of the store take effect exactly once. The ``tables``
+    that it writes to are compacted when they are due.
     """
     checkpoint = store.folder / "checkpoints" / job
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         handle(rows, f"{job}_{stream_id[:8]}_{number}")
+        for table in tables:
+            table.compact_if_due()
 
     query = (
         stream.writeStream.foreachBatch(handle_batch)

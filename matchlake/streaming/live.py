@@ -13,7 +13,7 @@ from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import concerned_by, first_unseen, union_all, without_keys_of
 from matchlake.schemas import FINISHED, SIDE_KEY
 from matchlake.sources.scratch import materialize
-from matchlake.sources.store import Store
+from matchlake.sources.store import BY_FIXTURE, Store
 from matchlake.sources.tables import Table
 from matchlake.streaming.inbox import drain
 
@@ -30,7 +30,7 @@ def scoreboard(store: Store) -> Table:
         "fixture_id bigint, record_id bigint, fetched_at timestamp_ntz, status string, "
         "home_goals int, away_goals int, first_finished_at timestamp_ntz"
     )
-    return store.mart("scoreboard", schema, ["fixture_id"])
+    return store.mart("scoreboard", schema, ["fixture_id"], BY_FIXTURE)
 
 
 def hourly_calls(store: Store) -> Table:
@@ -46,7 +46,15 @@ def complete_matches(store: Store) -> Table:
         f"{_RESULT_SCHEMA}, home_possession decimal(5,2), away_possession decimal(5,2), "
         "home_shots_on_target int, away_shots_on_target int"
     )
-    return store.mart("complete_matches", schema, ["fixture_id"])
+    return store.mart("complete_matches", schema, ["fixture_id"], BY_FIXTURE)
+
+
+def waiting_sides(store: Store) -> tuple[Table, Table]:
+    """Each fixture's first finished record, and each side's first statistics."""
+    return (
+        store.state("first_results", _RESULT_SCHEMA, ["fixture_id"], BY_FIXTURE),
+        store.state("first_sides", _SIDE_SCHEMA, SIDE_KEY, BY_FIXTURE),
+    )
 
 
 def update_scoreboard(store: Store, fixture_records: DataFrame) -> None:
@@ -77,24 +85,20 @@ def update_live_summary(store: Store, stat_records: DataFrame) -> None:
     def handle(arrived: DataFrame, tag: str) -> None:
         known = arrived.join(store.teams.read(), "team_id", "left_semi")
         load_stat_records(store, conform_metrics(known), tag=tag)
-        update_summary(store, store.team_stats.read())
+        update_summary(store)
 
-    drain(stat_records, store, "summary", handle)
+    drain(stat_records, store, "summary", handle, [store.team_stats])
 
 
 def emit_complete_matches(
     store: Store, fixture_records: DataFrame, stat_records: DataFrame
 ) -> None:
-    """Append each match once, as soon as its result and both teams' statistics have arrived.
-
-    Each fixture's first finished record and each side's first statistics wait in two tables.
-    """
-    results = store.state("first_results", _RESULT_SCHEMA, ["fixture_id"])
-    sides = store.state("first_sides", _SIDE_SCHEMA, SIDE_KEY)
+    """Append each match once, as soon as its result and both teams' statistics have arrived."""
+    results, sides = waiting_sides(store)
     emitted = complete_matches(store)
 
     def remember(table: Table, rows: DataFrame, tag: str) -> DataFrame:
-        new = table.append(first_unseen(rows, table.read(), table.key, RECORD_ORDER), tag)
+        new = table.append(first_unseen(rows, table.near(rows), table.key, RECORD_ORDER), tag)
         return new.select("fixture_id")
 
     def handle(arrived: DataFrame, tag: str) -> None:
@@ -109,7 +113,7 @@ def emit_complete_matches(
             )
         )
         of_results, of_sides, done = (
-            concerned_by(table.read(), touched, ["fixture_id"])
+            concerned_by(table.near(touched), touched, ["fixture_id"])
             for table in (results, sides, emitted)
         )
         waiting = without_keys_of(of_results, done, ["fixture_id"])
@@ -123,7 +127,8 @@ def emit_complete_matches(
             conform_metrics(of_teams.selectExpr("record_id", "fixture_id", *_SIDE)),
         ]
     )
-    drain(both.where("fixture_id IS NOT NULL"), store, "complete_matches", handle)
+    tables = [results, sides, emitted]
+    drain(both.where("fixture_id IS NOT NULL"), store, "complete_matches", handle, tables)
 
 
 def _merge_updates(aggregate: DataFrame, store: Store, job: str, table: Table) -> None:
@@ -135,6 +140,5 @@ def _merge_updates(aggregate: DataFrame, store: Store, job: str, table: Table) -
             materialize(changed)
         else:
             table.merge(changed, tag)
-        table.compact_if_due()
 
-    drain(aggregate, store, job, handle, "update")
+    drain(aggregate, store, job, handle, [table], "update")

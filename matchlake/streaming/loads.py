@@ -7,9 +7,10 @@ from matchlake.ingest.collector import (
     completed_fixtures,
     first_answers,
     listed_as_finished,
+    report_statistics_calls,
 )
-from matchlake.ingest.flat import UNUSABLE_LISTINGS, UNUSABLE_STATISTICS, report_responses
-from matchlake.ingest.responses import flatten_listings, flatten_statistics
+from matchlake.ingest.flat import UNUSABLE_LISTINGS, report_responses
+from matchlake.ingest.responses import flatten_listings
 from matchlake.loading.batches import Batches
 from matchlake.loading.inserts import load_fixture_records, load_stat_records
 from matchlake.loading.loads import load_batches
@@ -17,7 +18,7 @@ from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import concerned_by, union_all, unseen_keys, with_keys_of
 from matchlake.schemas import TYPED_METRICS
-from matchlake.sources.store import Store
+from matchlake.sources.store import BY_FIXTURE, Store
 from matchlake.sources.tables import Table
 from matchlake.streaming.inbox import drain
 
@@ -28,6 +29,14 @@ _ANSWERS_SCHEMA = (
 )
 
 
+def waiting_answers(store: Store) -> tuple[Table, Table]:
+    """The pending fixtures and the first statistics that the ``stats`` stream has seen."""
+    return (
+        store.state("pending_fixtures", "fixture_id bigint", shard=BY_FIXTURE),
+        store.state("first_answers", _ANSWERS_SCHEMA, shard=BY_FIXTURE),
+    )
+
+
 def load_arriving_batches(store: Store, handoff_batches: DataFrame) -> None:
     """Load hand-off batches that arrive in order of ``batch_id``, each whole or not at all."""
 
@@ -44,7 +53,7 @@ def ingest_arriving_matches(store: Store, responses: DataFrame) -> None:
         listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
         load_fixture_records(store, listed, LANDING_ORDER, tag)
 
-    drain(responses, store, "matches", handle)
+    drain(responses, store, "matches", handle, [store.matches])
 
 
 def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
@@ -52,22 +61,22 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
 
     Both the pending fixtures and the first answers are kept, and wait for each other.
     """
-    pending = store.state("pending_fixtures", "fixture_id bigint")
-    answers = store.state("first_answers", _ANSWERS_SCHEMA)
+    pending, answers = waiting_answers(store)
 
     def remember_pending(arrived: DataFrame, tag: str) -> DataFrame:
         listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
         return pending.append(still_open(listed_as_finished(listed), pending), tag)
 
     def remember_answers(arrived: DataFrame, tag: str) -> DataFrame:
-        typed = conform_metrics(flatten_statistics(arrived))
-        records = report_responses(typed, store.reports, UNUSABLE_STATISTICS, tag)
-        return answers.append(first_answers(records, _FIXTURE, still_open(records, answers)), tag)
+        report_statistics_calls(arrived, store.reports, tag)
+        first = first_answers(arrived, _FIXTURE, still_open(arrived, answers))
+        return answers.append(conform_metrics(first), tag)
 
     def still_open(rows: DataFrame, remembered: Table) -> DataFrame:
         """The fixtures of the rows that are neither complete nor remembered already."""
-        settled = union_all([completed_fixtures(store.matches.read()), remembered.read()])
-        return unseen_keys(rows.where("fixture_id IS NOT NULL"), settled, _FIXTURE)
+        ids = rows.select(_FIXTURE).dropna()
+        settled = union_all([completed_fixtures(store.matches.near(ids)), remembered.near(ids)])
+        return unseen_keys(ids, settled, _FIXTURE)
 
     def handle(arrived: DataFrame, tag: str) -> None:
         news = side_by_side(
@@ -76,9 +85,9 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
             lambda: remember_answers(arrived, tag),
         )
         touched = union_all(rows.select(_FIXTURE) for rows in news)
-        waiting = concerned_by(answers.read(), touched, _FIXTURE)
-        due = concerned_by(pending.read(), touched, _FIXTURE)
+        waiting = concerned_by(answers.near(touched), touched, _FIXTURE)
+        due = concerned_by(pending.near(touched), touched, _FIXTURE)
         ready = with_keys_of(waiting, due, _FIXTURE)
         load_stat_records(store, ready, LANDING_ORDER, tag)
 
-    drain(responses, store, "stats", handle)
+    drain(responses, store, "stats", handle, [store.team_stats, pending, answers])

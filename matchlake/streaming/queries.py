@@ -7,7 +7,6 @@ stream from its saved progress in between.
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.marts.build import TEAM_SUMMARY, mart_table
-from matchlake.operators.keyed import union_all
 from matchlake.schemas import MATCH_VALUES, METRIC_NAMES, SIDE_KEY
 from matchlake.sources.dataset import Dataset
 from matchlake.sources.store import Store
@@ -21,7 +20,7 @@ def stream_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = Store.copy_of(data)
     replay(loads.load_arriving_batches, store, data, "handoff_batches")
-    return _streamed_in(store.team_stats).selectExpr(*SIDE_KEY, "batch_id", *METRIC_NAMES)
+    return _streamed_in(store.team_stats, "batch_id").select(*SIDE_KEY, "batch_id", *METRIC_NAMES)
 
 
 def stream_ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,8 @@ def stream_ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = Store.copy_of(data)
     replay(loads.ingest_arriving_matches, store, data, "api_responses")
-    return _streamed_in(store.matches).selectExpr("fixture_id", *MATCH_VALUES, "response_id")
+    added = _streamed_in(store.matches, "response_id")
+    return added.select("fixture_id", *MATCH_VALUES, "response_id")
 
 
 def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = Store.copy_of(data)
     replay(loads.ingest_arriving_stats, store, data, "api_responses")
-    return _streamed_in(store.team_stats).selectExpr(*SIDE_KEY, "response_id", *METRIC_NAMES)
+    added = _streamed_in(store.team_stats, "response_id")
+    return added.select(*SIDE_KEY, "response_id", *METRIC_NAMES)
 
 
 def stream_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep team averages current over arriving statistics, counting each team's match once."""
     data = Dataset(spark, data_dir)
     store = Store.in_scratch(spark)
-    store.teams.start_from(data.path("raw_teams"))
+    data.copy_into(store.teams, "raw_teams")
     replay(live.update_live_summary, store, data, "stat_records")
     return mart_table(store, TEAM_SUMMARY).read()
 
@@ -71,6 +72,6 @@ def stream_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.hourly_calls(store).read()
 
 
-def _streamed_in(table: Table) -> DataFrame:
-    """The rows that micro-batches wrote, with the columns that tell where each came from."""
-    return union_all(table.written(tag) for tag in sorted(table.tags()))
+def _streamed_in(table: Table, source: str) -> DataFrame:
+    """The rows that micro-batches wrote, with the id that tells where each came from."""
+    return table.written(table.tags(), f"{table.schema}, {source} bigint")

@@ -2,10 +2,27 @@ import pytest
 
 from matchlake import catalog
 from matchlake.cli import main
+from matchlake.ingest.queries import compact_responses
 from matchlake.schemas import RESPONSES
 from matchlake.sources.store import Store
 from tests.support.compare import rows_of
-from tests.support.rows import fixture, frame, handoff, landed, listing, statistics, write_dataset
+from tests.support.rows import (
+    arriving,
+    fixture,
+    frame,
+    handoff,
+    landed,
+    listing,
+    statistics,
+    write_dataset,
+)
+
+ONE_MATCH = landed(
+    [
+        listing(fixture(1, score=(3, 1))),
+        statistics(1, (1, [("Ball Possession", "58%")]), (2, [("Ball Possession", "42%")])),
+    ]
+)
 
 
 @pytest.fixture
@@ -20,11 +37,7 @@ def run(spark, tmp_path, capsys):
 
 
 def test_the_steps_run_one_by_one(run, tmp_path):
-    made = [
-        listing(fixture(1, score=(3, 1))),
-        statistics(1, (1, [("Ball Possession", "58%")]), (2, [("Ball Possession", "42%")])),
-    ]
-    data = write_dataset(tmp_path / "data", api_responses=landed(made))
+    data = write_dataset(tmp_path / "data", api_responses=ONE_MATCH)
     files = tmp_path / "handoff"
 
     responses = f"{data}/api_responses.parquet"
@@ -62,6 +75,67 @@ def test_a_stream_takes_what_is_in_its_inbox(spark, run, tmp_path):
         run("stream", "sides", "--inbox", inbox)
 
 
+def test_a_dry_run_delivers_every_faulty_batch(spark, run, tmp_path):
+    data = write_dataset(tmp_path, handoff_batches=[handoff(n, [fixture(None)]) for n in range(45)])
+    arguments = ("validate", "--batches", f"{data}/handoff_batches.parquet")
+    assert run(*arguments)[1].count("true") == 45
+    assert run(*arguments, "--output", tmp_path / "faulty") == (1, "")
+    assert spark.read.parquet(str(tmp_path / "faulty")).count() == 45
+
+
+def test_queries_run_on_the_store_filled_from_a_compacted_landing_table(spark, run, tmp_path):
+    data = write_dataset(tmp_path / "data", api_responses=ONE_MATCH)
+    compact_responses(spark, data, str(tmp_path / "landing"))
+    assert run("daily", "--responses", tmp_path / "landing")[0] == 0
+    assert "Alder 3-1 Birch (2024-09-15)" in run("query", "match_picker")[1]
+    with pytest.raises(FileNotFoundError, match="a dataset is needed too"):
+        run("query", "pending_fixtures")
+    assert len(run("query", "pending_fixtures", "--data", data)[1].splitlines()) == 1
+
+
+def test_a_streamed_match_reaches_the_details_and_can_be_corrected(spark, run, tmp_path):
+    data = write_dataset(
+        tmp_path / "data",
+        raw_teams=[(1, "Alder"), (2, "Birch")],
+        fixture_records=arriving([fixture(1, score=(3, 4))]),
+        stat_records=arriving([{"fixture_id": 1, "team_id": 1, "possession": "57%"}]),
+    )
+    run("init", "--data", data)
+    frame(spark, RESPONSES, ONE_MATCH).write.parquet(str(tmp_path / "inbox" / "monday"))
+    for job in ("matches", "stats"):
+        run("stream", job, "--inbox", tmp_path / "inbox")
+    assert run("flag")[1] == "fixture_id\n1\n"
+    fixtures, stats = (f"{data}/{name}_records.parquet" for name in ("fixture", "stat"))
+    assert run("merge", "--fixtures", fixtures, "--stats", stats)[1].count("updated") == 2
+    run("query", "match_details", "--output", tmp_path / "details")
+    details = spark.read.parquet(str(tmp_path / "details"))
+    assert rows_of(details, "winner", "home_possession", "away_possession") == [("Birch", 57, 42)]
+
+
+def test_a_batch_with_a_taken_name_loads_once_teams_are_taken_as_clubs(spark, run, tmp_path):
+    renumbered = handoff(1, [fixture(5, home=(7, "Alder"))], {"5": [{"equipe_id": 7}]})
+    data = write_dataset(tmp_path / "data", raw_teams=[(1, "Alder")], handoff_batches=[renumbered])
+    run("init", "--data", data)
+    source = ("--batches", f"{data}/handoff_batches.parquet")
+    assert run("validate", *source)[0] == 1
+    run("load", *source, "--clubs")
+    store = Store(spark, str(tmp_path / "store"))
+    assert rows_of(store.matches.read(), "home_team_id", "away_team_id") == [(1, 2)]
+    assert rows_of(store.team_stats.read(), "fixture_id", "team_id") == [(5, 1)]
+
+
+def test_a_query_takes_parameters(spark, tmp_path, capsys):
+    made = [listing(fixture(1)), listing(fixture(2, (3, "Cedar")), league_id=40)]
+    made += [statistics(n, (n, [])) for n in (1, 2)]
+    data = write_dataset(tmp_path, api_responses=landed(made))
+    main(["query", "league_season_fixtures", "--data", data, "--set", "league_id=40"], spark)
+    main(["query", "pivot_team_stats", "--data", data, "--set", "fixture_id=2"], spark)
+    shown = capsys.readouterr().out
+    assert [name in shown for name in ("Cedar", "Alder", "Team 2", "Team 1")] == [True, False] * 2
+    with pytest.raises(SystemExit, match="takes league_id, season, round_label, not league"):
+        main(["query", "league_season_fixtures", "--data", data, "--set", "league=40"], spark)
+
+
 def test_a_query_writes_its_whole_result(spark, tmp_path):
     data = write_dataset(tmp_path, raw_teams=[(1, "Alder")])
     assert main(["query", "staged_teams", "--data", data, "--output", f"{data}/out"], spark) == 0

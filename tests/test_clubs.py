@@ -72,6 +72,20 @@ def test_a_placeholder_name_merges_nothing(spark, tmp_path):
     assert_same_rows(clubs.select("team_id", "club_id"), [(n, n) for n in range(1, 7)])
 
 
+def test_namesakes_of_one_period_stay_apart_but_a_successor_merges(spark, tmp_path):
+    def game(day: int, team_id: int, name: str, time: str = "15:00") -> dict:
+        kickoff = f"2025-03-{day:02d}T{time}:00Z"
+        return fixture(100 * team_id + day, (team_id, name), (9, "Other"), kickoff=kickoff)
+
+    records = [game(day, 1, "Alder") for day in (1, 8, 15)]
+    records += [game(day, 2, "Alder", "15:30") for day in (1, 8, 15)]
+    records += [game(day, 3, "Birch") for day in (1, 8, 15)] + [game(22, 4, "Birch")]
+    records.append(game(8, 3, "Birch") | {"home_team_id": 4})
+    data_dir = write_dataset(tmp_path, fixture_records=arriving(records))
+    clubs = resolve_duplicate_teams(spark, data_dir)
+    assert dict(rows_of(clubs, "team_id", "club_id")) == {1: 1, 2: 2, 3: 3, 4: 3, 9: 9}
+
+
 def test_history_is_pooled_under_the_club(data, clubs):
     pooled = under_club_ids(data.fixture_records, clubs, "home_team_id", "away_team_id")
     pairs = pooled.select("home_team_id", "away_team_id")

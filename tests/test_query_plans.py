@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.analytics.queries import team_form
+from matchlake.analytics.queries import team_form, team_streaks
 from matchlake.dashboard.queries import match_picker, teams_by_possession
 from matchlake.ingest import queries as ingest
 from matchlake.marts.queries import match_details, match_results, team_summary
@@ -50,6 +50,18 @@ def test_one_operator_parses_the_bodies(spark, small_data, query):
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1
 
 
+def test_only_the_statistics_of_pending_fixtures_are_parsed(spark, small_data):
+    plan = executed_plan(ingest.collect_pending_stats(spark, small_data))
+    above, below = plan.split("LeftSemi")
+    assert "StructField(statistics" in above and "StructField(statistics" not in below
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("query", "most"), [(team_form, 4), (team_streaks, 7)])
+def test_ordered_columns_share_their_shuffles(spark, small_data, query, most):
+    assert len(re.findall(r"- Exchange", executed_plan(query(spark, small_data)))) <= most
+
+
 def test_league_and_season_are_filtered_in_the_scan(spark, small_data):
     plan = executed_plan(ingest.league_season_fixtures(spark, small_data))
     for pushed in ("EqualTo(league_id,39)", "EqualTo(season,2024)", "EqualTo(endpoint,fixtures)"):

@@ -120,13 +120,29 @@ def test_corrections_never_erase_a_value(spark, store):
     )
 
 
-def test_a_repeated_summary_update_counts_once(spark, store):
+def test_summary_updates_count_each_load_once_however_late_or_often(spark, store, monkeypatch):
+    def load(*record):
+        inserts.load_stat_records(store, conform_metrics(sides(spark, record)))
+
+    store.team_stats.compact()
     incremental.rebuild_summary(store)
-    offered = conform_metrics(sides(spark, (10, 1, "3"), (10, 2, "1")))
-    added = inserts.load_stat_records(store, offered)
-    incremental.update_summary(store, added)
+    monkeypatch.delattr(incremental, "rebuild_summary")
+    load(10, 1, "10")
+    load(12, 1, "6")
+    for _ in range(2):
+        updated = incremental.update_summary(store)
+        assert rows_of(updated, "matches_with_stats", "avg_corners") == [(3, 6.0)]
+    store.team_stats.compact()
+    load(10, 2, "1")
     rebuilt = summary_mart(store.teams.read(), store.team_stats.read())
-    assert_same_rows(incremental.update_summary(store, added), rebuilt)
+    assert_same_rows(incremental.update_summary(store), rebuilt)
+
+
+def test_a_summary_update_takes_in_corrections(spark, store):
+    incremental.rebuild_summary(store)
+    merges.merge_stat_records(store, sides(spark, (11, 1, "7")))
+    updated = incremental.update_summary(store)
+    assert rows_of(updated, "matches_with_stats", "avg_corners") == [(1, 7.0)]
 
 
 def test_a_results_update_writes_only_what_changed(spark, store):

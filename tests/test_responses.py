@@ -4,7 +4,7 @@ import pytest
 
 from matchlake.ingest import queries, responses
 from matchlake.ingest.collector import find_pending
-from matchlake.ingest.flat import UNUSABLE_LISTINGS, report_responses
+from matchlake.ingest.flat import UNUSABLE_LISTINGS, records_of, report_responses
 from matchlake.schemas import FIXTURE_NAMES, MATCHES, METRIC_NAMES, RESPONSES
 from matchlake.sources.reports import Reports
 from tests.support.compare import assert_same_rows, rows_of
@@ -32,6 +32,11 @@ def test_each_call_is_classified_alone(spark):
         ),
         (200, '{"response": [{}]', "malformed_body", None),
         (200, '{"a": NaN}', "malformed_body", None),
+        (200, '{"response":[{}]}],"x":[', "malformed_body", None),
+        *(
+            (200, body, "malformed_body", None)
+            for body in ('{},"x":{}', '{},"found":{}', '{},"x":null}}', "{}}}", '{}},"x":{"y":1')
+        ),
     ]
     made = [listing(http_status=status, body=body) for status, body, _, _ in cases]
     classified = responses.classify(calls(spark, *made))
@@ -97,7 +102,7 @@ def test_statistics_take_the_last_value_of_each_exact_label(spark):
         spark, statistics(5, (1, pairs), (2, [])), statistics(5), statistics(6, (3, []))
     )
     known = {"possession": Decimal("58"), "corners": 6}
-    typed = responses.fixture_statistics(landing, 5)
+    typed = records_of(responses.team_statistics(landing, 5))
     assert rows_of(typed, "team_id", *METRIC_NAMES, "has_unfit") == [
         (1, *map(known.get, METRIC_NAMES), False),
         (2, *[None] * len(METRIC_NAMES), False),
@@ -107,7 +112,7 @@ def test_statistics_take_the_last_value_of_each_exact_label(spark):
 def test_only_json_numbers_may_have_an_exponent(spark):
     values = [1e-7, 12345678.5, 1e22, "1.0E2", True]
     landing = calls(spark, statistics(5, *((1, [("Fouls", value)]) for value in values)))
-    assert rows_of(responses.fixture_statistics(landing, 5), "fouls", "has_unfit") == [
+    assert rows_of(responses.team_statistics(landing, 5), "fouls", "has_unfit") == [
         (0, False),
         (12345678, False),
         (None, True),

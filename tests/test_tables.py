@@ -5,7 +5,7 @@ import pytest
 
 from matchlake.sources.folders import Folder
 from matchlake.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from matchlake.sources.tables import Table
+from matchlake.sources.tables import Table, read_parquet
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
@@ -52,18 +52,48 @@ def test_merges_apply_in_order_and_survive_compaction(table, rows):
     assert table.superseded() == []
     table.compact()
     assert_same_rows(table.read(), expected)
-    assert [Path(path).is_dir() for path in table.superseded()] == [True] * 3
+    assert len({Path(path).parent for path in table.superseded()}) == 3
 
 
-def test_compaction_falls_due_as_merges_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr("matchlake.sources.tables.MERGES_PER_COMPACTION", 2)
-    for name, superseded in (("a", 0), ("b", 2)):
-        table.merge(rows((1, name)))
+def test_compaction_falls_due_as_appends_and_merges_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.tables.WRITES_PER_COMPACTION", 2)
+    for write, name, superseded in ((table.append, "a", 0), (table.merge, "b", 2)):
+        write(rows((1, name)))
         table.compact_if_due()
-        assert len(table.superseded()) == superseded
+        assert len({Path(path).parent for path in table.superseded()}) == superseded
     assert_same_rows(table.read(), [(1, "b")])
 
 
+def test_only_the_shards_concerned_are_read_and_rewritten(spark, rows, tmp_path):
+    table = Table(Folder(spark, tmp_path / "table"), SCHEMA, ["id"], shard="id DIV 10")
+    table.replace(rows((1, "a"), (11, "b"), (21, "c"), (31, "d")))
+    untouched = table.near(rows((1, None))).inputFiles()
+    table.append(rows((12, "e")), "monday")
+    table.merge(rows((11, "x"), (21, "gone")), remove_if="name = 'gone'")
+    assert_same_rows(table.near(rows((15, None))), [(11, "x"), (12, "e")])
+    table.compact()
+    table.append(rows((32, "f")))
+    table.compact()
+
+    expected = [(1, "a"), (11, "x"), (12, "e"), (31, "d"), (32, "f")]
+    assert_same_rows(table.read(), expected)
+    assert table.near(rows((1, None))).inputFiles() == untouched
+    outdated = Table(table.folder).superseded()
+    assert len(outdated) == 7
+    assert not any(path in file for path in outdated for file in table.read().inputFiles())
+    assert table.tags() == {"monday"}
+
+
+def test_plain_and_numbered_tables_are_read_and_others_refused(spark, table, rows, tmp_path):
+    table.replace(rows((1, "a")))
+    rows((1, "a")).write.parquet(str(tmp_path / "nested" / "plain"))
+    rows((1, "a")).write.parquet(str(tmp_path / "by_name"), partitionBy="name")
+    for name in ("table", "nested/plain", "by_name"):
+        assert_same_rows(read_parquet(Folder(spark, tmp_path / name), SCHEMA), [(1, "a")])
+    with pytest.raises(FileNotFoundError, match="no partitions and no table"):
+        read_parquet(Folder(spark, tmp_path / "nested"), SCHEMA)
+
+
 def test_a_copy_leaves_its_origin_alone(table, rows, tmp_path):
     origin = tmp_path / "origin"
     rows((1, "a")).write.parquet(str(origin))
