@@ -9,7 +9,7 @@ from matchlake.marts.staging import stage_matches
 from matchlake.operators.components import connected_components
 from matchlake.operators.keyed import lookup, union_all
 from matchlake.operators.linear_systems import Network, solve
-from matchlake.sources.scratch import materialize, materialize_measured
+from matchlake.sources.scratch import materialize, measuring
 from matchlake.sources.tables import no_rows
 
 ELO_START = 1500
@@ -66,20 +66,20 @@ def elo_by_month(matches: DataFrame) -> DataFrame:
     """Each team's Elo rating at the end of each month in which it played.
 
     Within a month ratings stand still, and a team then gains by its mean surprise. So a month is
-    one Spark job, however many matches it has.
+    one step, however many matches it has, and reads only its own partition of them.
     """
-    meetings, measured = materialize_measured(
+    meetings, measured = measuring(
         result_sides(matches.where("kickoff IS NOT NULL"))
         .groupBy(F.expr("trunc(CAST(kickoff AS date), 'MM') AS month"), "team_id", "opponent_id")
-        .agg(*exprs("count(*) AS played", "sum(least(points, 2)) / 2 AS score"))
-        .sortWithinPartitions("month"),
-        months="sort_array(collect_set(string(month)))",
+        .agg(*exprs("count(*) AS played", "sum(least(points, 2)) / 2 AS score")),
+        {"months": "sort_array(collect_set(string(month)))"},
     )
+    meetings = materialize(meetings, partition_by="month")
     ratings = no_rows(
         matches.sparkSession, "team_id bigint, month_start date, played bigint, rating double"
     )
     history = [ratings]
-    for month in measured["months"]:
+    for month in measured.get["months"]:
         ratings = materialize(_after_month(ratings, meetings, month))
         history.append(ratings)
     return union_all(history).where("played IS NOT NULL")
@@ -87,18 +87,19 @@ def elo_by_month(matches: DataFrame) -> DataFrame:
 
 def _after_month(ratings: DataFrame, meetings: DataFrame, month: str) -> DataFrame:
     """All ratings so far, updated for one month. ``played`` is null for teams that sat it out."""
-    own = ratings.selectExpr("team_id", "rating")
+    # Both lookups have the same shape, so that Spark shares one exchange between them.
+    own = ratings.selectExpr("team_id AS own_id", "rating AS strength")
     opponents = ratings.selectExpr("team_id AS opponent_id", "rating AS opposition")
-    lead = f"(coalesce(rating, {ELO_START}) - coalesce(opposition, {ELO_START})) / {ELO_SCALE}"
+    lead = f"(coalesce(strength, {ELO_START}) - coalesce(opposition, {ELO_START})) / {ELO_SCALE}"
     games = (
         meetings.where(f"month = DATE '{month}'")
-        .join(own, "team_id", "left")
+        .join(own, F.expr("team_id = own_id"), "left")
         .join(opponents, "opponent_id", "left")
         .selectExpr("team_id", "played", f"score - played / (1 + power(10, -{lead})) AS surprise")
     )
     gain = f"zeroifnull({ELO_GAIN} * sum(surprise) / sum(played))"
     return (
-        union_all([games, own])
+        union_all([games, ratings.select("team_id", "rating")])
         .groupBy("team_id")
         .agg(
             *exprs(
