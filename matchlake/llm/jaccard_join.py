@@ -24,7 +24,7 @@ from matchlake.llm.batches import over_texts
 from matchlake.llm.corpus import DOCUMENT, whole_rows, with_texts
 from matchlake.llm.shingles import choose_banding, shared_counts, shingle_sets, signatures
 from matchlake.operators.components import connected_components
-from matchlake.operators.keyed import lookup
+from matchlake.operators.keyed import lookup, union_all
 from matchlake.sources.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 5
@@ -35,7 +35,7 @@ BLOCK_SETS = 512
 
 # A set takes up one more place in a block for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
-_TILE = ("low_side", "high_side")
+_PLACED = ("set_id", "copies", "size", "buckets")
 
 
 def similarity_classes(
@@ -75,23 +75,23 @@ def similarity_classes(
         .groupBy("set_id", "bands")
         .agg(*exprs("count(*) AS copies", "min(document) AS document"))
     )
-    members, measured = materialize_measured(
-        _shared_buckets(sets.selectExpr("set_id", "explode(bands) AS bucket")),
-        crowded=f"count_if(bucket_size > {block_sets})",
-    )
-    wanted = sets.drop("bands").join(members.select("set_id").distinct(), "set_id")
-    candidates = materialize(
-        with_texts(wanted, docs)
+    shingles = over_texts(to_sets, "array<bigint>", "text")
+    candidates, measured = materialize_measured(
+        with_texts(materialize(_colliding(sets, block_sets)), docs)
         .distinct()
-        .select("set_id", "copies", over_texts(to_sets, "array<bigint>", "text").alias("shingles"))
-        .selectExpr("*", "bigint(size(shingles)) AS size")
+        .withColumn("shingles", shingles)
+        .selectExpr("* EXCEPT (document, text)", "bigint(size(shingles)) AS size"),
+        crowded="count(centrality)",
     )
+    placed = candidates.where("centrality IS NULL").selectExpr(*_PLACED, _unit("false"))
+    links = []
     if measured["crowded"]:
-        links = _links_among_crowds(members, candidates, least, block_sets)
-    else:
-        units = _anchors(members).selectExpr("set_id", "struct(anchor, false AS is_core) AS unit")
-        links = _links_in_tiles(members, units, candidates, least, block_sets)
-    return _classes(signed, sets, materialize(links))
+        crowd = materialize(_dealt_anew(candidates.where("centrality IS NOT NULL"), least))
+        crowd = materialize(_with_cores(crowd, least))
+        placed = placed.unionByName(crowd)
+        links.append(_links_in_cores(crowd.where("unit.is_core")))
+    links.append(_links_in_tiles(placed, candidates, least, block_sets))
+    return _classes(signed, sets, materialize(union_all(links)))
 
 
 def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
@@ -104,78 +104,77 @@ def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
     return rows.join(firsts, "document", "left_semi").select("row.*")
 
 
-def _shared_buckets(postings: DataFrame) -> DataFrame:
-    """The members of buckets with several sets. A bucket's ``anchor`` is its lowest set id."""
-    shared = (
-        postings.groupBy("bucket")
-        .agg(*exprs("count(*) AS bucket_size", "min(set_id) AS anchor"))
-        .where("bucket_size > 1")
-    )
-    return lookup(postings, shared, ["bucket"])
-
-
-def _anchors(members: DataFrame) -> DataFrame:
-    """The lowest id that each set shares a bucket with. Most groups of copies agree on it."""
-    return members.groupBy("set_id").agg(F.expr("min(anchor) AS anchor"))
-
+def _colliding(sets: DataFrame, block_sets: int) -> DataFrame:
+    """The sets that share a band with another, and their ``buckets`` that fit a block.
 
-def _links_among_crowds(
-    members: DataFrame, candidates: DataFrame, least: Fraction, block_sets: int
-) -> DataFrame:
-    """Like ``_links_in_tiles``, with both shortcuts for the buckets that fill over a block."""
-    crowd = (
-        members.where(f"bucket_size > {block_sets}")
+    ``anchor`` is the lowest id in any of a set's buckets, which most groups of copies agree on.
+    ``centrality`` adds up the sizes of its crowded buckets, and is null if it has none.
+    """
+    postings = sets.selectExpr("set_id", "explode(bands) AS bucket")
+    return (
+        lookup(postings, _bucket_sizes(postings).where("holders > 1"), ["bucket"])
         .groupBy("set_id")
-        .agg(F.expr("sum(bucket_size) AS centrality"))
-    )
-    crowd = materialize(candidates.join(crowd, "set_id"))
-    dealt_anew = _shared_buckets(materialize(_rarest_shingles(crowd, least)))
-    members = materialize(members.where(f"bucket_size <= {block_sets}").unionByName(dealt_anew))
-    anchors = _anchors(members)
-    cores = materialize(_cores(crowd.join(anchors, "set_id"), least))
-    units = anchors.join(cores.select("set_id", "copies"), "set_id", "left").selectExpr(
-        "set_id", "struct(anchor, copies IS NOT NULL AS is_core) AS unit"
-    )
-    totals = cores.groupBy("anchor").agg(*exprs("sum(copies) AS total", "min(set_id) AS root"))
-    within_cores = lookup(cores, totals, ["anchor"]).selectExpr(
-        "set_id", "total - copies AS links", "root"
+        .agg(
+            *exprs(
+                "min(anchor) AS anchor",
+                f"collect_list(bucket) FILTER (WHERE holders <= {block_sets}) AS buckets",
+                f"sum(holders) FILTER (WHERE holders > {block_sets}) AS centrality",
+            )
+        )
+        .join(sets.drop("bands"), "set_id")
     )
-    return within_cores.unionByName(_links_in_tiles(members, units, candidates, least, block_sets))
 
 
-def _rarest_shingles(crowd: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's rarest shingles as its buckets: one more than a linked set can lack.
+def _bucket_sizes(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("bucket").agg(*exprs("count(*) AS holders", "min(set_id) AS anchor"))
+
 
-    All sets order their shingles alike, so two linked sets must share one of these.
+def _dealt_anew(crowd: DataFrame, least: Fraction) -> DataFrame:
+    """In place of its crowded buckets, each set gets its rarest shingles, and an anchor by them.
+
+    They are one more than a linked set can lack, and all sets order their shingles alike, so two
+    linked sets must share one of them.
     """
     postings = crowd.selectExpr("set_id", "size", "explode(shingles) AS bucket")
     may_lack = f"size * {least.denominator - least.numerator} DIV {least.denominator}"
-    return (
-        lookup(postings, postings.groupBy("bucket").count(), ["bucket"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY count, bucket) AS rarity")
-        .where(f"rarity <= {may_lack} + 1 AND count > 1")
-        .select("set_id", "bucket")
+    rarest = (
+        lookup(postings, _bucket_sizes(postings), ["bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY holders, bucket) AS rank")
+        .where(f"rank <= {may_lack} + 1 AND holders > 1")
+        .groupBy("set_id")
+        .agg(*exprs("min(anchor) AS new_anchor", "collect_list(bucket) AS rarest"))
+    )
+    return crowd.join(rarest, "set_id", "left").selectExpr(
+        "* EXCEPT (anchor, new_anchor, buckets, rarest)",
+        "coalesce(new_anchor, set_id) AS anchor",
+        "concat(buckets, coalesce(rarest, array())) AS buckets",
     )
 
 
-def _cores(crowd: DataFrame, least: Fraction) -> DataFrame:
-    """The sets within half the allowed distance of the most central set of their anchor."""
+def _with_cores(crowd: DataFrame, least: Fraction) -> DataFrame:
+    """An anchor's core is what lies within half the allowed distance of its most central set."""
     centres = crowd.groupBy("anchor").agg(
         F.expr("max_by(shingles, struct(centrality, set_id)) AS centre")
     )
     close = (1 + least) / 2
-    return (
-        lookup(crowd, centres, ["anchor"])
-        .where(
-            f"size(array_intersect(shingles, centre)) * {close.numerator + close.denominator}L "
-            f">= (size + size(centre)) * {close.numerator}"
-        )
-        .select("set_id", "anchor", "copies")
+    is_core = (
+        f"size(array_intersect(shingles, centre)) * {close.numerator + close.denominator}L "
+        f">= (size + size(centre)) * {close.numerator}"
     )
+    return lookup(crowd, centres, ["anchor"]).selectExpr(*_PLACED, _unit(is_core))
+
+
+def _unit(is_core: str) -> str:
+    return f"struct(anchor, {is_core} AS is_core) AS unit"
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("unit").agg(*exprs("sum(copies) AS total", "min(set_id) AS root"))
+    return lookup(cores, totals, ["unit"]).selectExpr("set_id", "total - copies AS links", "root")
 
 
 def _links_in_tiles(
-    members: DataFrame, units: DataFrame, candidates: DataFrame, least: Fraction, block_sets: int
+    placed: DataFrame, candidates: DataFrame, least: Fraction, block_sets: int
 ) -> DataFrame:
     """Compare the sets that share a bucket, unless they are in one core.
 
@@ -183,14 +182,12 @@ def _links_in_tiles(
     that two units send each other are cut into blocks, and each pair of blocks is a tile. Ids are
     random and anchors are minima, so the larger a bucket is, the fewer ids can be its anchors.
     """
-    units = materialize(units.join(candidates.select("set_id", "size"), "set_id"))
-    present = members.join(units, "set_id").groupBy("bucket").agg(F.collect_set("unit").alias("met"))
+    members = placed.selectExpr("set_id", "size", "unit", "explode(buckets) AS bucket")
+    present = members.groupBy("bucket").agg(F.expr("collect_set(unit) AS met"))
     visits = materialize(
         lookup(members, present, ["bucket"])
-        .groupBy("set_id")
-        .agg(F.expr("array_distinct(flatten(collect_set(met))) AS met"))
-        .join(units, "set_id")
-        .selectExpr("set_id", "size", "unit", "explode(met) AS other")
+        .groupBy("set_id", "size", "unit")
+        .agg(F.expr("explode(array_distinct(flatten(collect_list(met)))) AS other"))
         .where("NOT (unit = other AND unit.is_core)")
         .selectExpr("*", "sort_array(array(unit, other)) AS pair")
     )
@@ -201,11 +198,12 @@ def _links_in_tiles(
             f"ceil(sum({places}) FILTER (WHERE unit >= other) / {block_sets}) AS high_blocks",
         )
     )
+    own_block = "pmod(set_id, if(unit <= other, low_blocks, high_blocks))"
     seats = (
         lookup(visits, blocks, ["pair"])
         .selectExpr(
             "set_id",
-            "struct(unit, pmod(set_id, if(unit <= other, low_blocks, high_blocks)) AS block) AS own",
+            f"struct(unit, {own_block} AS block) AS own",
             "other",
             "explode(sequence(0, if(unit <= other, high_blocks, low_blocks) - 1)) AS block",
         )
@@ -220,7 +218,7 @@ def _links_in_tiles(
     )
     return (
         seats.join(candidates, "set_id")
-        .groupBy(*_TILE)
+        .groupBy("low_side", "high_side")
         .applyInArrow(lambda tile: _verify(tile, least), "set_id bigint, links bigint, root bigint")
     )
 
@@ -260,7 +258,8 @@ def _classes(signed: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     firsts = linked.groupBy("root").agg(F.expr("min(document) AS first"))
-    return signed.join(lookup(linked.drop("document"), firsts, ["root"]), "set_id", "left").selectExpr(
+    classes = lookup(linked.drop("document"), firsts, ["root"])
+    return signed.join(classes, "set_id", "left").selectExpr(
         "document.doc_id",
         "document",
         "coalesce(first, document).doc_id AS class_id",
