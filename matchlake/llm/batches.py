@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def readable(text: str | Column) -> Column:
@@ -17,7 +17,7 @@ def readable(text: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about ``size`` bytes each. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1

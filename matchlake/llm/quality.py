@@ -54,18 +54,13 @@ def fit_quality(
     ``metadata`` are columns or SQL expressions whose values, null included, count as categories.
     Without any labelled document the model scores everything 0.5.
     """
-    sample = labelled_sample(docs, labels, sample_rows, sample_bytes, [_tags(metadata)])
-    texts, tags = sample["text"].combine_chunks(), sample["tags"].combine_chunks()
-    parts = [_describe(texts[rows], tags[rows]) for rows in slices(texts)]
-    rows = SparseRows(
-        offsets(np.concatenate([np.diff(part.bounds) for part in parts])),
-        np.concatenate([part.features for part in parts]),
-        np.concatenate([part.values for part in parts]),
+    rows, is_good = _examples(
+        labelled_sample(docs, labels, sample_rows, sample_bytes, [_tags(metadata)])
     )
-    statistics = rows.values[_statistic_entries(rows)] if len(texts) else np.zeros((1, _STATISTICS))
+    entries = _statistic_entries(rows)
+    statistics = rows.values[entries] if len(entries) else np.zeros((1, _STATISTICS))
     means, deviations = statistics.mean(axis=0), statistics.std(axis=0).clip(min=_LEAST_DEVIATION)
     _standardise(rows, means, deviations)
-    is_good = sample["label"].to_numpy() == 1
     machine = fit_machine(rows, is_good, _STATISTICS + 1 + _HASHED_FEATURES, rank, steps)
     return QualityModel(machine, means, deviations, tuple(metadata))
 
@@ -89,6 +84,22 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return docs.where(quality_score("text", model) >= threshold)
 
 
+def _examples(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """The sample's features and whether each row is good, in the order of ids."""
+    parts = [
+        _describe(sample["text"][rows].combine_chunks(), sample["tags"][rows].combine_chunks())
+        for rows in slices(sample["text"])
+    ]
+    rows = SparseRows(
+        offsets(np.concatenate([np.diff(part.bounds) for part in parts])),
+        np.concatenate([part.features for part in parts]),
+        np.concatenate([part.values for part in parts]),
+    )
+    order, labels = np.argsort(sample["doc_id"].to_numpy()), sample["label"].to_numpy() == 1
+    del sample, parts
+    return rows.take(order), labels[order]
+
+
 def _tags(metadata: Sequence[str]) -> Column:
     tags = (f"concat_ws('=', '{place}', string({value}))" for place, value in enumerate(metadata))
     return F.expr(f"CAST(array({', '.join(tags)}) AS array<string>) AS tags")

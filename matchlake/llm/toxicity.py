@@ -88,7 +88,7 @@ def fit_toxicity(
     Without any labelled document the model scores everything 0.5.
     """
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    texts, classes = sample["text"].combine_chunks(), (sample["label"].to_numpy() == 1).astype(int)
+    texts, classes = sample["text"], (sample["label"].to_numpy() == 1).astype(int)
     buckets = _telling_buckets(texts, classes, most_subwords)
     return _train(_bags(texts, buckets), classes, buckets, dimensions, steps if len(texts) else 0)
 
@@ -101,7 +101,8 @@ def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(_bags(texts, model.buckets))[:, 1])
+        bags = _bags(pa.chunked_array([texts]), model.buckets)
+        return pa.array(model.probabilities(bags)[:, 1])
 
     return over_texts(score, "double", text)
 
@@ -125,11 +126,11 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, hashes >> (32 - _BUCKET_BITS)
 
 
-def _telling_buckets(texts: pa.Array, classes: np.ndarray, most: int) -> np.ndarray:
+def _telling_buckets(texts: pa.ChunkedArray, classes: np.ndarray, most: int) -> np.ndarray:
     """The buckets that toxic texts use far more than others, counting a word once per text."""
     counts = np.zeros((_CLASSES, 2**_BUCKET_BITS), dtype=np.float32)
     for rows in slices(texts):
-        words = split_words(texts[rows])
+        words = split_words(texts[rows].combine_chunks())
         word_rows, word_ids, _ = words.counted()
         owners, buckets = _subwords(words.vocabulary)
         for label, totals in enumerate(counts):
@@ -145,12 +146,12 @@ def _telling_buckets(texts: pa.Array, classes: np.ndarray, most: int) -> np.ndar
     return repeated[telling[np.argsort(-evidence[telling], kind="stable")[:most]]]
 
 
-def _bags(texts: pa.Array, known_buckets: np.ndarray) -> _Bags:
+def _bags(texts: pa.ChunkedArray, known_buckets: np.ndarray) -> _Bags:
     slot_of = np.full(2**_BUCKET_BITS, -1, dtype=np.int32)
     slot_of[known_buckets] = np.arange(len(known_buckets))
     parts = []
     for some in slices(texts):
-        words = split_words(texts[some])
+        words = split_words(texts[some].combine_chunks())
         owners, buckets = _subwords(words.vocabulary)
         known = np.flatnonzero(slot_of[buckets] >= 0)
         slots_by_word = slot_of[buckets[known[np.argsort(owners[known], kind="stable")]]]

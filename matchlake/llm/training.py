@@ -20,8 +20,8 @@ def labelled_sample(
     """At most ``rows`` whole documents with ``text_bytes`` of text, as ``label`` and ``text``.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Documents are drawn in the order of a hash
-    of their ids, so the sample does not depend on partitioning. Null ids and null labels are
-    passed over, and of several labels for one id the highest counts.
+    of their ids, so only the order of the result depends on partitioning. Null ids and null labels
+    are passed over, and of several labels for one id the highest counts.
     """
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     sizes = docs.groupBy("doc_id").agg(
@@ -36,9 +36,5 @@ def labelled_sample(
     )
     fits = (np.cumsum(drawn["copies"]) <= rows) & (np.cumsum(drawn["bytes"]) <= text_bytes)
     chosen = docs.sparkSession.createDataFrame(drawn.filter(fits).select(["doc_id", "label"]))
-    sample = (
-        docs.select("doc_id", readable("text").alias("text"), *others)
-        .join(F.broadcast(chosen), "doc_id")
-        .toArrow()
-    )
-    return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = docs.select("doc_id", readable("text").alias("text"), *others)
+    return texts.join(F.broadcast(chosen), "doc_id").toArrow()

@@ -72,7 +72,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     known = labels(spark, [(n, 0) for n in range(101)] + [(n, 1) for n in range(200)] + [(1, None)])
     sample = labelled_sample(docs, known, rows=30, text_bytes=5000)
     assert sample["label"].to_pylist() == [1] * 30
-    assert sample == labelled_sample(docs.repartition(5), known, rows=30, text_bytes=5000)
+    again = labelled_sample(docs.repartition(5), known, rows=30, text_bytes=5000)
+    assert sample.sort_by("doc_id") == again.sort_by("doc_id")
     assert len(labelled_sample(docs, known, rows=30, text_bytes=55)) == 5
 
 
