@@ -86,7 +86,8 @@ def similarity_classes(
     placed = candidates.where("centrality IS NULL").selectExpr(*_PLACED, _unit("false"))
     links = []
     if measured["crowded"]:
-        crowd = materialize(_dealt_anew(candidates.where("centrality IS NOT NULL"), least))
+        crowd = candidates.where("centrality IS NOT NULL")
+        crowd = materialize(_dealt_anew(crowd, measured["crowded"], least))
         crowd = materialize(_with_cores(crowd, least))
         placed = placed.unionByName(crowd)
         links.append(_links_in_cores(crowd.where("unit.is_core")))
@@ -129,25 +130,34 @@ def _bucket_sizes(postings: DataFrame) -> DataFrame:
     return postings.groupBy("bucket").agg(*exprs("count(*) AS holders", "min(set_id) AS anchor"))
 
 
-def _dealt_anew(crowd: DataFrame, least: Fraction) -> DataFrame:
+def _dealt_anew(crowd: DataFrame, crowd_size: int, least: Fraction) -> DataFrame:
     """In place of its crowded buckets, each set gets its rarest shingles, and an anchor by them.
 
     They are one more than a linked set can lack, and all sets order their shingles alike, so two
-    linked sets must share one of them.
+    linked sets must share one of them. The shingles that most of the crowd holds come last in the
+    order of their hashes, which keeps the hottest keys out of the join's result. Sets that are made
+    of little else all get the anchor 0.
     """
-    postings = crowd.selectExpr("set_id", "size", "explode(shingles) AS bucket")
-    may_lack = f"size * {least.denominator - least.numerator} DIV {least.denominator}"
-    rarest = (
-        lookup(postings, _bucket_sizes(postings), ["bucket"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY holders, bucket) AS rank")
-        .where(f"rank <= {may_lack} + 1 AND holders > 1")
+    postings = crowd.selectExpr("set_id", "explode(shingles) AS bucket")
+    uncommon = (
+        lookup(postings, _bucket_sizes(postings).where(f"2 * holders <= {crowd_size}"), ["bucket"])
         .groupBy("set_id")
-        .agg(*exprs("min(anchor) AS new_anchor", "collect_list(bucket) AS rarest"))
+        .agg(F.expr("sort_array(collect_list(struct(holders, bucket, anchor))) AS uncommon"))
     )
-    return crowd.join(rarest, "set_id", "left").selectExpr(
-        "* EXCEPT (anchor, new_anchor, buckets, rarest)",
-        "coalesce(new_anchor, set_id) AS anchor",
-        "concat(buckets, coalesce(rarest, array())) AS buckets",
+    needed = f"int(size * {least.denominator - least.numerator} DIV {least.denominator} + 1)"
+    return (
+        crowd.join(uncommon, "set_id", "left")
+        .selectExpr("*", f"slice(coalesce(uncommon, array()), 1, {needed}) AS rarest")
+        .selectExpr(
+            "* EXCEPT (uncommon, rarest)",
+            "filter(rarest, shingle -> shingle.holders > 1) AS shared",
+            f"slice(array_except(shingles, rarest.bucket), 1, {needed} - size(rarest)) AS common",
+        )
+        .selectExpr(
+            "* EXCEPT (anchor, buckets, shared, common)",
+            "if(size(common) > 0, 0L, least(array_min(shared.anchor), set_id)) AS anchor",
+            "concat(buckets, shared.bucket, common) AS buckets",
+        )
     )
 
 
