@@ -1,7 +1,7 @@
 """Preparing text for the training of language models. Nothing else in the library needs this.
 
 Code that runs in tasks travels with them, so executors need numpy, pyarrow, xxhash and tokenizers,
-but no copy of this package.
+but no copy of this package. Every operator turns a table without rows into one without rows.
 """
 
 import sys

@@ -40,6 +40,7 @@ def find_contamination(
 
     Null and empty texts have no words. An item with a null id hits words but is not listed, and a
     repeated id is listed once. Repeated documents each get their row. Other columns are ignored.
+    Texts of any length are read whole, and an empty benchmark hits nothing.
     """
     if not 0 < containment <= 1:
         raise ValueError(f"containment must be above 0 and at most 1, not {containment}")
