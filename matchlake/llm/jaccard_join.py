@@ -55,8 +55,8 @@ def similarity_classes(
 
     A text of fewer words than ``shingle_words`` is one n-gram. A null or blank text has no links.
     Repeated rows are linked like any other copies. Other columns are ignored. N-grams and sets are
-    known by 64-bit hashes. ``block_sets`` sizes the tasks and drops nothing, and texts of any length
-    are compared whole.
+    known by 64-bit hashes. ``block_sets`` sizes the tasks and drops nothing, and texts of any
+    length are compared whole.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
