@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import offsets, over_texts, slices
 from matchlake.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
-from matchlake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, labelled_sample
+from matchlake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, fit_in_task, labelled_sample
 from matchlake.llm.words import Words, hash_strings, split_words
 
 THRESHOLD = 0.5
@@ -54,15 +54,19 @@ def fit_quality(
     ``metadata`` are columns or SQL expressions whose values, null included, count as categories.
     Without any labelled document the model scores everything 0.5.
     """
-    rows, is_good = _examples(
-        labelled_sample(docs, labels, sample_rows, sample_bytes, [_tags(metadata)])
-    )
-    entries = _statistic_entries(rows)
-    statistics = rows.values[entries] if len(entries) else np.zeros((1, _STATISTICS))
-    means, deviations = statistics.mean(axis=0), statistics.std(axis=0).clip(min=_LEAST_DEVIATION)
-    _standardise(rows, means, deviations)
-    machine = fit_machine(rows, is_good, _STATISTICS + 1 + _HASHED_FEATURES, rank, steps)
-    return QualityModel(machine, means, deviations, tuple(metadata))
+
+    def fit(sample: pa.Table) -> tuple:
+        rows, is_good = _examples(sample)
+        entries = _statistic_entries(rows)
+        statistics = rows.values[entries] if len(entries) else np.zeros((1, _STATISTICS))
+        means, deviations = statistics.mean(axis=0), statistics.std(axis=0).clip(_LEAST_DEVIATION)
+        _standardise(rows, means, deviations)
+        machine = fit_machine(rows, is_good, _STATISTICS + 1 + _HASHED_FEATURES, rank, steps)
+        return machine.weights, machine.factors, means, deviations
+
+    sample = labelled_sample(docs, labels, sample_rows, sample_bytes, [_tags(metadata)])
+    weights, factors, means, deviations = fit_in_task(sample, fit)
+    return QualityModel(FactorisationMachine(weights, factors), means, deviations, tuple(metadata))
 
 
 def quality_score(text: str | Column, model: QualityModel) -> Column:
@@ -96,7 +100,7 @@ def _examples(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
         np.concatenate([part.values for part in parts]),
     )
     order, labels = np.argsort(sample["doc_id"].to_numpy()), sample["label"].to_numpy() == 1
-    del sample, parts
+    del parts
     return rows.take(order), labels[order]
 
 

@@ -7,7 +7,7 @@ A few words decide whether a text is toxic, so only subwords that toxic texts fa
 other than zero: those of all others would add nothing but noise.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from matchlake.llm.batches import offsets, over_texts, ranges, slices, strings
-from matchlake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, labelled_sample
+from matchlake.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, fit_in_task, labelled_sample
 from matchlake.llm.words import (
     SPACE,
     character_grams,
@@ -87,10 +87,15 @@ def fit_toxicity(
 
     Without any labelled document the model scores everything 0.5.
     """
+
+    def fit(sample: pa.Table) -> tuple:
+        texts, classes = sample["text"], (sample["label"].to_numpy() == 1).astype(int)
+        buckets = _telling_buckets(texts, classes, most_subwords)
+        bags = _bags(texts, buckets)
+        return astuple(_train(bags, classes, buckets, dimensions, steps if len(texts) else 0))
+
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    texts, classes = sample["text"], (sample["label"].to_numpy() == 1).astype(int)
-    buckets = _telling_buckets(texts, classes, most_subwords)
-    return _train(_bags(texts, buckets), classes, buckets, dimensions, steps if len(texts) else 0)
+    return ToxicityModel(*fit_in_task(sample, fit))
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:

@@ -1,6 +1,7 @@
-"""Drawing the bounded sample of labelled documents that a classifier is fitted to."""
+"""Fitting a classifier to a bounded sample of labelled documents."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ SAMPLE_BYTES = 64 * 2**20
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int, others: Sequence[Column] = ()
-) -> pa.Table:
+) -> DataFrame:
     """At most ``rows`` whole documents with ``text_bytes`` of text, as ``label`` and ``text``.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Documents are drawn in the order of a hash
@@ -37,4 +38,15 @@ def labelled_sample(
     fits = (np.cumsum(drawn["copies"]) <= rows) & (np.cumsum(drawn["bytes"]) <= text_bytes)
     chosen = docs.sparkSession.createDataFrame(drawn.filter(fits).select(["doc_id", "label"]))
     texts = docs.select("doc_id", readable("text").alias("text"), *others)
-    return texts.join(F.broadcast(chosen), "doc_id").toArrow()
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
+    """The arrays that ``fit`` makes of a bounded sample. Its texts never leave the executors."""
+
+    def fit_partition(batches):
+        if batches := list(batches):
+            yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(batches)))]})
+
+    fitted = sample.repartition(1).mapInArrow(fit_partition, "fitted binary").toArrow()["fitted"]
+    return pickle.loads(fitted[0].as_py()) if len(fitted) else fit(sample.limit(0).toArrow())

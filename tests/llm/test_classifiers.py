@@ -70,11 +70,11 @@ def test_unseen_misspellings_share_subwords_with_known_insults(spark):
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(n, "x" * 10) for n in range(100)] + [(100, "x" * 10_000)])
     known = labels(spark, [(n, 0) for n in range(101)] + [(n, 1) for n in range(200)] + [(1, None)])
-    sample = labelled_sample(docs, known, rows=30, text_bytes=5000)
+    sample = labelled_sample(docs, known, rows=30, text_bytes=5000).toArrow()
     assert sample["label"].to_pylist() == [1] * 30
-    again = labelled_sample(docs.repartition(5), known, rows=30, text_bytes=5000)
+    again = labelled_sample(docs.repartition(5), known, rows=30, text_bytes=5000).toArrow()
     assert sample.sort_by("doc_id") == again.sort_by("doc_id")
-    assert len(labelled_sample(docs, known, rows=30, text_bytes=55)) == 5
+    assert labelled_sample(docs, known, rows=30, text_bytes=55).count() == 5
 
 
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
