@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.marts.queries import team_summary
 from matchlake.modelling import profiles, ratings, regression
 from matchlake.modelling.forecast import forecast_latest_season
+from matchlake.modelling.outlook import outlook
 from matchlake.modelling.strengths import poisson_strengths
 from matchlake.sources.dataset import Dataset
 from matchlake.sources.scratch import output_folder
@@ -39,6 +40,11 @@ def forecast_outcomes(spark: SparkSession, data_dir: str, folder: str | None = N
     return forecast_latest_season(data.matches, data.team_stats, target)
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play out the remaining fixtures for each team's expected points and title chance."""
+    return outlook(Dataset(spark, data_dir).responses)
+
+
 def expected_goals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn what goals match statistics usually bring, to show who scored above their play."""
     data = Dataset(spark, data_dir)
