@@ -71,6 +71,18 @@ def pivot_team_stats(
     )
 
 
+def fixture_statistics(
+    spark: SparkSession, data_dir: str, fixture_id: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Look up team statistics as the source last gave them, for all fixtures or for one.
+
+    The fixtures that are left without an answer are reported, in ``folder`` if one is named.
+    """
+    reports = Reports(output_folder(spark, folder, "reports"))
+    newest = responses.newest_statistics(Dataset(spark, data_dir).responses, reports, fixture_id)
+    return newest.selectExpr("fixture_id", "pos AS team_pos", "response_id", *_TEAM_RECORD)
+
+
 def completed_fixture_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored matches that have statistics, which the collector passes over."""
     return collector.completed_fixtures(Dataset(spark, data_dir).table_or_empty("raw_matches"))

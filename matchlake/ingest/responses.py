@@ -14,6 +14,10 @@ from matchlake.ingest.flat import records_of
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import last_per_key
 from matchlake.schemas import FIXTURE_FIELDS, FIXTURES_ENDPOINT, METRICS, STATISTICS_ENDPOINT
+from matchlake.sources.reports import Reports
+from matchlake.sources.scratch import materialize
+
+UNANSWERED_FIXTURES = "unanswered_fixtures"
 
 # The codes of calls that fail other than by a plain HTTP status.
 OVER_QUOTA = "quota_depasse"
@@ -66,10 +70,13 @@ def classify(responses: DataFrame) -> DataFrame:
 
 
 def calls_for_league(
-    responses: DataFrame, league_id: int, season: int, round_label: str | None = None
+    responses: DataFrame, league_id: int | None, season: int | None, round_label: str | None = None
 ) -> DataFrame:
-    """The calls made for a league and season. With a round, only those that could list it."""
-    calls = responses.where(f"league_id = {league_id:d} AND season = {season:d}")
+    """The calls made for a league and season that could list a round. None stands for any."""
+    calls = responses
+    for column, wanted in (("league_id", league_id), ("season", season)):
+        if wanted is not None:
+            calls = calls.where(f"{column} = {wanted:d}")
     if not round_label:
         return calls
     return calls.where(f"round_label IS NULL OR round_label IN ('', {quoted(round_label)})")
@@ -130,6 +137,21 @@ def team_statistics(responses: DataFrame, fixture_id: int | None = None) -> Data
     return conform_metrics(flatten_statistics(responses))
 
 
+def newest_statistics(
+    responses: DataFrame, reports: Reports, fixture_id: int | None = None
+) -> DataFrame:
+    """The ``team_statistics`` of each fixture's last answer, by the time of the call.
+
+    Only a usable response with elements is an answer. Fixtures that were asked for and have none
+    are reported.
+    """
+    typed = materialize(team_statistics(responses.where("fixture_id IS NOT NULL"), fixture_id))
+    newest = "max_by(response_id, struct(fetched_at, response_id)) FILTER (WHERE pos IS NOT NULL)"
+    answers = materialize(typed.groupBy("fixture_id").agg(F.expr(f"{newest} AS response_id")))
+    reports.add(UNANSWERED_FIXTURES, answers.where("response_id IS NULL").select("fixture_id"))
+    return records_of(typed).join(answers, "response_id", "left_semi")
+
+
 def label_pairs(responses: DataFrame) -> DataFrame:
     """One row per label and raw value. A team without any keeps a row with a null ``stat_pos``."""
     metric_of_label = " ".join(f"WHEN {quoted(m.label)} THEN '{m.name}'" for m in METRICS)
