@@ -9,10 +9,13 @@ from matchlake.loading.admission import validate_batches
 from matchlake.loading.batches import Batches
 from matchlake.loading.history import fixture_versions
 from matchlake.loading.loads import load_batches
+from matchlake.loading.salvage import load_and_salvage
 from matchlake.marts.staging import side_stats
 from matchlake.operators.conform import conform_fixtures, conform_metrics
 from matchlake.schemas import FIXTURE_NAMES, MATCH_VALUES, METRIC_NAMES, SIDE_KEY
 from matchlake.sources.dataset import Dataset
+from matchlake.sources.folders import Folder
+from matchlake.sources.handoff_folder import KINDS, HandoffFolder, documents_in_column
 from matchlake.sources.store import Store
 
 _MATCH = ("fixture_id", *MATCH_VALUES, "has_stats")
@@ -105,6 +108,18 @@ def load_handoff_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batches(Store.copy_of(data), Batches.from_table(data.handoff_batches)).outcome()
 
 
+def salvage_rejected_batches(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Recover the sound records of rejected batches, from the dataset or from a ``folder``."""
+    data = Dataset(spark, data_dir)
+    if folder:
+        documents = map(HandoffFolder(Folder(spark, folder)).read, KINDS)
+    else:
+        documents = (documents_in_column(data.handoff_batches, f"{kind}_json") for kind in KINDS)
+    return load_and_salvage(Store.copy_of(data), *documents)
+
+
 def _marking_new(before: DataFrame, added: DataFrame, columns: Sequence[str]) -> DataFrame:
     old = before.selectExpr(*columns, "false AS is_new")
     return old.unionByName(added.selectExpr(*columns, "true AS is_new"))
