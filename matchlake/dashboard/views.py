@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import metric_rows, quoted, stacked, struct_of
 from matchlake.functions.labels import caption, headline, selector_label
 from matchlake.marts.summary import AVERAGES, COMPARED_AVERAGES
-from matchlake.operators.keyed import lookup
+from matchlake.operators.keyed import lookup, union_all
 from matchlake.operators.ordered import with_position
 from matchlake.schemas import SIDES
 
@@ -45,6 +45,25 @@ def match_options(details: DataFrame) -> DataFrame:
     return with_position(labelled, _newest_first())
 
 
+def selectors(summary: DataFrame, details: DataFrame) -> DataFrame:
+    """The options of the selectors ``match``, ``team_a`` and ``team_b``, and their defaults.
+
+    The dashboard opens with the first match, and with the first team against the last.
+    """
+    matches = match_options(details).selectExpr(
+        "'match' AS selector", "position", "label", "fixture_id", "position = 1 AS is_default"
+    )
+    slots = stacked(
+        ("selector", "is_default"), [("'team_a'", "position = 1"), ("'team_b'", "position = teams")]
+    )
+    teams = (
+        team_options(summary)
+        .withColumn("teams", summary.selectExpr("count(*)").scalar())
+        .selectExpr("position", "team_name AS label", slots)
+    )
+    return union_all([matches, teams])
+
+
 def by_date(details: DataFrame) -> DataFrame:
     """The matches sorted newest first, after those without a date."""
     return details.orderBy(*_newest_first())

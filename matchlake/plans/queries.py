@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.ingest.responses import calls_for_league
 from matchlake.marts.build import MATCH_DETAILS, TEAM_SUMMARY
+from matchlake.marts.matches import details_mart
+from matchlake.plans.corrections import apply_corrections, marked_against
 from matchlake.plans.daily_runs import handle_new_runs, run_log
-from matchlake.plans.refresh import begin_refresh, publish, refresh
+from matchlake.plans.refresh import begin_refresh, publish, refresh, serve
 from matchlake.schemas import MATCH_VALUES
 from matchlake.sources.dataset import Dataset
 from matchlake.sources.store import Store
@@ -18,6 +21,31 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(Store.copy_of(data), data.responses).models[TEAM_SUMMARY]
 
 
+def refresh_and_serve(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int | None = None,
+    season: int | None = None,
+    round_label: str | None = None,
+) -> DataFrame:
+    """Refresh a copy of the store, and fill the dashboard's selectors from the published marts.
+
+    A league, season or round narrows the collector runs that count.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.copy_of(data)
+    refresh(store, calls_for_league(data.responses, league_id, season, round_label))
+    return serve(store)
+
+
+def correct_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrections through a copy of the store, and show what changed in the details mart."""
+    data = Dataset(spark, data_dir)
+    before = details_mart(data.teams, data.matches, data.team_stats)
+    published = apply_corrections(Store.copy_of(data), data.fixture_records, data.stat_records)
+    return marked_against(published.models[MATCH_DETAILS], before)
+
+
 def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store from the landed responses alone, and return its details mart."""
     responses = Dataset(spark, data_dir).responses
