@@ -14,25 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import catalog, schemas
 from matchlake.dashboard import views
 from matchlake.ingest.collector import collect_runs
+from matchlake.ingest.responses import calls_for_league
 from matchlake.loading.admission import validate_batches
 from matchlake.loading.batches import Batches
 from matchlake.loading.inserts import catch_up_flags
 from matchlake.loading.loads import finish_open_loads, load_batches, opened_loads
 from matchlake.loading.merges import merge_fixture_records, merge_stat_records
+from matchlake.loading.salvage import load_and_salvage
 from matchlake.marts import build as marts
 from matchlake.marts.summary import AVERAGES
 from matchlake.operators.keyed import union_all
 from matchlake.plans import daily_runs
 from matchlake.plans import refresh as refreshes
+from matchlake.plans.corrections import apply_corrections
 from matchlake.quality.clubs import as_club_batches
 from matchlake.quality.models import Verdict, check_models
 from matchlake.session import build_session
 from matchlake.sources.dataset import Dataset, FromStore
 from matchlake.sources.folders import Folder
-from matchlake.sources.handoff_folder import HandoffFolder, read_document
+from matchlake.sources.handoff_folder import (
+    KINDS,
+    HandoffFolder,
+    documents_in_column,
+    read_document,
+)
 from matchlake.sources.scratch import materialize
 from matchlake.sources.store import Store
-from matchlake.sources.tables import read_parquet
+from matchlake.sources.tables import no_rows, read_parquet
 from matchlake.streaming import live, loads
 from matchlake.streaming.inbox import Inbox
 
@@ -82,6 +90,12 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _deliver(outcome.orderBy("batch_id"), options.output)
 
 
+def salvage(spark: SparkSession, options: Namespace) -> None:
+    """Load hand-off batches, recover the sound records of rejected ones and quarantine the rest."""
+    outcomes = load_and_salvage(Store(spark, options.store), *_documents(spark, options))
+    _deliver(outcomes.orderBy("batch_id", "document", "fixture_key", "pos"), options.output)
+
+
 def flag(spark: SparkSession, options: Namespace) -> None:
     """Flag the matches that have statistics, as is due after the streams have loaded some."""
     store = Store(spark, options.store)
@@ -107,6 +121,18 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     _deliver(union_all(changes), options.output)
 
 
+def correct(spark: SparkSession, options: Namespace) -> int:
+    """Merge newer records, add their teams and set the flags, then build and check."""
+    if not (options.fixtures or options.stats):
+        raise SystemExit("correct needs --fixtures, --stats or both")
+    tables = ((options.fixtures, schemas.FIXTURE_RECORDS), (options.stats, schemas.STAT_RECORDS))
+    records = (
+        read_parquet(Folder(spark, path), schema) if path else no_rows(spark, schema)
+        for path, schema in tables
+    )
+    return _conclude(apply_corrections(Store(spark, options.store), *records).verdict)
+
+
 def build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three marts from the store."""
     _deliver(marts.describe_models(marts.build_models(Store(spark, options.store))))
@@ -161,6 +187,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(path)
 
 
+def serve(spark: SparkSession, options: Namespace) -> None:
+    """List the options and defaults of the dashboard's selectors, from the published marts."""
+    served = refreshes.serve(Store(spark, options.store))
+    _deliver(served.orderBy("selector", "position"), options.output)
+
+
 def leaderboard(spark: SparkSession, options: Namespace) -> None:
     """Show all teams of the published team mart on one average, the highest first."""
     ranked = views.leaderboard(_mart(spark, options, marts.TEAM_SUMMARY), options.metric)
@@ -205,28 +237,33 @@ def make_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, help=about, description=about)
         added.set_defaults(command=command)
         added.add_argument("--store", required=True, help="the store's folder")
-        if command in (collect, validate, load, flag, merge, leaderboard):
+        if command in (collect, validate, load, salvage, flag, merge, serve, leaderboard):
             added.add_argument("--output", help=_OUTPUT_HELP)
         return added
 
     def on_responses(command) -> argparse.ArgumentParser:
         added = on_store(command)
         added.add_argument("--responses", required=True, help="the landing table, in Parquet")
+        added.add_argument("--league", type=int, help="take only the runs for this league id")
+        added.add_argument("--season", type=int, help="take only the runs for this season")
+        added.add_argument("--round", help="take only the runs that could list this round")
         return added
 
     on_store(init).add_argument("--data", help="a dataset folder with the three raw tables")
     on_responses(collect).add_argument("--handoff", required=True, help="the folder to write")
-    for command in (validate, load):
+    for command in (validate, load, salvage):
         loading = on_store(command)
-        loading.add_argument("--clubs", action="store_true", help="take new team ids as clubs")
+        if command is not salvage:
+            loading.add_argument("--clubs", action="store_true", help="take new team ids as clubs")
         source = loading.add_mutually_exclusive_group(required=True)
         source.add_argument("--handoff", help="a folder of hand-off files")
         source.add_argument("--batches", help="a table of hand-off batches, in Parquet")
         source.add_argument("--files", nargs=2, metavar=("FIXTURES", "STATS"), help="one batch")
-    merging = on_store(merge)
-    merging.add_argument("--fixtures", help="a table of fixture records, in Parquet")
-    merging.add_argument("--stats", help="a table of statistics records, in Parquet")
-    for command in (build, check, resume, flag, compact):
+    for command in (merge, correct):
+        merging = on_store(command)
+        merging.add_argument("--fixtures", help="a table of fixture records, in Parquet")
+        merging.add_argument("--stats", help="a table of statistics records, in Parquet")
+    for command in (build, check, resume, flag, compact, serve):
         on_store(command)
     for command in (refresh, daily):
         on_responses(command)
@@ -268,17 +305,22 @@ def _help_line(name: str, run: catalog.Query) -> str:
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_parquet(Folder(spark, options.responses), schemas.RESPONSES)
+    landed = read_parquet(Folder(spark, options.responses), schemas.RESPONSES)
+    return calls_for_league(landed, options.league, options.season, options.round)
 
 
-def _batches(spark: SparkSession, options: Namespace) -> Batches:
+def _documents(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """The fixtures documents and the statistics documents that the options name."""
     if options.handoff:
-        batches = Batches.from_folder(HandoffFolder(Folder(spark, options.handoff)))
-    elif options.files:
-        batches = Batches.from_documents(*(read_document(spark, path) for path in options.files))
-    else:
-        table = read_parquet(Folder(spark, options.batches), schemas.HANDOFF_BATCHES)
-        batches = Batches.from_table(table)
+        return [HandoffFolder(Folder(spark, options.handoff)).read(kind) for kind in KINDS]
+    if options.files:
+        return [read_document(spark, path) for path in options.files]
+    table = read_parquet(Folder(spark, options.batches), schemas.HANDOFF_BATCHES)
+    return [documents_in_column(table, f"{kind}_json") for kind in KINDS]
+
+
+def _batches(spark: SparkSession, options: Namespace) -> Batches:
+    batches = Batches.from_documents(*_documents(spark, options))
     if not options.clubs:
         return batches
     store = Store(spark, options.store)
