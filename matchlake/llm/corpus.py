@@ -13,7 +13,7 @@ TABLE_SCHEMAS = {
 # Tells rows apart even where ids are null or repeated. Rows equal in id and text are one document.
 DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash) AS document"
 
-# The filter in ``with_texts`` has at most 2 ** 20 words of 64 bits, however large the corpus is.
+# The filter in ``sift`` has at most 2 ** 20 words of 64 bits, however large the corpus is.
 _FILTER_WORD_BITS = 20
 
 
@@ -26,16 +26,27 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(DOCUMENT, "struct(*) AS row")
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` of each wanted ``document``, once for every row of ``docs`` that holds it.
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``document`` may be among the wanted ones, and those whose surely is not.
 
-    A Bloom filter of bounded size keeps most other texts out of the join's shuffle. The join is by
-    hash, so texts are not sorted. ``wanted`` is read twice, so it should be cheap to compute.
+    A Bloom filter of bounded size parts them where they are read, so only the former need to enter
+    a shuffle. The fuller the filter, the more unwanted rows are among them.
     """
     word = f"shiftrightunsigned(xxhash64(document), {64 - _FILTER_WORD_BITS})"
     bit = "shiftleft(1L, int(xxhash64(document) & 63))"
     bloom = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    likely = docs.selectExpr(DOCUMENT, "text").join(
-        F.broadcast(bloom), F.expr(f"{word} = word AND bits & {bit} <> 0"), "left_semi"
+    is_set = F.expr(f"{word} = word AND bits & {bit} <> 0")
+    return (
+        rows.join(F.broadcast(bloom), is_set, "left_semi"),
+        rows.join(F.broadcast(bloom), is_set, "left_anti"),
     )
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each wanted ``document``, once for every row of ``docs`` that holds it.
+
+    Most other texts stay out of the join's shuffle. The join is by hash, so texts are not sorted.
+    ``wanted`` is read twice, so it should be cheap to compute.
+    """
+    likely, _ = sift(docs.selectExpr(DOCUMENT, "text"), wanted)
     return wanted.hint("shuffle_hash").join(likely, "document")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs
-from matchlake.llm.corpus import DOCUMENT, whole_rows, with_texts
+from matchlake.llm.corpus import DOCUMENT, sift, whole_rows, with_texts
 from matchlake.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 10
@@ -76,8 +76,10 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     found = find_contamination(docs, benchmark, **options)
-    contaminated = found.where("size(hit_words) > 0").select("document").distinct()
-    return whole_rows(docs).join(contaminated, "document", "left_anti").select("row.*")
+    contaminated = materialize(found.where("size(hit_words) > 0").select("document").distinct())
+    likely, clean = sift(whole_rows(docs), contaminated)
+    cleared = likely.join(contaminated.hint("shuffle_hash"), "document", "left_anti")
+    return cleared.unionByName(clean).select("row.*")
 
 
 def _windows(benchmark: DataFrame, window_words: int, containment: float) -> DataFrame:

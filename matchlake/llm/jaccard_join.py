@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs
 from matchlake.llm.batches import over_texts
-from matchlake.llm.corpus import DOCUMENT, whole_rows, with_texts
+from matchlake.llm.corpus import DOCUMENT, sift, whole_rows, with_texts
 from matchlake.llm.shingles import choose_banding, shared_counts, shingle_sets, signatures
 from matchlake.operators.components import connected_components
 from matchlake.operators.keyed import lookup, union_all
@@ -101,9 +101,16 @@ def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
 
     Of rows that are equal in id and text, any one stays.
     """
-    firsts = similarity_classes(docs, **options).where("is_first").select("document").distinct()
-    rows = whole_rows(docs).dropDuplicates(["document"])
-    return rows.join(firsts, "document", "left_semi").select("row.*")
+    copied = materialize(
+        similarity_classes(docs, **options)
+        .groupBy("document", "is_first")
+        .count()
+        .where("count > 1 OR NOT is_first")
+    )
+    likely, untouched = sift(whole_rows(docs), copied)
+    later = copied.where("NOT is_first")
+    firsts = likely.dropDuplicates(["document"]).join(later, "document", "left_anti")
+    return firsts.unionByName(untouched).select("row.*")
 
 
 def _colliding(sets: DataFrame, block_sets: int) -> DataFrame:

@@ -3,13 +3,14 @@
 Only line numbers and hashes are shuffled to find the lines that repeat. A line that occurs once can
 be in no repeated passage, so it ends a run of them. Each run is cut into chunks where a rolling
 hash over its line hashes is lower than all its neighbours. Such a cut depends on nearby lines only,
-so a passage is cut alike wherever it stands. Chunks are then compared by their bytes.
+so a passage is cut alike wherever it stands. Chunks are then compared by their bytes. Texts without
+chunks pass by all shuffles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.corpus import DOCUMENT, whole_rows, with_texts
+from matchlake.llm.corpus import DOCUMENT, sift, whole_rows, with_texts
 from matchlake.llm.expressions import let
 from matchlake.operators.keyed import with_keys_of
 from matchlake.sources.scratch import materialize
@@ -43,9 +44,10 @@ def remove_repeated_chunks(
         f"split(row.text, {_LINE_BREAK})",
         _text_of("array_except(sequence(0, size(lines) - 1), removed)"),
     )
+    likely, untouched = sift(whole_rows(docs), chunked)
     return (
-        whole_rows(docs)
-        .join(removals.where("size(removed) > 0").hint("shuffle_hash"), "document", "left")
+        likely.join(removals.where("size(removed) > 0").hint("shuffle_hash"), "document", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .selectExpr(
             "row",
             f"if(removed IS NULL, row.text, {remaining}) AS text",
