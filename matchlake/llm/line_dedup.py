@@ -3,8 +3,11 @@
 Only line numbers and hashes are shuffled to find the lines that repeat. A line that occurs once can
 be in no repeated passage, so it ends a run of them. Each run is cut into chunks where a rolling
 hash over its line hashes is lower than all its neighbours. Such a cut depends on nearby lines only,
-so a passage is cut alike wherever it stands. Chunks are then compared by their bytes. Texts without
-chunks pass by all shuffles.
+so the inside of a passage is cut alike wherever it stands. Chunks are then compared by their bytes.
+
+The edges of a passage can fall into chunks that differ from place to place. A second pass finds
+them by comparing overlapping windows of two lines, wherever the rolling hash shows that one more
+line could go. Texts without chunks or such windows pass by all shuffles.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ CUT_RADIUS = 1
 
 # Blank lines stay with the line before them, so they neither make nor break a passage.
 _LINE_BREAK = r"r'\n(?![ \t\r]*+(?:\n|\z))'"
+_RUN = "(PARTITION BY document, run ORDER BY number)"
 
 
 def remove_repeated_chunks(
@@ -27,26 +31,31 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """For each input ``row``, as a struct: its ``text`` less repeats, and ``n_removed_lines``.
 
-    A chunk has at least two lines, and ``2 * cut_radius + 1`` on average. Its first occurrence
-    stays: that with the lowest ``doc_id`` (null is lowest; among equal ids a hash of the text
-    decides), then the earliest in the text. All other lines keep their bytes and their order.
+    A line goes if it is part of a passage of two or more lines that occurs earlier: under a lower
+    ``doc_id`` (null is lowest; among equal ids a hash of the text decides), or earlier in the text.
+    All other lines keep their bytes and their order. Chunks have ``2 * cut_radius + 1`` lines on
+    average; how they are cut divides the work between the passes and does not change the result.
 
     Null and empty texts stay as they are, and a later copy of a text of several lines becomes
     empty. Rows equal in id and text are one document and get the same result. Texts of any length
     are handled whole, and other columns are only passed on in ``row``.
     """
-    chunked = materialize(_cut_into_chunks(_repeated_lines(docs), rolling_lines, cut_radius))
-    removals = chunked.join(_first_occurrences(chunked, docs), "document", "left").selectExpr(
-        "document", "array_except(flatten(chunks), coalesce(kept, array())) AS removed"
+    lines = materialize(_repeated_lines(docs))
+    in_chunks = materialize(_later_lines(_cut_into_chunks(lines, rolling_lines, cut_radius), docs))
+    in_windows = _later_lines(_open_windows(lines, in_chunks), docs)
+    removals = materialize(
+        in_chunks.unionByName(in_windows)
+        .groupBy("document")
+        .agg(F.expr("collect_set(number) AS removed"))
     )
     remaining = let(
         "lines",
         f"split(row.text, {_LINE_BREAK})",
         _text_of("array_except(sequence(0, size(lines) - 1), removed)"),
     )
-    likely, untouched = sift(whole_rows(docs), chunked)
+    likely, untouched = sift(whole_rows(docs), removals)
     return (
-        likely.join(removals.where("size(removed) > 0").hint("shuffle_hash"), "document", "left")
+        likely.join(removals.hint("shuffle_hash"), "document", "left")
         .unionByName(untouched, allowMissingColumns=True)
         .selectExpr(
             "row",
@@ -62,7 +71,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         docs.selectExpr(DOCUMENT, "text")
         .selectExpr("document", f"posexplode(split(text, {_LINE_BREAK})) AS (number, line)")
         .where(r"btrim(line, ' \t\r\n') <> ''")
-        .selectExpr("document", "number", "xxhash64(line) AS line_hash")
+        .selectExpr("document", "number", f"xxhash64({_bare('line')}) AS line_hash")
     )
     repeated = lines.groupBy("line_hash").count().where("count > 1").hint("shuffle_hash")
     return (
@@ -75,53 +84,97 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _cut_into_chunks(lines: DataFrame, rolling_lines: int, cut_radius: int) -> DataFrame:
-    """Each document's ``chunks``, as lists of line numbers."""
-    run = "(PARTITION BY document, run ORDER BY number)"
-    ages = range(1, rolling_lines)
-    earlier = (_rotated(f"lag(line_hash, {age}) OVER {run}", age) for age in ages)
+    """The ``document`` and the line ``numbers`` of each chunk of several lines."""
     # Near the ends of a run a neighbour is null, so no cut leaves a single line there.
     is_cut = " AND ".join(
-        f"rolled < {side}(rolled, {distance}) OVER {run}"
+        f"rolled < {side}(rolled, {distance}) OVER {_RUN}"
         for side in ("lag", "lead")
         for distance in range(1, cut_radius + 1)
     )
     return (
-        lines.selectExpr("*", f"{' ^ '.join(['line_hash', *earlier])} AS rolled")
+        lines.selectExpr("*", f"{_rolling_hash(rolling_lines)} AS rolled")
         .selectExpr("*", f"{is_cut} AS is_cut")
-        .selectExpr("*", f"count_if(is_cut) OVER {run} AS chunk")
+        .selectExpr("*", f"count_if(is_cut) OVER {_RUN} AS chunk")
         .groupBy("document", "run", "chunk")
         .agg(F.expr("sequence(min(number), max(number)) AS numbers"))
         .where("size(numbers) > 1")
-        .groupBy("document")
-        .agg(F.expr("collect_list(numbers) AS chunks"))
     )
 
 
-def _first_occurrences(chunked: DataFrame, docs: DataFrame) -> DataFrame:
-    """The numbers of the lines that each document has ``kept``, being first with their chunks.
+def _open_windows(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """The ``document`` and the line ``numbers`` of each window that is still to be compared.
 
-    Each task sends on one row per distinct chunk, however often the chunk occurs.
+    These are all windows of a hash, if any but the first holds a line that is not yet ``removed``.
     """
-    chunk_texts = let(
+    gone = removed.selectExpr("*", "true AS gone").hint("shuffle_hash")
+    windows = materialize(
+        lines.join(gone, ["document", "number"], "left")
+        .selectExpr(
+            "document",
+            "array(number - 1, number) AS numbers",
+            f"{_rolling_hash(2)} AS rolled",
+            f"gone AND lag(gone) OVER {_RUN} AS gone",
+        )
+        .where("rolled IS NOT NULL")
+    )
+    place = "struct(document, numbers)"
+    open_hashes = (
+        windows.groupBy("rolled")
+        .agg(F.expr(f"min({place}) < max({place}) FILTER (WHERE gone IS NULL) AS is_open"))
+        .where("is_open")
+        .hint("shuffle_hash")
+    )
+    return with_keys_of(windows, open_hashes, ["rolled"])
+
+
+def _later_lines(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``document`` and ``number`` of each line of each passage whose bytes occur earlier."""
+    listed = materialize(
+        passages.groupBy("document").agg(F.expr("collect_list(numbers) AS passages"))
+    )
+    later = "array_except(sequence(0, size(passages) - 1), coalesce(firsts, array()))"
+    numbers = f"flatten(transform({later}, place -> passages[place]))"
+    return listed.join(_first_occurrences(listed, docs), "document", "left").selectExpr(
+        "document", f"explode({numbers}) AS number"
+    )
+
+
+def _first_occurrences(listed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each document's ``firsts``: the places in its ``passages`` of those that none precedes.
+
+    Each task sends on one row per distinct passage, however often the passage occurs.
+    """
+    passage_texts = let(
         "lines",
-        f"split(text, {_LINE_BREAK})",
-        f"transform(chunks, numbers -> named_struct('numbers', numbers, 'chunk', "
-        f"{_text_of('numbers')}))",
+        f"transform(split(text, {_LINE_BREAK}), line -> {_bare('line')})",
+        "transform(passages, (numbers, place) -> named_struct('start', numbers[0], 'place', place, "
+        f"'passage', {_text_of('numbers')}))",
     )
     return (
-        with_texts(chunked, docs)
-        .selectExpr("document", f"inline({chunk_texts})")
-        .groupBy("chunk")
-        .agg(F.expr("min(struct(document, numbers)) AS first"))
+        with_texts(listed, docs)
+        .selectExpr("document", f"inline({passage_texts})")
+        .groupBy("passage")
+        .agg(F.expr("min(struct(document, start, place)) AS first"))
         .select("first.*")
         .groupBy("document")
-        .agg(F.expr("flatten(collect_list(numbers)) AS kept"))
+        .agg(F.expr("collect_list(place) AS firsts"))
     )
 
 
+def _bare(line: str) -> str:
+    """The line without the blank ones that follow it."""
+    return f"substring_index({line}, '\\n', 1)"
+
+
 def _text_of(numbers: str) -> str:
     return f"array_join(transform({numbers}, number -> lines[number]), '\\n')"
 
 
+def _rolling_hash(count: int) -> str:
+    """The hash of the last ``count`` lines, or null where the run has not had so many."""
+    earlier = (_rotated(f"lag(line_hash, {age}) OVER {_RUN}", age) for age in range(1, count))
+    return " ^ ".join(["line_hash", *earlier])
+
+
 def _rotated(value: str, bits: int) -> str:
     return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))"

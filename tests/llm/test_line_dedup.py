@@ -1,6 +1,5 @@
 import random
-from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pytest
 
@@ -8,35 +7,23 @@ from matchlake.llm.line_dedup import remove_repeated_chunks
 from matchlake.llm.queries import deduplicated_lines
 from tests.llm.texts import documents, lines, odd_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import frame, read_rows
+from tests.support.rows import read_rows
 
 
 def cleaned(spark, rows):
     return remove_repeated_chunks(documents(spark, rows)).select("row.doc_id", "text")
 
 
-def one_by_one(spark, rows) -> list[tuple]:
-    """The same method in plain Python, for texts without blank lines."""
-    counts = Counter(line for _, text in rows for line in text.split("\n"))
-    known = frame(spark, "line string", [(line,) for line in counts])
-    hashes = {line: value % 2**64 for line, value in rows_of(known, "line", "xxhash64(line)")}
-
-    def rolled(earlier: str, line: str) -> int:
-        value = hashes[line] ^ (hashes[earlier] << 1 | hashes[earlier] >> 63)
-        return (value + 2**63) % 2**64
-
+def one_by_one(rows) -> list[tuple]:
+    """The same rule in plain Python, with no chunks or hashes, for texts without blank lines."""
     seen, results = set(), []
     for doc_id, text in sorted(rows):
-        kept = []
-        for repeats, run in groupby(text.split("\n"), lambda line: counts[line] > 1):
-            run = tuple(run)
-            values = [None, *(rolled(*pair) for pair in pairwise(run))]
-            inner = range(2, len(run) - 1)
-            cuts = [at for at in inner if values[at - 1] > values[at] < values[at + 1]]
-            for chunk in (run[start:stop] for start, stop in pairwise([0, *cuts, len(run)])):
-                if not repeats or len(chunk) < 2 or chunk not in seen:
-                    kept += chunk
-                seen.add(chunk)
+        given, removed = text.split("\n"), set()
+        for number, pair in enumerate(pairwise(given)):
+            if pair in seen:
+                removed |= {number, number + 1}
+            seen.add(pair)
+        kept = [line for number, line in enumerate(given) if number not in removed]
         results.append((doc_id, "\n".join(kept)))
     return results
 
@@ -51,7 +38,7 @@ def test_overlapping_excerpts_are_cleaned_as_they_would_be_one_by_one(spark):
             text += book[start : start + choose.randrange(1, 25)]
             text += lines((doc_id, start), start % 2)
         rows.append((doc_id, "\n".join(text)))
-    assert_same_rows(cleaned(spark, rows), one_by_one(spark, rows))
+    assert_same_rows(cleaned(spark, rows), one_by_one(rows))
 
 
 def test_a_passage_goes_wherever_it_stands_but_a_single_line_stays(spark):
@@ -71,7 +58,22 @@ def test_cuts_fall_alike_when_a_passage_is_shifted(spark):
     rows = [(1, "\n".join(book)), (2, "\n".join(book)), (3, "\n".join(book[7:150]))]
     first, copy, excerpt = (text for _, text in sorted(rows_of(cleaned(spark, rows))))
     assert (first, copy) == ("\n".join(book), "")
-    assert excerpt.count("\n") < 12
+    assert excerpt == ""
+
+
+def test_a_passage_goes_whole_beside_lines_that_repeat_elsewhere(spark):
+    rows, expected = [(0, "header\nown\nfooter")], []
+    for size in range(2, 9):
+        source = "\n".join([f"before {size}", *lines(size, size), f"after {size}"])
+        quoting = "\n".join(["header", *lines(size, size), "footer"])
+        rows += [(size, source), (10 + size, source), (20 + size, quoting)]
+        expected += [(size, source), (10 + size, ""), (20 + size, "header\nfooter")]
+    assert_same_rows(cleaned(spark, rows), [rows[0], *expected])
+
+
+def test_blank_lines_do_not_hide_a_passage(spark):
+    rows = [(1, "own\na\nb"), (2, "a\nb\n\nend"), (3, "a\n \nb\n")]
+    assert_same_rows(cleaned(spark, rows), [rows[0], (2, "end"), (3, "")])
 
 
 def test_blank_lines_and_repeats_within_a_text(spark):
@@ -94,6 +96,6 @@ def test_odd_rows(spark):
 
 def test_the_sample_is_cleaned_as_it_would_be_one_by_one(spark, medium_data):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_data, "documents")]
-    expected = one_by_one(spark, rows)
+    expected = one_by_one(rows)
     assert expected != sorted(rows)
     assert_same_rows(deduplicated_lines(spark, medium_data).select("doc_id", "text"), expected)
