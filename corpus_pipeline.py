@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated chunks of lines, recount ``n_chars``, and drop what that leaves empty.
+    """Take out repeated passages, recount ``n_chars``, and drop what that leaves empty.
 
     Rows that lose no line stay as they are, null and empty texts and repeated rows among them.
     """

@@ -1,4 +1,4 @@
-"""Removing passages of several lines that occur more than once in a corpus.
+"""Removing passages of several lines, and long single lines, that occur more than once in a corpus.
 
 Only line numbers and hashes are shuffled to find the lines that repeat. A line that occurs once can
 be in no repeated passage, so it ends a run of them. Each run is cut into chunks where a rolling
@@ -7,7 +7,8 @@ so the inside of a passage is cut alike wherever it stands. Chunks are then comp
 
 The edges of a passage can fall into chunks that differ from place to place. A second pass finds
 them by comparing overlapping windows of two lines, wherever the rolling hash shows that one more
-line could go. Texts without chunks or such windows pass by all shuffles.
+line could go. A long line is also a window by itself, so it is found whatever stands beside it.
+Texts without chunks or such windows pass by all shuffles.
 """
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,12 @@ from matchlake.sources.scratch import materialize
 
 ROLLING_LINES = 2
 CUT_RADIUS = 1
+# A line of more words is a passage by itself. Shorter ones, such as headings, may rightly recur.
+SHORT_LINE_WORDS = 50
 
 # Blank lines stay with the line before them, so they neither make nor break a passage.
 _LINE_BREAK = r"r'\n(?![ \t\r]*+(?:\n|\z))'"
+_LONG_LINE = rf"r'(?U)^\s*+(?:\S++\s++){{{SHORT_LINE_WORDS}}}\S'"
 _RUN = "(PARTITION BY document, run ORDER BY number)"
 
 
@@ -31,12 +35,13 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """For each input ``row``, as a struct: its ``text`` less repeats, and ``n_removed_lines``.
 
-    A line goes if it is part of a passage of two or more lines that occurs earlier: under a lower
-    ``doc_id`` (null is lowest; among equal ids a hash of the text decides), or earlier in the text.
-    All other lines keep their bytes and their order. Chunks have ``2 * cut_radius + 1`` lines on
-    average; how they are cut divides the work between the passes and does not change the result.
+    A passage is two or more lines, or one of over ``SHORT_LINE_WORDS`` words. A line goes if it is
+    part of a passage that occurs earlier: under a lower ``doc_id`` (null is lowest; among equal ids
+    a hash of the text decides), or earlier in the text. All other lines keep their bytes and their
+    order. Chunks have ``2 * cut_radius + 1`` lines on average; how they are cut divides the work
+    between the passes and does not change the result.
 
-    Null and empty texts stay as they are, and a later copy of a text of several lines becomes
+    Null and empty texts stay as they are, and a later copy of a text that is a passage becomes
     empty. Rows equal in id and text are one document and get the same result. Texts of any length
     are handled whole, and other columns are only passed on in ``row``.
     """
@@ -66,18 +71,23 @@ def remove_repeated_chunks(
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The ``number`` and ``line_hash`` of lines that repeat. Consecutive ones share a ``run``."""
+    """Each repeated line's ``number``, ``line_hash``, ``is_long`` and ``run`` of adjacent ones."""
     lines = materialize(
         docs.selectExpr(DOCUMENT, "text")
         .selectExpr("document", f"posexplode(split(text, {_LINE_BREAK})) AS (number, line)")
         .where(r"btrim(line, ' \t\r\n') <> ''")
-        .selectExpr("document", "number", f"xxhash64({_bare('line')}) AS line_hash")
+        .selectExpr(
+            "document",
+            "number",
+            f"xxhash64({_bare('line')}) AS line_hash",
+            f"line RLIKE {_LONG_LINE} AS is_long",
+        )
     )
     repeated = lines.groupBy("line_hash").count().where("count > 1").hint("shuffle_hash")
     return (
         with_keys_of(lines, repeated, ["line_hash"])
         .groupBy("document")
-        .agg(F.expr("sort_array(collect_set(struct(number, line_hash))) AS lines"))
+        .agg(F.expr("sort_array(collect_set(struct(number, line_hash, is_long))) AS lines"))
         .selectExpr("document", "posexplode(lines) AS (place, line)")
         .selectExpr("document", "line.*", "line.number - place AS run")
     )
@@ -107,14 +117,14 @@ def _open_windows(lines: DataFrame, removed: DataFrame) -> DataFrame:
     These are all windows of a hash, if any but the first holds a line that is not yet ``removed``.
     """
     gone = removed.selectExpr("*", "true AS gone").hint("shuffle_hash")
+    pair = f"array(number - 1, number), {_rolling_hash(2)}, gone AND lag(gone) OVER {_RUN}"
+    single = "array(number), if(is_long, line_hash, NULL), gone"
+    window = "struct<numbers: array<int>, rolled: bigint, gone: boolean>"
+    both = ", ".join(f"cast(struct({fields}) AS {window})" for fields in (pair, single))
     windows = materialize(
         lines.join(gone, ["document", "number"], "left")
-        .selectExpr(
-            "document",
-            "array(number - 1, number) AS numbers",
-            f"{_rolling_hash(2)} AS rolled",
-            f"gone AND lag(gone) OVER {_RUN} AS gone",
-        )
+        .selectExpr("document", f"array({both}) AS windows")
+        .selectExpr("document", "inline(windows)")
         .where("rolled IS NOT NULL")
     )
     place = "struct(document, numbers)"

@@ -69,7 +69,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the chunks of lines that occur earlier in the corpus."""
+    """Every document without the passages and long lines that occur earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents")).selectExpr(
         "row.doc_id", "text", "bigint(length(text)) AS n_chars", "n_removed_lines"
     )

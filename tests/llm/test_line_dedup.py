@@ -5,7 +5,7 @@ import pytest
 
 from matchlake.llm.line_dedup import remove_repeated_chunks
 from matchlake.llm.queries import deduplicated_lines
-from tests.llm.texts import documents, lines, odd_rows
+from tests.llm.texts import documents, lines, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import read_rows
 
@@ -23,6 +23,10 @@ def one_by_one(rows) -> list[tuple]:
             if pair in seen:
                 removed |= {number, number + 1}
             seen.add(pair)
+        for number, line in enumerate(given):
+            if line in seen and len(line.split()) > 50:
+                removed.add(number)
+            seen.add(line)
         kept = [line for number, line in enumerate(given) if number not in removed]
         results.append((doc_id, "\n".join(kept)))
     return results
@@ -71,6 +75,23 @@ def test_a_passage_goes_whole_beside_lines_that_repeat_elsewhere(spark):
     assert_same_rows(cleaned(spark, rows), [rows[0], *expected])
 
 
+def test_a_long_line_goes_whatever_stands_beside_it(spark):
+    long, short = prose("long", 51), f" {prose('short', 50)} "
+    spaced = prose("spaced", 51).replace(" ", "\t ", 9).replace(" w", "\u3000w", 20)
+    first = f"header\nown\n{long}\nmore\n{short}\nend\nfooter"
+    cases = [
+        (first, first),
+        (f"one\n{long}\ntwo\n{short}", f"one\ntwo\n{short}"),
+        (f"header\n{long}\nfooter", "header\nfooter"),
+        (f"{long}\n\nthree", "three"),
+        (long, ""),
+        (short, short),
+        (f"{spaced}\nfour\n{spaced}", f"{spaced}\nfour"),
+    ]
+    given, expected = zip(*cases)
+    assert_same_rows(cleaned(spark, enumerate(given)), list(enumerate(expected)))
+
+
 def test_blank_lines_do_not_hide_a_passage(spark):
     rows = [(1, "own\na\nb"), (2, "a\nb\n\nend"), (3, "a\n \nb\n")]
     assert_same_rows(cleaned(spark, rows), [rows[0], (2, "end"), (3, "")])
