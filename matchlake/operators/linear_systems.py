@@ -68,8 +68,10 @@ class Network:
             *self._as_other, "explode(sequence(0, copies - 1)) AS copy", f"{value} AS sent"
         )
         sums = (f"sum(({weight}) * sent) AS {name}" for name, weight in weights.items())
-        received = self._links.join(sent, self._sender).groupBy(*self._key).agg(*exprs(*sums))
-        return nodes.join(received, self._key)
+        # Left to itself, Spark would broadcast both vectors, and so collect them at every step.
+        arriving = self._links.join(sent.hint("merge"), self._sender)
+        received = arriving.groupBy(*self._key).agg(*exprs(*sums))
+        return nodes.join(received.hint("merge"), self._key)
 
 
 class Solved(NamedTuple):
