@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -98,6 +100,15 @@ def test_a_start_with_nothing_new_writes_nothing(store, feed):
     assert store.matches.read().count() == 1
 
 
+def test_a_delivery_adds_one_file_to_each_shard_of_the_scoreboard(store, feed):
+    ids = [*range(50), *range(70_000, 70_050)]
+    live.update_scoreboard(store, feed(FIXTURE_RECORDS, arriving(map(fixture, ids))))
+    board = live.scoreboard(store)
+    assert_same_rows(board.read().select("fixture_id"), zip(ids))
+    files = Path(board.folder.path).rglob("*.parquet")
+    assert sorted(file.parent.name for file in files) == ["shard=0", "shard=1"]
+
+
 def test_hourly_counts_survive_a_repeated_micro_batch(store, feed, die_after):
     early, late = landed(
         [listing(body="é"), listing(http_status=429, body=None, fetched_at=MORNING)]
