@@ -106,6 +106,20 @@ def test_a_copy_leaves_its_origin_alone(table, rows, tmp_path):
         table.start_from(str(origin))
 
 
+def test_small_appends_leave_the_bulk_spread_over_tasks(spark, rows, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": "4"})
+    origin = str(tmp_path / "origin")
+    bulk = spark.range(100, 4100, numPartitions=4).selectExpr("int(id) id", "md5(string(id)) name")
+    bulk.write.parquet(origin)
+    table = Table(Folder(spark, tmp_path / "table"), SCHEMA, ["id"], shard="id % 20")
+    table.start_from(origin)
+    added = table.append(rows(*((number, "new") for number in range(20))))
+
+    assert_same_rows(table.read(), bulk.union(added))
+    tasks = table.read().where("id >= 100").selectExpr("spark_partition_id() AS task")
+    assert_same_rows(tasks.groupBy("task").count().drop("task"), [(1000,)] * 4)
+
+
 def test_a_tag_cannot_lead_out_of_the_table(table, rows):
     with pytest.raises(ValueError, match="a tag may hold"):
         table.append(rows(), "../elsewhere")
