@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import exprs
-from matchlake.llm.batches import offsets
+from matchlake.llm.batches import offsets, small_batches
 from matchlake.llm.packing_plan import Configuration, plan_sequences
 from matchlake.llm.tokenization import SEQUENCE_TOKENS, token_pieces
 from matchlake.operators.ordered import with_position
@@ -22,7 +22,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     error. All columns pass through, and the two new ones replace any of their names. Repeated rows
     each get their own place. Only the histogram of lengths leaves the executors.
     """
-    rows = materialize(pieces.selectExpr("length", "struct(*) AS row"))
+    with small_batches(pieces.sparkSession):
+        rows = materialize(pieces.selectExpr("length", "struct(*) AS row"))
     counted = rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0) AS length"))
     counts = counted.count().toArrow()
     histogram = np.zeros(capacity + 1, dtype=np.int64)

@@ -10,15 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from matchlake.llm.batches import offsets, ranges, readable, slices, strings
+from matchlake.llm.batches import offsets, ranges, readable, release_memory, slices, strings
 from matchlake.llm.words import split_words
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
-_SLICE_BYTES = 2**22
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -47,10 +47,13 @@ def token_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(Tokenizer.from_str(definition))
         for batch in batches:
-            for rows in slices(batch["text"], _SLICE_BYTES):
+            release_memory()
+            for rows in slices(batch["text"]):
                 ids, counts = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut(batch["doc_id"][rows], ended, counts + 1, most_tokens)
+        del encoder
+        release_memory()
 
     texts = docs.select(docs["doc_id"].cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
@@ -65,6 +68,9 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's own cache is not freed with it, so a worker would gain one with every task.
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         self._tokenizer = tokenizer
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or " "
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
@@ -80,21 +86,30 @@ class _Encoder:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
         words = split_words(texts, pc.ascii_split_whitespace)
-        merged = pa.concat_arrays([self._words, words.vocabulary.cast(pa.string())])
-        merged = merged.dictionary_encode()
-        places = merged.indices.to_numpy()[len(self._words) :][words.ids]
-        new_ids, new_counts = self._words_in_bulk(merged.dictionary[len(self._words) :])
-        self._words = merged.dictionary
+        places = self._remember(words.vocabulary.cast(pa.string()))[words.ids]
+        starts = self._bounds[places]
+        counts = self._bounds[places + 1] - starts
+        return self._ids[ranges(starts, counts)], np.diff(offsets(counts)[offsets(words.per_text)])
+
+    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
+        """Tokenize the words that are new, and tell each word's place among the remembered ones."""
+        # This way round, the hash table holds the few words at hand and not all remembered ones.
+        found = pc.index_in(self._words, value_set=vocabulary).combine_chunks()
+        places = np.full(len(vocabulary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        is_new = places < 0
+        new_words = vocabulary.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+
+        new_ids, new_counts = self._words_in_bulk(new_words)
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
         self._ids = np.concatenate([self._ids, new_ids])
-        self._counts = np.concatenate([self._counts, new_counts])
-
-        counts = self._counts[places]
-        ids = self._ids[ranges(offsets(self._counts)[places], counts)]
-        return ids, np.diff(offsets(counts)[offsets(words.per_text)])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(new_counts)])
+        return places
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = self._each([])
+        self._words = pa.chunked_array([], pa.string())
+        self._ids, self._bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
     def _each(self, texts) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,10 @@ def covered(plan: Counter, capacity: int) -> np.ndarray:
     return counts
 
 
+def resident_mb() -> float:
+    return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2**20
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     rows = [
@@ -65,6 +70,43 @@ def test_a_word_of_letters_that_the_tokenizer_parts_is_still_right(spark):
     assert_same_rows(token_pieces(documents(spark, rows), most_tokens=3), plain_pieces(rows, 3))
 
 
+@pytest.mark.parametrize("remembered", [50, 1000])
+def test_words_keep_their_ids_from_batch_to_batch(spark, configure, monkeypatch, remembered):
+    monkeypatch.setattr("matchlake.llm.tokenization._REMEMBERED_WORDS", remembered)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = [(n, f"Plain, {prose(n % 7, 20, 100)} words." if n % 5 else None) for n in range(30)]
+    assert_same_rows(token_pieces(documents(spark, rows).coalesce(1)), plain_pieces(rows, 2048))
+
+
+def test_a_worker_does_not_grow_from_task_to_task(spark, monkeypatch):
+    docs = documents(spark, [])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    task = token_pieces(docs)
+    text = prose("many words", 12_000).translate(str.maketrans("0123456789", "qjxzkvbfgy"))
+    sizes = []
+    for _ in range(24):
+        assert list(task(iter([pa.record_batch({"doc_id": [1], "text": [text]})])))
+        sizes.append(resident_mb())
+    assert min(sizes[-4:]) - min(sizes[4:8]) < 16
+
+
+@pytest.mark.parametrize(("own_bound", "most_mb"), [(None, 4), ("1048576", 1)])
+def test_texts_to_pack_reach_python_a_few_megabytes_at_a_time(spark, configure, own_bound, most_mb):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["id"], "size": [batch.nbytes] * len(batch)})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: own_bound} if own_bound else {})
+    texts = spark.range(0, 200, 1, 1).selectExpr("id", "repeat('word ', 20000) AS text")
+    sized = texts.mapInArrow(batch_sizes, "doc_id bigint, size bigint")
+    sizes = rows_of(pack_pieces(sized.selectExpr("*", "0 AS piece", "1L AS length"), 8), "size")
+    assert len(sizes) == 200
+    assert max(sizes)[0] < (most_mb + 0.25) * 2**20
+    assert spark.conf.get(setting, None) == own_bound
+
+
 def test_the_knapsack_finds_the_best_filling():
     worth, fillings = knapsack(np.array([0, 0, 0, 4.0, 0, 7.5, 0, 0, 0, 0]))
     assert (worth[9], fillings[9]) == (12, (3, 3, 3))
