@@ -70,10 +70,8 @@ def _log_entries(load: Load) -> DataFrame:
     flagged = load.flagged_matches().selectExpr("fixture_id", "batch_id AS flagged_by")
     complete = completed_fixtures(load.store.matches.read())
     complete_before = complete.join(flagged, "fixture_id", "left_anti")
-    listed = listed_as_finished(load.batches.fixtures).select("batch_id", "fixture_id").distinct()
-    passed_over = seen_keys(listed, complete_before, ["fixture_id"])
     pending = (
-        without_keys_of(listed, passed_over, ["fixture_id"])
+        _pending_at_start(load, complete_before)
         .join(flagged, "fixture_id", "left")
         .where("flagged_by IS NULL OR flagged_by >= batch_id")
         .groupBy("batch_id")
@@ -93,3 +91,12 @@ def _log_entries(load: Load) -> DataFrame:
             "stats_added",
         )
     )
+
+
+def _pending_at_start(load: Load, complete_before: DataFrame) -> DataFrame:
+    """What the collector found pending. For the load of a dead start it is worked out again."""
+    if load.pending is not None:
+        return load.pending
+    listed = listed_as_finished(load.batches.fixtures).select("batch_id", "fixture_id").distinct()
+    passed_over = seen_keys(listed, complete_before, ["fixture_id"])
+    return without_keys_of(listed, passed_over, ["fixture_id"])

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchlake.session import build_session
 from tests.support.awkward import awkward_tables
@@ -70,3 +71,16 @@ def configure(spark):
 @pytest.fixture
 def many_partitions(configure):
     configure(MANY_PARTITIONS)
+
+
+@pytest.fixture
+def writes_reading(monkeypatch):
+    """Tell how many of the Parquet writes so far read the named table, subqueries aside."""
+    inputs, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, *args, **options):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    return lambda table: sum(f"{table}.parquet" in files for files in inputs)

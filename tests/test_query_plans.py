@@ -10,7 +10,12 @@ from matchlake.dashboard.queries import match_picker, teams_by_possession
 from matchlake.ingest import queries as ingest
 from matchlake.marts.queries import match_details, match_results, team_summary
 from matchlake.monitoring.queries import daily_call_report, stats_fetch_attempts
-from matchlake.operators.keyed import first_unseen, lookup
+from matchlake.operators.keyed import (
+    MOST_ROWS_TO_BROADCAST,
+    first_unseen,
+    lookup,
+    shuffled_if_large,
+)
 from matchlake.quality.queries import stale_matches
 from tests.support.compare import executed_plan
 
@@ -103,3 +108,10 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     sizes = rows.groupBy("key").agg(F.expr("count(*) AS size"))
     joined = lookup(rows, sizes, ["key"]).agg(F.expr("sum(id * size)"))
     assert "skew=true" in executed_plan(joined)
+
+
+@pytest.mark.parametrize("beyond", [0, 1])
+def test_keys_are_shuffled_from_the_first_row_beyond_the_broadcast_limit(spark, beyond):
+    sources = (spark.range(MOST_ROWS_TO_BROADCAST), spark.range(beyond))
+    joined = spark.range(9).join(shuffled_if_large(spark.range(3), *sources), "id", "left_semi")
+    assert ("ShuffledHashJoin" in executed_plan(joined)) == bool(beyond)

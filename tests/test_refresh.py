@@ -2,15 +2,25 @@ from pathlib import Path
 
 import pytest
 
-from matchlake.loading.loads import Load
+from matchlake.loading.loads import Load, opened_loads
 from matchlake.marts import sql
 from matchlake.marts.build import MARTS, TEAM_SUMMARY, mart_table
 from matchlake.plans import queries
 from matchlake.plans.daily_runs import handle_new_runs, run_log
 from matchlake.schemas import MATCH_VALUES, RESPONSES
+from matchlake.sources.dataset import Dataset
 from matchlake.sources.store import Store
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.rows import fixture, frame, landed, listing, read_rows, statistics, write_dataset
+from tests.support.rows import (
+    fixture,
+    frame,
+    landed,
+    listing,
+    read_rows,
+    statistics,
+    stored_match,
+    write_dataset,
+)
 from tests.support.serial import SerialStore
 
 
@@ -77,3 +87,51 @@ def test_the_next_start_takes_up_a_dead_one_and_late_runs(spark, tmp_path, monke
     files = sorted(Path(tmp_path).rglob("*"))
     assert handle_new_runs(store, responses) is None
     assert sorted(Path(tmp_path).rglob("*")) == files
+
+
+@pytest.fixture
+def odd_runs(spark, tmp_path) -> Dataset:
+    """Runs with null ids, an empty listing and a failed call, every response landed twice."""
+    made = [
+        listing(fixture(1), fixture(2), fixture(2), fixture(3)),
+        statistics(2, (1, []), (None, [])),
+        statistics(None, (1, [])),
+        listing(fixture(None), fixture(3), run_id=2),
+        listing(fixture(2), fixture(3), run_id=3),
+        statistics(3, (9, []), run_id=3),
+        listing(run_id=4),
+        listing(run_id=5, http_status=None, body=None),
+    ]
+    matches = [stored_match(1, has_stats=True), stored_match(1), stored_match(2)]
+    tables = {"api_responses": landed(made) * 2, "raw_matches": matches}
+    return Dataset(spark, write_dataset(tmp_path, **tables))
+
+
+LOG_OF_ODD_RUNS = [
+    (1, 1, 2, True, 1, 2),
+    (2, 2, 1, False, 0, 0),
+    (3, 2, 1, False, 0, 0),
+    (4, 2, 0, True, 0, 0),
+    (5, 2, 0, True, 0, 0),
+]
+
+
+def test_a_start_finds_its_runs_and_pending_fixtures_once(odd_runs, writes_reading):
+    store = Store.copy_of(odd_runs)
+    handle_new_runs(store, odd_runs.responses)
+    assert_same_rows(run_log(store).read(), LOG_OF_ODD_RUNS)
+
+    # The pending fixtures, the stored keys, the flags, two marts and the checks.
+    assert writes_reading("raw_matches") == 6
+    (load,) = opened_loads(store)
+    for records in load.batches:
+        assert_same_rows(records.where("place IS NULL").select("batch_id"), zip(range(1, 6)))
+
+
+def test_a_dead_start_gets_the_log_of_an_uninterrupted_one(odd_runs, monkeypatch):
+    store = Store.copy_of(odd_runs)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Load, "write_team_stats", lambda _: 1 / 0)
+        handle_new_runs(store, odd_runs.responses)
+    handle_new_runs(store, odd_runs.responses)
+    assert_same_rows(run_log(store).read(), LOG_OF_ODD_RUNS)
