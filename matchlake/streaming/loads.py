@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from matchlake.functions.expressions import exprs
 from matchlake.ingest.collector import (
     LANDING_ORDER,
     completed_fixtures,
@@ -18,6 +19,7 @@ from matchlake.operators.concurrency import side_by_side
 from matchlake.operators.conform import conform_metrics
 from matchlake.operators.keyed import concerned_by, union_all, unseen_keys, with_keys_of
 from matchlake.schemas import TYPED_METRICS
+from matchlake.sources.scratch import materialize
 from matchlake.sources.store import BY_FIXTURE, Store
 from matchlake.sources.tables import Table
 from matchlake.streaming.inbox import drain
@@ -63,31 +65,49 @@ def ingest_arriving_stats(store: Store, responses: DataFrame) -> None:
     """
     pending, answers = waiting_answers(store)
 
-    def remember_pending(arrived: DataFrame, tag: str) -> DataFrame:
-        listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
-        return pending.append(still_open(listed_as_finished(listed), pending), tag)
+    def remember_pending(fixtures: DataFrame, tag: str) -> DataFrame:
+        return pending.append(fixtures.where("newly_pending").select(_FIXTURE), tag)
 
-    def remember_answers(arrived: DataFrame, tag: str) -> DataFrame:
+    def remember_answers(arrived: DataFrame, fixtures: DataFrame, tag: str) -> DataFrame:
         report_statistics_calls(arrived, store.reports, tag)
-        first = first_answers(arrived, _FIXTURE, still_open(arrived, answers))
+        first = first_answers(arrived, _FIXTURE, fixtures.where("unanswered"))
         return answers.append(conform_metrics(first), tag)
 
-    def still_open(rows: DataFrame, remembered: Table) -> DataFrame:
-        """The fixtures of the rows that are neither complete nor remembered already."""
-        ids = rows.select(_FIXTURE).dropna()
-        settled = union_all([completed_fixtures(store.matches.near(ids)), remembered.near(ids)])
-        return unseen_keys(ids, settled, _FIXTURE)
+    def still_open(finished: DataFrame, called: DataFrame) -> DataFrame:
+        """Those of the fixtures that are incomplete, and ``newly_pending`` or ``unanswered``."""
+        given = union_all([_marked(finished, "listed"), _marked(called, "called")])
+        incomplete = unseen_keys(given, completed_fixtures(store.matches.near(given)), _FIXTURE)
+        earlier = union_all(
+            [_marked(pending.near(finished), "pending"), _marked(answers.near(called), "answered")]
+        )
+        facts = [given, _marked(incomplete, "incomplete"), concerned_by(earlier, given, _FIXTURE)]
+        flags = exprs(
+            "any(incomplete) AND any(listed) AND count(pending) = 0 AS newly_pending",
+            "any(incomplete) AND any(called) AND count(answered) = 0 AS unanswered",
+        )
+        return union_all(facts).groupBy(_FIXTURE).agg(*flags).where("newly_pending OR unanswered")
 
     def handle(arrived: DataFrame, tag: str) -> None:
+        is_repeat = tag in pending.tags() | answers.tags()
+        listed = report_responses(flatten_listings(arrived), store.reports, UNUSABLE_LISTINGS, tag)
+        finished = listed_as_finished(listed).select(_FIXTURE).distinct()
+        # Every pass over a micro-batch reads its bodies, whichever columns it selects.
+        called = materialize(arrived.select(_FIXTURE).dropna())
+        fixtures = materialize(still_open(finished, called))
         news = side_by_side(
             store.spark,
-            lambda: remember_pending(arrived, tag),
-            lambda: remember_answers(arrived, tag),
+            lambda: remember_pending(fixtures, tag),
+            lambda: remember_answers(arrived, fixtures, tag),
         )
-        touched = union_all(rows.select(_FIXTURE) for rows in news)
+        # What a failed attempt remembered is no longer open, but has still to be loaded.
+        touched = union_all(rows.select(_FIXTURE) for rows in news) if is_repeat else fixtures
         waiting = concerned_by(answers.near(touched), touched, _FIXTURE)
         due = concerned_by(pending.near(touched), touched, _FIXTURE)
         ready = with_keys_of(waiting, due, _FIXTURE)
         load_stat_records(store, ready, LANDING_ORDER, tag)
 
     drain(responses, store, "stats", handle, [store.team_stats, pending, answers])
+
+
+def _marked(rows: DataFrame, fact: str) -> DataFrame:
+    return rows.selectExpr(*_FIXTURE, f"true AS {fact}")

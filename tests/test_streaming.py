@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchlake.loading.inserts import STATS_SET_ASIDE
 from matchlake.marts.build import TEAM_SUMMARY, mart_table
 from matchlake.schemas import (
     FIXTURE_RECORDS,
@@ -12,6 +13,7 @@ from matchlake.schemas import (
     STAT_RECORDS,
     TEAMS,
 )
+from matchlake.sources.dataset import Dataset
 from matchlake.sources.folders import Folder
 from matchlake.sources.store import Store
 from matchlake.sources.tables import Table
@@ -27,6 +29,8 @@ from tests.support.rows import (
     listing,
     read_rows,
     statistics,
+    stored_match,
+    write_dataset,
 )
 from tests.support.serial import SerialStore
 
@@ -92,6 +96,42 @@ def test_statistics_wait_for_their_fixture_to_be_listed(store, feed):
     assert rows_of(store.team_stats.read(), "team_id", "fouls") == [(1, 3)]
 
 
+def test_a_micro_batch_of_odd_calls_reads_the_matches_once(spark, tmp_path, feed, writes_reading):
+    matches = [stored_match(1, has_stats=True), stored_match(1), stored_match(2), stored_match(2)]
+    store = Store.copy_of(Dataset(spark, write_dataset(tmp_path / "data", raw_matches=matches)))
+    *calls, relisted, recounted, failed = landed(
+        [
+            listing(fixture(1), fixture(2), fixture(2), fixture(None), fixture(3, status="NS")),
+            statistics(1, (1, [("Fouls", 1)])),
+            statistics(2),
+            statistics(2, (None, [("Fouls", 2)]), (None, [("Fouls", 9)]), (1, [("Fouls", "n/a")])),
+            statistics(3, (1, [("Fouls", 3)])),
+            statistics(None, (1, [("Fouls", 4)])),
+            listing(fixture(1), fixture(2), fixture(3)),
+            statistics(2, (2, [("Fouls", 5)])),
+            listing(body=None),
+        ]
+    )
+    deliveries = (calls * 2, [relisted, recounted], [failed])
+    for delivery in deliveries:
+        loads.ingest_arriving_stats(store, feed(RESPONSES, delivery))
+
+    assert_same_rows(store.team_stats.read().select(*SIDE_KEY, "fouls"), [(2, None, 2), (3, 1, 3)])
+    assert_same_rows(loads.waiting_answers(store)[0].read(), [(2,), (3,)])
+    assert rows_of(store.reports.read(STATS_SET_ASIDE), "response_id", "pos") == [(4, 2)] * 2
+    assert writes_reading("raw_matches") == len(deliveries)
+
+
+@pytest.mark.parametrize("step", ["first_answers", "load_stat_records"])
+def test_statistics_survive_a_repeated_micro_batch(store, feed, monkeypatch, step):
+    calls = landed([listing(fixture(1)), statistics(1, (1, [("Fouls", 3)]))])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(loads, step, lambda *_: 1 / 0)
+        loads.ingest_arriving_stats(store, feed(RESPONSES, calls))
+    loads.ingest_arriving_stats(store, feed(RESPONSES))
+    assert rows_of(store.team_stats.read(), "team_id", "fouls") == [(1, 3)]
+
+
 def test_a_start_with_nothing_new_writes_nothing(store, feed):
     loads.ingest_arriving_matches(store, feed(RESPONSES, landed([listing(fixture(1))])))
     written = store.matches.tags()
