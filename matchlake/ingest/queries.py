write_fixture_files: shuffle and sort the records once

Symptom: Writing the fixtures documents shuffled every record twice and scanned the input twice.
Evidence: 12 MB of input made 90 MB of shuffle: 45 MB to drop repeats, and 45 MB of JSON to bring batches together. It read 1,123,873 rows.
Fix: Bring each batch together first, so that dropping repeats and writing share one shuffle and one sort. Batches that come from the records need no placeholder rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 301 s, shuffle 1.00 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1679 -> 1316 s, shuffle 6.42 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.69 GB, longest task 23 -> 36 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 437 -> 350 s, shuffle 1.00 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -134,8 +134,10 @@ def read_stats_files(spark: SparkSession, data_dir: str, folder: str | None = No
 def write_fixture_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each batch's fixture records as a hand-off file, and return the files read back."""
     offered = Dataset(spark, data_dir).fixture_records
+    # With each batch together, dropping repeats and writing share one shuffle and one sort.
+    records = _once(offered.repartition("batch_id"))
     target = _handoff_folder(spark, folder)
-    target.write({FIXTURES: handoff.fixture_entries(_once(offered), ["record_id"], offered)})
+    target.write({FIXTURES: handoff.fixture_entries(records, ["record_id"])})
     written = records_of(handoff.flatten_fixture_documents(target.read(FIXTURES)))
     return written.selectExpr("batch_id", "pos", *FIXTURE_NAMES)
 
